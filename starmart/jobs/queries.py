@@ -154,6 +154,14 @@ def dedupe_by_key(spark: SparkSession, input_dir: str) -> DataFrame:
     return _dedupe_by_key(_raw(spark, input_dir), ["cicid"], "landed_at")
 
 
+def source_file_reconciliation(spark: SparkSession, input_dir: str) -> DataFrame:
+    return reports.source_file_reconciliation(_raw(spark, input_dir))
+
+
+def duplicate_record_report(spark: SparkSession, input_dir: str) -> DataFrame:
+    return reports.duplicate_record_report(_raw(spark, input_dir))
+
+
 def validate_arrival_records(spark: SparkSession, input_dir: str) -> DataFrame:
     return reports.validate_arrival_records(_raw(spark, input_dir))
 
@@ -327,3 +335,59 @@ def merge_redelivered_records(spark: SparkSession, input_dir: str) -> DataFrame:
     lake.merge_records(early, root)
     lake.merge_records(late, root)
     return lake.merged_fact(spark, root)
+
+
+# --- estimates, samples, linkage and models ---------------------------------------------
+
+def approx_distinct_admissions(spark: SparkSession, input_dir: str) -> DataFrame:
+    from starmart.plans.estimates import approx_distinct_admissions as run
+
+    return run(_raw(spark, input_dir))
+
+
+def approx_stay_quantiles(spark: SparkSession, input_dir: str) -> DataFrame:
+    from starmart.plans.estimates import approx_stay_quantiles as run
+
+    return run(_raw(spark, input_dir))
+
+
+def approx_heavy_ports(spark: SparkSession, input_dir: str) -> DataFrame:
+    from starmart.plans.estimates import approx_heavy_ports as run
+
+    return run(_raw(spark, input_dir))
+
+
+def stratified_sample_by_visa(spark: SparkSession, input_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    from starmart.plans.estimates import stratified_sample_by_visa as run
+
+    return run(_raw(spark, input_dir), fraction, seed)
+
+
+def traveller_components(spark: SparkSession, input_dir: str) -> DataFrame:
+    from starmart.plans.estimates import traveller_components as run
+
+    return run(_raw(spark, input_dir))
+
+
+def no_departure_classifier(spark: SparkSession, input_dir: str) -> DataFrame:
+    from starmart.plans.learning import no_departure_classifier as run
+
+    return run(_raw(spark, input_dir))
+
+
+def stay_length_model(spark: SparkSession, input_dir: str) -> DataFrame:
+    from starmart.plans.learning import stay_length_model as run
+
+    return run(_raw(spark, input_dir))
+
+
+def monthly_volume_forecast(spark: SparkSession, input_dir: str) -> DataFrame:
+    from starmart.plans.learning import monthly_volume_forecast as run
+
+    return run(_raw(spark, input_dir))
+
+
+def port_profile_clusters(spark: SparkSession, input_dir: str) -> DataFrame:
+    from starmart.plans.learning import port_profile_clusters as run
+
+    return run(_raw(spark, input_dir))

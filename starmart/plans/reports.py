@@ -357,3 +357,44 @@ def referential_integrity_report(fact: DataFrame, dims: dict[str, DataFrame]) ->
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def _distinct_rows(raw: DataFrame) -> DataFrame:
+    """One row per distinct raw row (all columns, NULLs equal) with its number of copies."""
+    return raw.groupBy(*raw.columns).agg(ROWS.alias("__copies"))
+
+
+def source_file_reconciliation(raw: DataFrame) -> DataFrame:
+    """Per delivered file: raw rows, empty rows, fact rows, distinct records, exact repeats
+    and the landing span.
+
+    Exact repeats need distinct rows over all columns, which costs one shuffle of the
+    whole table; every other figure is read off that distinct table.
+    """
+    from starmart.plans.model import fact_not_empty
+
+    d = _distinct_rows(raw)
+    per_file = d.groupBy("source_file").agg(
+        F.sum("__copies").cast("bigint").alias("raw_rows"),
+        F.sum(F.when(~fact_not_empty(), F.col("__copies")).otherwise(0)).cast("bigint").alias("empty_rows"),
+        F.count_distinct("cicid").alias("distinct_records"),
+        ROWS.alias("__distinct_rows"),
+        F.min("landed_at").alias("first_landed"),
+        F.max("landed_at").alias("last_landed"),
+    )
+    return per_file.select(
+        "source_file", "raw_rows", "empty_rows", (F.col("raw_rows") - F.col("empty_rows")).alias("fact_rows"),
+        "distinct_records", (F.col("raw_rows") - F.col("__distinct_rows")).alias("exact_repeats"),
+        "first_landed", "last_landed",
+    )
+
+
+def duplicate_record_report(raw: DataFrame) -> DataFrame:
+    """Record ids (NULL is one) held by more than one row: rows, files and exact repeats."""
+    d = _distinct_rows(raw)
+    per_id = d.groupBy("cicid").agg(
+        F.sum("__copies").cast("bigint").alias("rows"),
+        F.count_distinct("source_file").alias("files"),
+        ROWS.alias("__distinct_rows"),
+    ).where(F.col("rows") > 1)
+    return per_id.select("cicid", "rows", "files", (F.col("rows") - F.col("__distinct_rows")).alias("exact_repeats"))
