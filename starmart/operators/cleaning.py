@@ -72,3 +72,13 @@ def drop_sparse_rows(df: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Remove rows whose missing share (NULL or NaN over all columns) is strictly above ``threshold``."""
     share = missing_count(df).cast("double") / F.lit(float(len(df.columns)))
     return df.where(share <= F.lit(float(threshold)))
+
+
+# --- Reference SQL (DuckDB) ------------------------------------------------------------
+
+def drop_sparse_rows_sql(columns: list[tuple[str, bool]], table: str = "arrival_records", threshold: float = 0.8) -> str:
+    """Rows of ``table`` whose missing share is at most ``threshold``; ``columns`` is (name, floating)."""
+    missing = " + ".join(
+        f"CAST(({c} IS NULL{f' OR isnan({c})' if floating else ''}) AS INTEGER)" for c, floating in columns
+    )
+    return f"SELECT * FROM {table} WHERE ({missing}) / {float(len(columns))} <= {threshold}"

@@ -74,3 +74,8 @@ def preview_rows(df: DataFrame, n: int = 5, order_by: list | None = None) -> Dat
     if order_by is None:
         order_by = [F.col("cicid").asc_nulls_last(), F.col("landed_at").asc(), F.col("source_file").asc()]
     return df.orderBy(*order_by).limit(n)
+
+
+# --- Reference SQL (DuckDB) ------------------------------------------------------------
+
+PREVIEW_ROWS_SQL = "SELECT * FROM arrival_records ORDER BY cicid ASC NULLS LAST, landed_at, source_file LIMIT 5"

@@ -133,3 +133,35 @@ def lookup(dim: DataFrame, key: str, value: str) -> DataFrame:
     Code lists are expected to hold each code once; if one repeats, the least name wins.
     """
     return dim.where(F.col(key).isNotNull()).groupBy(key).agg(F.min(value).alias(value))
+
+
+# --- Reference SQL (DuckDB) ------------------------------------------------------------
+
+def label_list_sql(marker: str) -> str:
+    """``(position, code, label)`` of one code list, written as DuckDB SQL over label_source."""
+    strip_ws = "regexp_replace({x}, '^\\s+|\\s+$', '', 'g')"
+    strip_q = "regexp_replace({x}, '^''+|''+$', '', 'g')"
+
+    def clean(x: str) -> str:
+        return strip_q.format(x=strip_ws.format(x=x))
+
+    label = strip_ws.format(x=f"regexp_replace({clean('parts[2]')}, '[^\\pL\\pN\\pM_],+', ' ', 'g')")
+    return f"""
+WITH lines AS (SELECT line_no, regexp_replace(line, '\\r$', '') AS line FROM label_source),
+start AS (SELECT line_no AS sl, instr(line, '{marker}') AS sp FROM lines WHERE instr(line, '{marker}') > 0 ORDER BY line_no LIMIT 1),
+tail AS (SELECT l.line_no, CASE WHEN l.line_no = s.sl THEN substr(l.line, s.sp) ELSE l.line END AS line
+         FROM lines l, start s WHERE l.line_no >= s.sl),
+stop AS (SELECT line_no AS el, instr(line, ';') AS ep FROM tail WHERE instr(line, ';') > 0 ORDER BY line_no LIMIT 1),
+span AS (SELECT t.line_no, CASE WHEN t.line_no = e.el THEN substr(t.line, 1, e.ep - 1) ELSE t.line END AS line
+         FROM tail t, stop e WHERE t.line_no <= e.el),
+kept AS (SELECT line_no, string_split(line, '=') AS parts FROM span
+         WHERE NOT (starts_with(line, '/*') OR starts_with(line, '\\%')) AND len(string_split(line, '=')) = 2)
+SELECT CAST(row_number() OVER (ORDER BY line_no) AS INTEGER) AS position, {clean('parts[1]')} AS code, {label} AS label
+FROM kept"""
+
+
+EXTRACT_LABEL_LIST_SQL = label_list_sql("I94PORT")
+VISA_DIM_SQL = f"SELECT TRY_CAST(trim(code) AS INTEGER) AS visa_category_id, label AS visa_category_name FROM ({label_list_sql('I94VISA')})"
+COUNTRY_DIM_SQL = f"SELECT TRY_CAST(trim(code) AS INTEGER) AS country_id, label AS country_name FROM ({label_list_sql('I94CIT')})"
+PORTS_DIM_SQL = f"SELECT code AS port_id, label AS port_name FROM ({label_list_sql('I94PORT')})"
+US_STATES_DIM_SQL = f"SELECT code AS us_state_id, label AS us_state_name FROM ({label_list_sql('I94ADDR')})"

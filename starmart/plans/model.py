@@ -157,3 +157,45 @@ def star_join(fact: DataFrame, lookups: dict[str, tuple[DataFrame, str, str]]) -
         small = checked_broadcast(lookup.select(F.col(key).alias(f"__k_{output}"), F.col(value).alias(output)))
         out = out.join(small, out[fact_col] == small[f"__k_{output}"], "left").drop(f"__k_{output}")
     return out
+
+
+# --- Reference SQL (DuckDB) ------------------------------------------------------------
+# The fact mapping written as SQL over the input tables; reports build on these CTEs.
+# DuckDB rounds when casting doubles to integers, so every cast truncates first.
+
+def _sql_whole(col: str, type_name: str) -> str:
+    return f"TRY_CAST(trunc({col}) AS {type_name})"
+
+
+def _sql_date(col: str) -> str:
+    return f"CASE WHEN {col} <> 0 THEN DATE '1960-01-01' + TRY_CAST(trunc({col}) AS INTEGER) END"
+
+
+FACT_SELECT_SQL = ", ".join(
+    [
+        f"{_sql_date(raw)} AS {FACT_RENAMES.get(raw, raw)}" if raw in FACT_DATES
+        else f"{_sql_whole(raw, 'BIGINT' if FACT_WHOLE_NUMBERS[raw] == 'bigint' else 'INTEGER')} AS {FACT_RENAMES.get(raw, raw)}"
+        if raw in FACT_WHOLE_NUMBERS
+        else f"{raw} AS {FACT_RENAMES.get(raw, raw)}"
+        for raw in FACT_SOURCE_COLUMNS
+    ]
+)
+FACT_NOT_EMPTY_SQL = " OR ".join(
+    f"({c} IS NOT NULL AND NOT isnan({c}))" if (c in FACT_DATES or c in FACT_WHOLE_NUMBERS) else f"{c} IS NOT NULL"
+    for c in FACT_SOURCE_COLUMNS
+)
+
+# Every fact row of the raw records.
+IMMIGRATION_FACT_SQL = f"SELECT {FACT_SELECT_SQL} FROM arrival_records WHERE {FACT_NOT_EMPTY_SQL}"
+
+# Latest landed version of every record id.
+CURRENT_RECORDS_SQL = (
+    "SELECT * EXCLUDE (__rn) FROM (SELECT *, row_number() OVER (PARTITION BY cicid ORDER BY landed_at DESC) AS __rn "
+    "FROM arrival_records WHERE cicid IS NOT NULL) WHERE __rn = 1"
+)
+
+# Fact rows of the current records with the year and month of the arrival date.
+CURRENT_FACT_SQL = (
+    f"SELECT *, CAST(year(arrival_date) AS INTEGER) AS arrival_year, CAST(month(arrival_date) AS INTEGER) AS arrival_month "
+    f"FROM (SELECT {FACT_SELECT_SQL} FROM ({CURRENT_RECORDS_SQL}))"
+)

@@ -1,5 +1,66 @@
-"""Reference SQL of the queries, gathered from beside each query's code."""
+"""Reference SQL (DuckDB) of the queries whose result SQL can state, by query name.
+
+Each statement lives beside the code of its query; this module only gathers them.
+The statements read the input tables registered as views under their own names.
+"""
 
 from __future__ import annotations
 
-ORACLE_SQL: dict[str, str] = {}
+from starmart.operators.cleaning import drop_sparse_rows_sql
+from starmart.operators.profiling import PREVIEW_ROWS_SQL
+from starmart.plans import labels, model, places, reports
+from starmart.schemas import ARRIVAL_RECORDS_SCHEMA
+from pyspark.sql import types as T
+
+DROP_SPARSE_ROWS_SQL = drop_sparse_rows_sql(
+    [(f.name, isinstance(f.dataType, T.DoubleType)) for f in ARRIVAL_RECORDS_SCHEMA.fields]
+)
+
+ORACLE_SQL: dict[str, str] = {
+    "monthly_arrivals": reports.MONTHLY_ARRIVALS_SQL,
+    "arrivals_by_port_month": reports.ARRIVALS_BY_PORT_MONTH_SQL,
+    "arrivals_by_state_month": reports.ARRIVALS_BY_STATE_MONTH_SQL,
+    "citizenship_residence_matrix": reports.CITIZENSHIP_RESIDENCE_MATRIX_SQL,
+    "top_ports_per_month": reports.TOP_PORTS_PER_MONTH_SQL,
+    "stay_length_by_visa": reports.STAY_LENGTH_BY_VISA_SQL,
+    "open_stays_by_month": reports.OPEN_STAYS_BY_MONTH_SQL,
+    "arrivals_by_age_band_gender": reports.ARRIVALS_BY_AGE_BAND_GENDER_SQL,
+    "airline_share_by_port": reports.AIRLINE_SHARE_BY_PORT_SQL,
+    "visa_type_mix_by_country": reports.VISA_TYPE_MIX_BY_COUNTRY_SQL,
+    "dedupe_by_key": reports.DEDUPE_BY_KEY_SQL,
+    "validate_arrival_records": reports.VALIDATE_ARRIVAL_RECORDS_SQL,
+    "source_file_reconciliation": reports.SOURCE_FILE_RECONCILIATION_SQL,
+    "duplicate_record_report": reports.DUPLICATE_RECORD_REPORT_SQL,
+    "admission_number_conflicts": reports.ADMISSION_NUMBER_CONFLICTS_SQL,
+    "drop_sparse_rows": DROP_SPARSE_ROWS_SQL,
+    "preview_rows": PREVIEW_ROWS_SQL,
+    "decode_entry_mode": reports.DECODE_ENTRY_MODE_SQL,
+    "anomalous_port_days": reports.ANOMALOUS_PORT_DAYS_SQL,
+    "immigration_fact": model.IMMIGRATION_FACT_SQL,
+    "extract_label_list": labels.EXTRACT_LABEL_LIST_SQL,
+    "visa_dim": labels.VISA_DIM_SQL,
+    "country_dim": labels.COUNTRY_DIM_SQL,
+    "ports_dim": labels.PORTS_DIM_SQL,
+    "us_states_dim": labels.US_STATES_DIM_SQL,
+    "us_airports_dim": places.US_AIRPORTS_DIM_SQL,
+    "arrivals_by_weekday": reports.ARRIVALS_BY_WEEKDAY_SQL,
+    "state_population_summary": places.STATE_POPULATION_SUMMARY_SQL,
+    "arrivals_per_capita_by_state": places.ARRIVALS_PER_CAPITA_BY_STATE_SQL,
+    "city_race_shares": places.CITY_RACE_SHARES_SQL,
+    "airports_by_state_type": places.AIRPORTS_BY_STATE_TYPE_SQL,
+    "airport_coordinates": places.AIRPORT_COORDINATES_SQL,
+    "arrivals_by_airport_type": places.ARRIVALS_BY_AIRPORT_TYPE_SQL,
+    "referential_integrity_report": reports.REFERENTIAL_INTEGRITY_REPORT_SQL,
+    "state_code_coverage": places.STATE_CODE_COVERAGE_SQL,
+    "port_city_state_split": places.PORT_CITY_STATE_SPLIT_SQL,
+    "month_over_month_by_country": reports.MONTH_OVER_MONTH_BY_COUNTRY_SQL,
+    "rolling_7day_arrivals_by_port": reports.ROLLING_7DAY_ARRIVALS_BY_PORT_SQL,
+    "country_rank_by_month": reports.COUNTRY_RANK_BY_MONTH_SQL,
+    "visa_by_state_pivot": reports.VISA_BY_STATE_PIVOT_SQL,
+    "arrivals_rollup": reports.ARRIVALS_ROLLUP_SQL,
+    "departure_match_rate_by_month": reports.DEPARTURE_MATCH_RATE_BY_MONTH_SQL,
+    "busiest_flights": reports.BUSIEST_FLIGHTS_SQL,
+    "calendar_gap_fill": reports.CALENDAR_GAP_FILL_SQL,
+    "arrivals_by_entry_mode_month": reports.ARRIVALS_BY_ENTRY_MODE_MONTH_SQL,
+    "returning_travellers_by_country": reports.RETURNING_TRAVELLERS_BY_COUNTRY_SQL,
+}

@@ -16,10 +16,18 @@ from starmart.functions.codes import entry_mode_name
 from starmart.functions.dates import stay_days
 from starmart.operators.joins import null_safe_join
 from starmart.operators.ranking import with_rank
-from starmart.plans.labels import lookup
-from starmart.plans.model import current_fact, current_records
+from starmart.plans.labels import COUNTRY_DIM_SQL, PORTS_DIM_SQL, US_STATES_DIM_SQL, VISA_DIM_SQL, lookup
+from starmart.plans.model import (
+    CURRENT_FACT_SQL,
+    CURRENT_RECORDS_SQL,
+    IMMIGRATION_FACT_SQL,
+    current_fact,
+    current_records,
+    fact_not_empty,
+)
 
-ROWS = F.count(F.lit(1))
+def _rows():
+    return F.count(F.lit(1))
 
 
 def _name_join(agg: DataFrame, code_col: str, dim_lookup: DataFrame, key: str, name: str, out: str) -> DataFrame:
@@ -30,7 +38,7 @@ def _name_join(agg: DataFrame, code_col: str, dim_lookup: DataFrame, key: str, n
 def monthly_arrivals(raw: DataFrame, country_dim: DataFrame, visa_dim: DataFrame) -> DataFrame:
     """Arrivals per entry month, country name of citizenship and visa category name."""
     cur = current_fact(raw, ["entry_year", "entry_month", "country_citizenship", "visa_category"])
-    by_code = cur.groupBy("entry_year", "entry_month", "country_citizenship", "visa_category").agg(ROWS.alias("n"))
+    by_code = cur.groupBy("entry_year", "entry_month", "country_citizenship", "visa_category").agg(_rows().alias("n"))
     named = _name_join(by_code, "country_citizenship", lookup(country_dim, "country_id", "country_name"),
                        "country_id", "country_name", "country_name")
     named = _name_join(named, "visa_category", lookup(visa_dim, "visa_category_id", "visa_category_name"),
@@ -42,14 +50,14 @@ def monthly_arrivals(raw: DataFrame, country_dim: DataFrame, visa_dim: DataFrame
 
 def arrivals_by_port_month(raw: DataFrame, ports_dim: DataFrame) -> DataFrame:
     cur = current_fact(raw, ["port_of_entry"])
-    agg = cur.groupBy("port_of_entry", "arrival_year", "arrival_month").agg(ROWS.alias("arrivals"))
+    agg = cur.groupBy("port_of_entry", "arrival_year", "arrival_month").agg(_rows().alias("arrivals"))
     named = _name_join(agg, "port_of_entry", lookup(ports_dim, "port_id", "port_name"), "port_id", "port_name", "port_name")
     return named.select("port_of_entry", "port_name", "arrival_year", "arrival_month", "arrivals")
 
 
 def arrivals_by_state_month(raw: DataFrame, us_states_dim: DataFrame) -> DataFrame:
     cur = current_fact(raw, ["state_code"])
-    agg = cur.groupBy("state_code", "arrival_year", "arrival_month").agg(ROWS.alias("arrivals"))
+    agg = cur.groupBy("state_code", "arrival_year", "arrival_month").agg(_rows().alias("arrivals"))
     month = Window.partitionBy("arrival_year", "arrival_month")
     agg = agg.withColumn("share_of_month", F.col("arrivals") / F.sum("arrivals").over(month))
     named = _name_join(agg, "state_code", lookup(us_states_dim, "us_state_id", "us_state_name"),
@@ -59,7 +67,7 @@ def arrivals_by_state_month(raw: DataFrame, us_states_dim: DataFrame) -> DataFra
 
 def citizenship_residence_matrix(raw: DataFrame, country_dim: DataFrame) -> DataFrame:
     cur = current_fact(raw, ["country_citizenship", "country_residence"])
-    agg = cur.groupBy("country_citizenship", "country_residence").agg(ROWS.alias("arrivals"))
+    agg = cur.groupBy("country_citizenship", "country_residence").agg(_rows().alias("arrivals"))
     names = lookup(country_dim, "country_id", "country_name")
     agg = _name_join(agg, "country_citizenship", names, "country_id", "country_name", "citizenship_name")
     agg = _name_join(agg, "country_residence", names, "country_id", "country_name", "residence_name")
@@ -70,7 +78,7 @@ def top_ports_per_month(raw: DataFrame, top: int = 10) -> DataFrame:
     cur = current_fact(raw, ["port_of_entry"]).where(
         F.col("arrival_year").isNotNull() & F.col("port_of_entry").isNotNull()
     )
-    agg = cur.groupBy("arrival_year", "arrival_month", "port_of_entry").agg(ROWS.alias("arrivals"))
+    agg = cur.groupBy("arrival_year", "arrival_month", "port_of_entry").agg(_rows().alias("arrivals"))
     ranked = with_rank(agg, ["arrival_year", "arrival_month"], "arrivals", "rank", top)
     return ranked.select("arrival_year", "arrival_month", "port_of_entry", "arrivals", "rank")
 
@@ -93,7 +101,7 @@ def stay_length_by_visa(raw: DataFrame, visa_dim: DataFrame) -> DataFrame:
     """
     cur = current_fact(raw, ["visa_category", "arrival_date", "departure_date"])
     stays = cur.select("visa_category", stay_days().alias("stay"))
-    hist = stays.groupBy("visa_category", "stay").agg(ROWS.alias("c"))
+    hist = stays.groupBy("visa_category", "stay").agg(_rows().alias("c"))
     base = hist.groupBy("visa_category").agg(
         F.sum(F.when(F.col("stay").isNotNull(), F.col("c")).otherwise(0)).cast("bigint").alias("stays"),
         (F.sum(F.col("stay") * F.col("c")) / F.sum(F.when(F.col("stay").isNotNull(), F.col("c")))).alias("mean_days"),
@@ -113,7 +121,7 @@ def stay_length_by_visa(raw: DataFrame, visa_dim: DataFrame) -> DataFrame:
 def open_stays_by_month(raw: DataFrame) -> DataFrame:
     cur = current_fact(raw, ["departure_date"]).where(F.col("arrival_year").isNotNull())
     agg = cur.groupBy("arrival_year", "arrival_month").agg(
-        ROWS.alias("arrivals"), F.count("departure_date").alias("departed")
+        _rows().alias("arrivals"), F.count("departure_date").alias("departed")
     )
     return agg.withColumn("open", F.col("arrivals") - F.col("departed")).withColumn(
         "open_share", F.col("open") / F.col("arrivals")
@@ -123,12 +131,12 @@ def open_stays_by_month(raw: DataFrame) -> DataFrame:
 def arrivals_by_age_band_gender(raw: DataFrame) -> DataFrame:
     cur = current_fact(raw, ["age", "gender"])
     band = F.when((F.col("age") >= 0) & (F.col("age") <= 129), (F.floor(F.col("age") / 10) * 10).cast("int"))
-    return cur.groupBy(band.alias("age_band"), "gender").agg(ROWS.alias("arrivals"))
+    return cur.groupBy(band.alias("age_band"), "gender").agg(_rows().alias("arrivals"))
 
 
 def _share_within(raw: DataFrame, outer: str, inner: str, share_name: str) -> DataFrame:
     cur = current_fact(raw, [outer, inner])
-    agg = cur.groupBy(outer, inner).agg(ROWS.alias("arrivals"))
+    agg = cur.groupBy(outer, inner).agg(_rows().alias("arrivals"))
     return agg.withColumn(share_name, F.col("arrivals") / F.sum("arrivals").over(Window.partitionBy(outer)))
 
 
@@ -142,20 +150,20 @@ def visa_type_mix_by_country(raw: DataFrame) -> DataFrame:
 
 def arrivals_by_weekday(raw: DataFrame) -> DataFrame:
     cur = current_fact(raw, ["arrival_date", "visa_category"]).where(F.col("arrival_date").isNotNull())
-    return cur.groupBy(F.dayofweek("arrival_date").alias("weekday"), "visa_category").agg(ROWS.alias("arrivals"))
+    return cur.groupBy(F.dayofweek("arrival_date").alias("weekday"), "visa_category").agg(_rows().alias("arrivals"))
 
 
 def arrivals_by_entry_mode_month(raw: DataFrame) -> DataFrame:
     cur = current_fact(raw, ["mode_of_entry"]).where(F.col("arrival_year").isNotNull())
     return cur.groupBy("arrival_year", "arrival_month", entry_mode_name("mode_of_entry").alias("mode_name")).agg(
-        ROWS.alias("arrivals")
+        _rows().alias("arrivals")
     )
 
 
 def departure_match_rate_by_month(raw: DataFrame) -> DataFrame:
     cur = current_fact(raw, ["match_flag"]).where(F.col("arrival_year").isNotNull())
     agg = cur.groupBy("arrival_year", "arrival_month").agg(
-        ROWS.alias("arrivals"), F.count_if(F.col("match_flag") == "M").alias("matched")
+        _rows().alias("arrivals"), F.count_if(F.col("match_flag") == "M").alias("matched")
     )
     return agg.withColumn("match_rate", F.col("matched") / F.col("arrivals"))
 
@@ -164,7 +172,7 @@ def country_rank_by_month(raw: DataFrame, country_dim: DataFrame) -> DataFrame:
     cur = current_fact(raw, ["country_citizenship"]).where(
         F.col("arrival_year").isNotNull() & F.col("country_citizenship").isNotNull()
     )
-    agg = cur.groupBy("arrival_year", "arrival_month", "country_citizenship").agg(ROWS.alias("arrivals"))
+    agg = cur.groupBy("arrival_year", "arrival_month", "country_citizenship").agg(_rows().alias("arrivals"))
     ranked = with_rank(agg, ["arrival_year", "arrival_month"], "arrivals", "dense_rank")
     named = _name_join(ranked, "country_citizenship", lookup(country_dim, "country_id", "country_name"),
                        "country_id", "country_name", "country_name")
@@ -176,7 +184,7 @@ def busiest_flights(raw: DataFrame, top: int = 20) -> DataFrame:
         F.col("airline").isNotNull() & F.col("flight_number").isNotNull() & F.col("arrival_date").isNotNull()
     )
     flights = cur.groupBy("arrival_year", "arrival_month", "airline", "flight_number", "arrival_date").agg(
-        ROWS.alias("arrivals")
+        _rows().alias("arrivals")
     )
     ranked = with_rank(flights, ["arrival_year", "arrival_month"], "arrivals", "rank", top)
     return ranked.select("arrival_year", "arrival_month", "airline", "flight_number", "arrival_date", "arrivals", "rank")
@@ -184,7 +192,7 @@ def busiest_flights(raw: DataFrame, top: int = 20) -> DataFrame:
 
 def month_over_month_by_country(raw: DataFrame) -> DataFrame:
     cur = current_fact(raw, ["country_citizenship"]).where(F.col("arrival_year").isNotNull())
-    agg = cur.groupBy("country_citizenship", "arrival_year", "arrival_month").agg(ROWS.alias("arrivals"))
+    agg = cur.groupBy("country_citizenship", "arrival_year", "arrival_month").agg(_rows().alias("arrivals"))
     month_index = F.col("arrival_year") * 12 + F.col("arrival_month") - 1
     cur_m = agg.withColumn("__m", month_index)
     prev = agg.select(
@@ -200,7 +208,7 @@ def month_over_month_by_country(raw: DataFrame) -> DataFrame:
 
 def rolling_7day_arrivals_by_port(raw: DataFrame) -> DataFrame:
     cur = current_fact(raw, ["port_of_entry", "arrival_date"]).where(F.col("arrival_date").isNotNull())
-    daily = cur.groupBy("port_of_entry", "arrival_date").agg(ROWS.alias("arrivals"))
+    daily = cur.groupBy("port_of_entry", "arrival_date").agg(_rows().alias("arrivals"))
     day = F.unix_date("arrival_date").cast("bigint")
     w = Window.partitionBy("port_of_entry").orderBy(day).rangeBetween(-6, 0)
     return daily.withColumn("arrivals_7d", F.sum("arrivals").over(w).cast("bigint"))
@@ -214,30 +222,43 @@ def visa_by_state_pivot(raw: DataFrame) -> DataFrame:
         F.count_if(v == 2).alias("pleasure"),
         F.count_if(v == 3).alias("student"),
         F.count_if(v.isNull() | ~v.isin(1, 2, 3)).alias("other"),
-        ROWS.alias("total"),
+        _rows().alias("total"),
     )
 
 
 def arrivals_rollup(raw: DataFrame) -> DataFrame:
     cur = current_fact(raw, ["visa_category", "mode_of_entry", "gender"])
     return cur.cube("visa_category", "mode_of_entry", "gender").agg(
-        F.grouping_id().cast("int").alias("grouping_id"), ROWS.alias("arrivals")
+        F.grouping_id().cast("int").alias("grouping_id"), _rows().alias("arrivals")
     ).select("visa_category", "mode_of_entry", "gender", "grouping_id", "arrivals")
 
 
-def anomalous_port_days(raw: DataFrame, min_days: int = 30, sigmas: float = 3.0) -> DataFrame:
+def anomalous_port_days(raw: DataFrame, min_days: int = 30, sigmas: int = 3) -> DataFrame:
+    """Days on which a port's arrivals exceed its daily mean by more than ``sigmas``
+    population standard deviations.
+
+    The test is decided in exact integer arithmetic over the day count ``n``, the sum
+    ``S`` and the sum of squares ``Q`` of the daily counts: ``c > S/n + k*sd`` holds
+    exactly when ``n*c - S > 0`` and ``(n*c - S)^2 > k^2 * (n*Q - S^2)``, so days right
+    at the threshold are never flagged by rounding.
+    """
     cur = current_fact(raw, ["port_of_entry", "arrival_date"]).where(
         F.col("arrival_date").isNotNull() & F.col("port_of_entry").isNotNull()
     )
-    daily = cur.groupBy("port_of_entry", "arrival_date").agg(ROWS.alias("arrivals"))
+    daily = cur.groupBy("port_of_entry", "arrival_date").agg(_rows().alias("arrivals"))
+    big = "decimal(38,0)"
     stats = daily.groupBy("port_of_entry").agg(
-        F.count(F.lit(1)).alias("__days"),
+        F.count(F.lit(1)).cast(big).alias("__n"),
+        F.sum("arrivals").cast(big).alias("__s"),
+        F.sum(F.col("arrivals") * F.col("arrivals")).cast(big).alias("__q"),
         F.avg("arrivals").alias("mean_daily"),
         F.stddev_pop("arrivals").alias("sd_daily"),
-    ).where((F.col("__days") >= min_days) & (F.col("sd_daily") > 0))
-    out = daily.join(stats, "port_of_entry").where(
-        F.col("arrivals") > F.col("mean_daily") + F.lit(sigmas) * F.col("sd_daily")
     )
+    spread = (F.col("__n") * F.col("__q") - F.col("__s") * F.col("__s")).cast(big)
+    stats = stats.where((F.col("__n") >= min_days) & (spread > 0))
+    out = daily.join(stats, "port_of_entry")
+    excess = (F.col("__n") * F.col("arrivals") - F.col("__s")).cast(big)
+    out = out.where((excess > 0) & ((excess * excess).cast(big) > (F.lit(sigmas * sigmas) * spread).cast(big)))
     return out.select(
         "port_of_entry", "arrival_date", "arrivals", "mean_daily", "sd_daily",
         ((F.col("arrivals") - F.col("mean_daily")) / F.col("sd_daily")).alias("z"),
@@ -252,10 +273,10 @@ def calendar_gap_fill(fact: DataFrame) -> DataFrame:
     """
     arrivals = fact.where(F.col("arrival_date").isNotNull()).groupBy(
         F.col("arrival_date").alias("calendar_date")
-    ).agg(ROWS.alias("arrivals"))
+    ).agg(_rows().alias("arrivals"))
     departures = fact.where(F.col("departure_date").isNotNull()).groupBy(
         F.col("departure_date").alias("calendar_date")
-    ).agg(ROWS.alias("departures"))
+    ).agg(_rows().alias("departures"))
     span = arrivals.select("calendar_date").unionByName(departures.select("calendar_date")).agg(
         F.min("calendar_date").alias("lo"), F.max("calendar_date").alias("hi")
     ).first()
@@ -280,10 +301,10 @@ def calendar_gap_fill(fact: DataFrame) -> DataFrame:
 def returning_travellers_by_country(raw: DataFrame) -> DataFrame:
     cur = current_records(raw, ["cicid", "insnum", "i94cit", "landed_at"]).where(F.col("insnum").isNotNull())
     travellers = cur.groupBy("insnum").agg(
-        ROWS.alias("visits"), F.min(F.col("i94cit").try_cast("int")).alias("country_citizenship")
+        _rows().alias("visits"), F.min(F.col("i94cit").try_cast("int")).alias("country_citizenship")
     )
     return travellers.groupBy("country_citizenship").agg(
-        ROWS.alias("travellers"),
+        _rows().alias("travellers"),
         F.count_if(F.col("visits") >= 2).alias("returning"),
         F.sum("visits").cast("bigint").alias("visits"),
     )
@@ -293,7 +314,7 @@ def admission_number_conflicts(raw: DataFrame) -> DataFrame:
     cur = current_records(raw, ["cicid", "admnum", "landed_at"]).where(F.col("admnum").isNotNull())
     pairs = cur.select("admnum", "cicid").distinct()
     out = pairs.groupBy("admnum").agg(
-        ROWS.alias("records"), F.min("cicid").alias("lo"), F.max("cicid").alias("hi")
+        _rows().alias("records"), F.min("cicid").alias("lo"), F.max("cicid").alias("hi")
     ).where(F.col("records") > 1)
     return out.select(
         F.col("admnum").try_cast("bigint").alias("admission_number"),
@@ -343,7 +364,7 @@ def referential_integrity_report(fact: DataFrame, dims: dict[str, DataFrame]) ->
     ]
     parts = []
     for name, col, dim, key in links:
-        per_code = fact.where(F.col(col).isNotNull()).groupBy(F.col(col).alias("code")).agg(ROWS.alias("n"))
+        per_code = fact.where(F.col(col).isNotNull()).groupBy(F.col(col).alias("code")).agg(_rows().alias("n"))
         keys = dim.where(F.col(key).isNotNull()).select(F.col(key).alias("code")).distinct()
         flagged = per_code.join(keys.withColumn("__known", F.lit(True)), "code", "left")
         parts.append(
@@ -361,7 +382,7 @@ def referential_integrity_report(fact: DataFrame, dims: dict[str, DataFrame]) ->
 
 def _distinct_rows(raw: DataFrame) -> DataFrame:
     """One row per distinct raw row (all columns, NULLs equal) with its number of copies."""
-    return raw.groupBy(*raw.columns).agg(ROWS.alias("__copies"))
+    return raw.groupBy(*raw.columns).agg(_rows().alias("__copies"))
 
 
 def source_file_reconciliation(raw: DataFrame) -> DataFrame:
@@ -371,14 +392,12 @@ def source_file_reconciliation(raw: DataFrame) -> DataFrame:
     Exact repeats need distinct rows over all columns, which costs one shuffle of the
     whole table; every other figure is read off that distinct table.
     """
-    from starmart.plans.model import fact_not_empty
-
     d = _distinct_rows(raw)
     per_file = d.groupBy("source_file").agg(
         F.sum("__copies").cast("bigint").alias("raw_rows"),
         F.sum(F.when(~fact_not_empty(), F.col("__copies")).otherwise(0)).cast("bigint").alias("empty_rows"),
         F.count_distinct("cicid").alias("distinct_records"),
-        ROWS.alias("__distinct_rows"),
+        _rows().alias("__distinct_rows"),
         F.min("landed_at").alias("first_landed"),
         F.max("landed_at").alias("last_landed"),
     )
@@ -395,6 +414,232 @@ def duplicate_record_report(raw: DataFrame) -> DataFrame:
     per_id = d.groupBy("cicid").agg(
         F.sum("__copies").cast("bigint").alias("rows"),
         F.count_distinct("source_file").alias("files"),
-        ROWS.alias("__distinct_rows"),
+        _rows().alias("__distinct_rows"),
     ).where(F.col("rows") > 1)
     return per_id.select("cicid", "rows", "files", (F.col("rows") - F.col("__distinct_rows")).alias("exact_repeats"))
+
+
+# --- Reference SQL (DuckDB) ------------------------------------------------------------
+# What each report returns, stated directly over the input tables; the tests compare
+# the Spark plans with these.
+
+_CUR = f"cur AS ({CURRENT_FACT_SQL})"
+
+MONTHLY_ARRIVALS_SQL = f"""
+WITH {_CUR}, c AS ({COUNTRY_DIM_SQL}), v AS ({VISA_DIM_SQL})
+SELECT entry_year, entry_month,
+  (SELECT min(country_name) FROM c WHERE c.country_id = cur.country_citizenship) AS country_name,
+  (SELECT min(visa_category_name) FROM v WHERE v.visa_category_id = cur.visa_category) AS visa_category_name,
+  count(*) AS arrivals
+FROM cur GROUP BY ALL"""
+
+ARRIVALS_BY_PORT_MONTH_SQL = f"""
+WITH {_CUR}, p AS ({PORTS_DIM_SQL})
+SELECT port_of_entry, (SELECT min(port_name) FROM p WHERE p.port_id = cur.port_of_entry) AS port_name,
+  arrival_year, arrival_month, count(*) AS arrivals
+FROM cur GROUP BY ALL"""
+
+ARRIVALS_BY_STATE_MONTH_SQL = f"""
+WITH {_CUR}, s AS ({US_STATES_DIM_SQL}),
+a AS (SELECT state_code, arrival_year, arrival_month, count(*) AS arrivals FROM cur GROUP BY ALL)
+SELECT state_code, (SELECT min(us_state_name) FROM s WHERE s.us_state_id = a.state_code) AS state_name,
+  arrival_year, arrival_month, arrivals,
+  arrivals / sum(arrivals) OVER (PARTITION BY arrival_year, arrival_month) AS share_of_month
+FROM a"""
+
+CITIZENSHIP_RESIDENCE_MATRIX_SQL = f"""
+WITH {_CUR}, c AS ({COUNTRY_DIM_SQL})
+SELECT country_citizenship, country_residence,
+  (SELECT min(country_name) FROM c WHERE c.country_id = cur.country_citizenship) AS citizenship_name,
+  (SELECT min(country_name) FROM c WHERE c.country_id = cur.country_residence) AS residence_name,
+  count(*) AS arrivals
+FROM cur GROUP BY ALL"""
+
+TOP_PORTS_PER_MONTH_SQL = f"""
+WITH {_CUR},
+a AS (SELECT arrival_year, arrival_month, port_of_entry, count(*) AS arrivals FROM cur
+      WHERE arrival_date IS NOT NULL AND port_of_entry IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, CAST(rank() OVER (PARTITION BY arrival_year, arrival_month ORDER BY arrivals DESC) AS INTEGER) AS rank FROM a)
+SELECT * FROM r WHERE rank <= 10"""
+
+STAY_LENGTH_BY_VISA_SQL = f"""
+WITH {_CUR}, v AS ({VISA_DIM_SQL}),
+s AS (SELECT visa_category, CASE WHEN departure_date >= arrival_date THEN departure_date - arrival_date END AS stay FROM cur)
+SELECT visa_category, (SELECT min(visa_category_name) FROM v WHERE v.visa_category_id = s.visa_category) AS visa_category_name,
+  count(stay) AS stays, avg(stay) AS mean_days,
+  CAST(quantile_disc(stay, 0.5) AS INTEGER) AS median_days, CAST(quantile_disc(stay, 0.9) AS INTEGER) AS p90_days,
+  CAST(max(stay) AS INTEGER) AS max_days
+FROM s GROUP BY ALL"""
+
+OPEN_STAYS_BY_MONTH_SQL = f"""
+WITH {_CUR}
+SELECT arrival_year, arrival_month, count(*) AS arrivals, count(departure_date) AS departed,
+  count(*) - count(departure_date) AS open, (count(*) - count(departure_date)) / count(*) AS open_share
+FROM cur WHERE arrival_date IS NOT NULL GROUP BY ALL"""
+
+ARRIVALS_BY_AGE_BAND_GENDER_SQL = f"""
+WITH {_CUR}
+SELECT CASE WHEN age BETWEEN 0 AND 129 THEN CAST(10 * floor(age / 10) AS INTEGER) END AS age_band, gender,
+  count(*) AS arrivals
+FROM cur GROUP BY ALL"""
+
+AIRLINE_SHARE_BY_PORT_SQL = f"""
+WITH {_CUR}, a AS (SELECT port_of_entry, airline, count(*) AS arrivals FROM cur GROUP BY ALL)
+SELECT *, arrivals / sum(arrivals) OVER (PARTITION BY port_of_entry) AS share_in_port FROM a"""
+
+VISA_TYPE_MIX_BY_COUNTRY_SQL = f"""
+WITH {_CUR}, a AS (SELECT country_citizenship, visa_type, count(*) AS arrivals FROM cur GROUP BY ALL)
+SELECT *, arrivals / sum(arrivals) OVER (PARTITION BY country_citizenship) AS share_in_country FROM a"""
+
+ARRIVALS_BY_WEEKDAY_SQL = f"""
+WITH {_CUR}
+SELECT CAST(dayofweek(arrival_date) + 1 AS INTEGER) AS weekday, visa_category, count(*) AS arrivals
+FROM cur WHERE arrival_date IS NOT NULL GROUP BY ALL"""
+
+ARRIVALS_BY_ENTRY_MODE_MONTH_SQL = f"""
+WITH {_CUR}
+SELECT arrival_year, arrival_month,
+  CASE mode_of_entry WHEN 1 THEN 'Air' WHEN 2 THEN 'Sea' WHEN 3 THEN 'Land' WHEN 9 THEN 'Not reported' END AS mode_name,
+  count(*) AS arrivals
+FROM cur WHERE arrival_date IS NOT NULL GROUP BY ALL"""
+
+DEPARTURE_MATCH_RATE_BY_MONTH_SQL = f"""
+WITH {_CUR}
+SELECT arrival_year, arrival_month, count(*) AS arrivals, count_if(match_flag = 'M') AS matched,
+  count_if(match_flag = 'M') / count(*) AS match_rate
+FROM cur WHERE arrival_date IS NOT NULL GROUP BY ALL"""
+
+COUNTRY_RANK_BY_MONTH_SQL = f"""
+WITH {_CUR}, c AS ({COUNTRY_DIM_SQL}),
+a AS (SELECT arrival_year, arrival_month, country_citizenship, count(*) AS arrivals FROM cur
+      WHERE arrival_date IS NOT NULL AND country_citizenship IS NOT NULL GROUP BY ALL)
+SELECT arrival_year, arrival_month, country_citizenship,
+  (SELECT min(country_name) FROM c WHERE c.country_id = a.country_citizenship) AS country_name, arrivals,
+  CAST(dense_rank() OVER (PARTITION BY arrival_year, arrival_month ORDER BY arrivals DESC) AS INTEGER) AS rank
+FROM a"""
+
+BUSIEST_FLIGHTS_SQL = f"""
+WITH {_CUR},
+a AS (SELECT arrival_year, arrival_month, airline, flight_number, arrival_date, count(*) AS arrivals FROM cur
+      WHERE airline IS NOT NULL AND flight_number IS NOT NULL AND arrival_date IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, CAST(rank() OVER (PARTITION BY arrival_year, arrival_month ORDER BY arrivals DESC) AS INTEGER) AS rank FROM a)
+SELECT * FROM r WHERE rank <= 20"""
+
+MONTH_OVER_MONTH_BY_COUNTRY_SQL = f"""
+WITH {_CUR},
+a AS (SELECT country_citizenship, arrival_year, arrival_month, count(*) AS arrivals FROM cur
+      WHERE arrival_date IS NOT NULL GROUP BY ALL),
+b AS (SELECT a.*, coalesce((SELECT p.arrivals FROM a p WHERE p.country_citizenship IS NOT DISTINCT FROM a.country_citizenship
+        AND p.arrival_year * 12 + p.arrival_month = a.arrival_year * 12 + a.arrival_month - 1), 0) AS prev_arrivals FROM a)
+SELECT country_citizenship, arrival_year, arrival_month, arrivals, prev_arrivals, arrivals - prev_arrivals AS change,
+  CASE WHEN prev_arrivals <> 0 THEN (arrivals - prev_arrivals) / prev_arrivals END AS change_ratio
+FROM b"""
+
+ROLLING_7DAY_ARRIVALS_BY_PORT_SQL = f"""
+WITH {_CUR},
+a AS (SELECT port_of_entry, arrival_date, count(*) AS arrivals FROM cur WHERE arrival_date IS NOT NULL GROUP BY ALL)
+SELECT port_of_entry, arrival_date, arrivals,
+  sum(arrivals) OVER (PARTITION BY port_of_entry ORDER BY arrival_date RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW)
+    AS arrivals_7d
+FROM a"""
+
+VISA_BY_STATE_PIVOT_SQL = f"""
+WITH {_CUR}
+SELECT state_code, count_if(visa_category = 1) AS business, count_if(visa_category = 2) AS pleasure,
+  count_if(visa_category = 3) AS student, count_if(visa_category IS NULL OR visa_category NOT IN (1, 2, 3)) AS other,
+  count(*) AS total
+FROM cur GROUP BY ALL"""
+
+ARRIVALS_ROLLUP_SQL = f"""
+WITH {_CUR}
+SELECT visa_category, mode_of_entry, gender,
+  CAST(grouping(visa_category) * 4 + grouping(mode_of_entry) * 2 + grouping(gender) AS INTEGER) AS grouping_id,
+  count(*) AS arrivals
+FROM cur GROUP BY CUBE (visa_category, mode_of_entry, gender)"""
+
+ANOMALOUS_PORT_DAYS_SQL = f"""
+WITH {_CUR},
+d AS (SELECT port_of_entry, arrival_date, count(*) AS arrivals FROM cur
+      WHERE arrival_date IS NOT NULL AND port_of_entry IS NOT NULL GROUP BY ALL),
+s AS (SELECT port_of_entry, count(*)::HUGEINT AS n, sum(arrivals)::HUGEINT AS s, sum(arrivals * arrivals)::HUGEINT AS q,
+        avg(arrivals) AS mean_daily, stddev_pop(arrivals) AS sd_daily FROM d GROUP BY ALL)
+SELECT d.port_of_entry, arrival_date, arrivals, mean_daily, sd_daily, (arrivals - mean_daily) / sd_daily AS z
+FROM d JOIN s USING (port_of_entry)
+WHERE n >= 30 AND n * q - s * s > 0 AND n * arrivals - s > 0 AND (n * arrivals - s) * (n * arrivals - s) > 9 * (n * q - s * s)"""
+
+CALENDAR_GAP_FILL_SQL = f"""
+WITH f AS ({IMMIGRATION_FACT_SQL}),
+b AS (SELECT least(min(arrival_date), min(departure_date)) AS lo, greatest(max(arrival_date), max(departure_date)) AS hi FROM f),
+days AS (SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS calendar_date FROM b WHERE lo IS NOT NULL)
+SELECT calendar_date,
+  CAST(year(calendar_date) * 10000 + month(calendar_date) * 100 + day(calendar_date) AS BIGINT) AS calendar_id,
+  CAST(day(calendar_date) AS INTEGER) AS arrival_day, CAST(weekofyear(calendar_date) AS INTEGER) AS arrival_week,
+  CAST(month(calendar_date) AS INTEGER) AS arrival_month, CAST(year(calendar_date) AS INTEGER) AS arrival_year,
+  CAST(dayofweek(calendar_date) + 1 AS INTEGER) AS arrival_weekday,
+  (SELECT count(*) FROM f WHERE f.arrival_date = days.calendar_date) AS arrivals,
+  (SELECT count(*) FROM f WHERE f.departure_date = days.calendar_date) AS departures
+FROM days"""
+
+RETURNING_TRAVELLERS_BY_COUNTRY_SQL = f"""
+WITH cur AS ({CURRENT_RECORDS_SQL}),
+t AS (SELECT insnum, count(*) AS visits, min(TRY_CAST(trunc(i94cit) AS INTEGER)) AS country_citizenship
+      FROM cur WHERE insnum IS NOT NULL GROUP BY ALL)
+SELECT country_citizenship, count(*) AS travellers, count_if(visits >= 2) AS returning, sum(visits) AS visits
+FROM t GROUP BY ALL"""
+
+ADMISSION_NUMBER_CONFLICTS_SQL = f"""
+WITH cur AS ({CURRENT_RECORDS_SQL})
+SELECT TRY_CAST(trunc(admnum) AS BIGINT) AS admission_number, count(DISTINCT cicid) AS records,
+  TRY_CAST(trunc(min(cicid)) AS BIGINT) AS min_record_id, TRY_CAST(trunc(max(cicid)) AS BIGINT) AS max_record_id
+FROM cur WHERE admnum IS NOT NULL GROUP BY admnum HAVING count(DISTINCT cicid) > 1"""
+
+VALIDATE_ARRIVAL_RECORDS_SQL = """
+WITH r AS (
+  SELECT cicid, source_file, landed_at,
+    CASE WHEN arrdate <> 0 THEN DATE '1960-01-01' + TRY_CAST(trunc(arrdate) AS INTEGER) END AS d,
+    list_filter([
+      CASE WHEN arrdate IS NULL OR arrdate = 0 THEN 'bad_arrival_date' END,
+      CASE WHEN depdate IS NOT NULL AND depdate <> 0 AND trunc(depdate) < trunc(arrdate) THEN 'departure_before_arrival' END,
+      CASE WHEN cicid IS NULL THEN 'missing_record_id' END,
+      CASE WHEN i94yr IS NOT NULL AND i94mon IS NOT NULL AND arrdate IS NOT NULL AND arrdate <> 0
+           AND (i94yr <> year(DATE '1960-01-01' + TRY_CAST(trunc(arrdate) AS INTEGER))
+             OR i94mon <> month(DATE '1960-01-01' + TRY_CAST(trunc(arrdate) AS INTEGER))) THEN 'month_mismatch' END,
+      CASE WHEN i94visa IS NULL OR i94visa NOT IN (1, 2, 3) THEN 'unknown_visa_category' END
+    ], lambda x: x IS NOT NULL) AS reasons
+  FROM arrival_records)
+SELECT cicid, source_file, landed_at, list_sort(reasons) AS reasons FROM r WHERE len(reasons) > 0"""
+
+DECODE_ENTRY_MODE_SQL = f"""
+SELECT record_id, mode_of_entry,
+  CASE mode_of_entry WHEN 1 THEN 'Air' WHEN 2 THEN 'Sea' WHEN 3 THEN 'Land' WHEN 9 THEN 'Not reported' END AS mode_name
+FROM ({IMMIGRATION_FACT_SQL})"""
+
+REFERENTIAL_INTEGRITY_REPORT_SQL = f"""
+WITH f AS ({IMMIGRATION_FACT_SQL}), p AS ({PORTS_DIM_SQL}), c AS ({COUNTRY_DIM_SQL}), s AS ({US_STATES_DIM_SQL}),
+v AS ({VISA_DIM_SQL}),
+links AS (
+  SELECT 'port' AS link, port_of_entry::VARCHAR AS code, port_of_entry IN (SELECT port_id FROM p WHERE port_id IS NOT NULL) AS known FROM f WHERE port_of_entry IS NOT NULL
+  UNION ALL SELECT 'citizenship', country_citizenship::VARCHAR, country_citizenship IN (SELECT country_id FROM c WHERE country_id IS NOT NULL) FROM f WHERE country_citizenship IS NOT NULL
+  UNION ALL SELECT 'residence', country_residence::VARCHAR, country_residence IN (SELECT country_id FROM c WHERE country_id IS NOT NULL) FROM f WHERE country_residence IS NOT NULL
+  UNION ALL SELECT 'state', state_code, state_code IN (SELECT us_state_id FROM s WHERE us_state_id IS NOT NULL) FROM f WHERE state_code IS NOT NULL
+  UNION ALL SELECT 'visa', visa_category::VARCHAR, visa_category IN (SELECT visa_category_id FROM v WHERE visa_category_id IS NOT NULL) FROM f WHERE visa_category IS NOT NULL)
+SELECT link, count(*) AS checked, count_if(NOT known) AS orphan_rows, count(DISTINCT CASE WHEN NOT known THEN code END) AS orphan_codes
+FROM links GROUP BY link"""
+
+SOURCE_FILE_RECONCILIATION_SQL = f"""
+WITH d AS (SELECT *, count(*) AS copies FROM arrival_records GROUP BY ALL),
+f AS (SELECT *, ({IMMIGRATION_FACT_SQL.split(' WHERE ', 1)[1]}) AS kept FROM d)
+SELECT source_file, sum(copies) AS raw_rows, sum(CASE WHEN kept THEN 0 ELSE copies END) AS empty_rows,
+  sum(CASE WHEN kept THEN copies ELSE 0 END) AS fact_rows, count(DISTINCT cicid) AS distinct_records,
+  sum(copies) - count(*) AS exact_repeats, min(landed_at) AS first_landed, max(landed_at) AS last_landed
+FROM f GROUP BY source_file"""
+
+DUPLICATE_RECORD_REPORT_SQL = """
+WITH d AS (SELECT *, count(*) AS copies FROM arrival_records GROUP BY ALL)
+SELECT cicid, sum(copies) AS rows, count(DISTINCT source_file) AS files, sum(copies) - count(*) AS exact_repeats
+FROM d GROUP BY cicid HAVING sum(copies) > 1"""
+
+DEDUPE_BY_KEY_SQL = (
+    "SELECT * EXCLUDE (__rn) FROM (SELECT *, row_number() OVER (PARTITION BY cicid ORDER BY landed_at DESC) AS __rn "
+    "FROM arrival_records) WHERE __rn = 1"
+)
