@@ -28,9 +28,11 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a table with its declared schema, so an empty table still reads.
 
-    Partition columns are discovered from the directory names and typed by the schema.
+    Partition columns are discovered from the directory names, typed by the schema and
+    put back in schema order.
     """
-    return spark.read.schema(schema).parquet(path)
+    df = spark.read.schema(schema).parquet(path)
+    return df.select(*[F.col(f"`{n}`") for n in schema.fieldNames()])
 
 
 def read_partition(spark: SparkSession, path: str, schema: T.StructType, column: str, value) -> DataFrame:
