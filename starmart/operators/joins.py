@@ -34,9 +34,10 @@ def unique_lookup(dim: DataFrame, key: str, value: str, order_col: str | None =
 
 
 def checked_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``dim`` only after counting it; beyond ``max_rows`` leave the choice to Spark.
+    """Broadcast ``dim`` only after checking its size; beyond ``max_rows`` leave the choice to Spark.
 
-    The count runs over the small side only.  A lookup that turns out larger falls
-    back to a shuffle join, which Spark's adaptive execution may still convert.
+    The check counts at most ``max_rows + 1`` rows of the small side, so it stops early
+    on a large input.  A lookup that turns out larger takes a shuffle join, which
+    adaptive execution may still convert once real sizes are known.
     """
-    return F.broadcast(dim) if dim.count() <= max_rows else dim
+    return F.broadcast(dim) if dim.limit(max_rows + 1).count() <= max_rows else dim

@@ -29,42 +29,43 @@ from starmart.functions.text import normalize_label, strip_quotes, strip_whitesp
 _BLOCK = 4096
 
 
-class LabelListError(ValueError):
-    """The marker or the terminating ``;`` of a code list is missing."""
+def _first_hit(lines: DataFrame, pos_col: str, missing: str) -> DataFrame:
+    """One row: line number and position of the first hit (``pos > 0``).
 
-
-def _first_hit(lines: DataFrame, pos_col: str) -> DataFrame:
-    """One row with the line number and position of the first hit (``pos > 0``)."""
+    A global aggregate always yields one row; when nothing was hit its values are
+    NULL and evaluating them fails the job with ``missing``.
+    """
     hits = lines.where(F.col(pos_col) > 0)
-    return hits.agg(F.min_by(F.struct("line_no", pos_col), "line_no").alias("hit")).select(
-        F.col("hit.line_no").alias("hit_line"), F.col(f"hit.{pos_col}").alias("hit_pos")
+    hit = hits.agg(F.min_by(F.struct("line_no", pos_col), "line_no").alias("hit"))
+    fail = F.raise_error(F.lit(missing))
+    return hit.select(
+        F.coalesce(F.col("hit.line_no"), fail.cast("bigint")).alias("hit_line"),
+        F.coalesce(F.col(f"hit.{pos_col}"), fail.cast("int")).alias("hit_pos"),
     )
 
 
 def extract_label_list(label_source: DataFrame, marker: str) -> DataFrame:
     """``(position, code, label)`` of the code list introduced by ``marker``.
 
-    Raises :class:`LabelListError` when the marker or the terminator is missing.
+    The job fails when the marker or the terminating ``;`` is missing.  The start and
+    end are one-row aggregates joined back to the lines, so the whole extraction is a
+    single lazy plan.
     """
     lines = label_source.select(
         F.col("line_no").cast("bigint").alias("line_no"),
         F.regexp_replace(F.col("line"), "\r$", "").alias("line"),
     )
-    start = _first_hit(lines.withColumn("p", F.instr("line", marker)), "p")
-    bounds = start.collect()[0]
-    if bounds.hit_line is None:
-        raise LabelListError(f"marker {marker!r} not found")
-    start_line, start_pos = bounds.hit_line, bounds.hit_pos
-    # text from the marker on
-    tail = lines.where(F.col("line_no") >= start_line).withColumn(
-        "line", F.when(F.col("line_no") == start_line, F.substring("line", start_pos, 1 << 30)).otherwise(F.col("line"))
+    start = _first_hit(lines.withColumn("p", F.instr("line", marker)), "p", f"code list marker {marker} not found")
+    tail = lines.crossJoin(F.broadcast(start.select(F.col("hit_line").alias("sl"), F.col("hit_pos").alias("sp"))))
+    tail = tail.where(F.col("line_no") >= F.col("sl")).select(
+        "line_no",
+        F.when(F.col("line_no") == F.col("sl"), F.expr("substring(line, sp)")).otherwise(F.col("line")).alias("line"),
     )
-    end = _first_hit(tail.withColumn("p", F.instr("line", ";")), "p").collect()[0]
-    if end.hit_line is None:
-        raise LabelListError(f"code list {marker!r} has no terminating ';'")
-    end_line, end_pos = end.hit_line, end.hit_pos
-    span = tail.where(F.col("line_no") <= end_line).withColumn(
-        "line", F.when(F.col("line_no") == end_line, F.substring("line", 1, end_pos - 1)).otherwise(F.col("line"))
+    end = _first_hit(tail.withColumn("p", F.instr("line", ";")), "p", f"code list {marker} has no terminating ';'")
+    span = tail.crossJoin(F.broadcast(end.select(F.col("hit_line").alias("el"), F.col("hit_pos").alias("ep"))))
+    span = span.where(F.col("line_no") <= F.col("el")).select(
+        "line_no",
+        F.when(F.col("line_no") == F.col("el"), F.expr("substring(line, 1, ep - 1)")).otherwise(F.col("line")).alias("line"),
     )
     return pairs_from_lines(span)
 
