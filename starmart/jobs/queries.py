@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from starmart.operators import profiling
 from starmart.operators.cleaning import drop_sparse_rows as _drop_sparse_rows
 from starmart.operators.dedupe import dedupe_by_key as _dedupe_by_key
-from starmart.operators.masking import mask_columns as _mask_columns
 from starmart.plans import labels, lake, model, places, reports
 from starmart.session import run_dir
 from starmart.sources.tables import (
@@ -163,7 +162,8 @@ def duplicate_record_report(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def validate_arrival_records(spark: SparkSession, input_dir: str) -> DataFrame:
-    return reports.validate_arrival_records(_raw(spark, input_dir))
+    """Quarantine failing records with their reasons; valid records go on to the fact."""
+    return lake.quarantine_records(_raw(spark, input_dir), run_dir(spark, "validated"))
 
 
 def preview_rows(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -205,9 +205,7 @@ def mask_columns(spark: SparkSession, input_dir: str, secret: str | None = None)
     import secrets
 
     secret = secret or spark.conf.get("spark.starmart.mask.secret", None) or secrets.token_hex(32)
-    masked = _mask_columns(_fact(spark, input_dir), {"admission_number": "admission_token"}, secret)
-    cols = [c for c in masked.columns if c != "admission_token"] + ["admission_token"]
-    return masked.select(*cols)
+    return lake.publish_masked_fact(_fact(spark, input_dir), run_dir(spark, "published"), secret)
 
 
 def star_join(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -191,6 +191,40 @@ def read_fact_partition(spark: SparkSession, lake_root: str, category: int = 1)
                           "visa_category", category)
 
 
+def quarantine_records(records: DataFrame, out_root: str) -> DataFrame:
+    """Write rows failing a validation rule, with their reasons, to ``quarantine`` and the
+    fact rows of the valid ones to ``immigration_fact``; return the quarantine as written.
+
+    Both outputs come from one pass: the reasons are computed once per row and the rows
+    are split on whether any reason was found.
+    """
+    from starmart.plans.reports import validation_reasons
+
+    spark = records.sparkSession
+    checked = records.withColumn("reasons", validation_reasons())
+    q_path = table_path(out_root, "quarantine")
+    checked.where(F.size("reasons") > 0).select("cicid", "source_file", "landed_at", "reasons").write.mode(
+        "overwrite").parquet(q_path)
+    valid = checked.where(F.size("reasons") == 0).drop("reasons")
+    write_table(model.immigration_fact(valid), table_path(out_root, "immigration_fact"), ["visa_category"])
+    return spark.read.parquet(q_path)
+
+
+def publish_masked_fact(fact: DataFrame, out_root: str, secret: str) -> DataFrame:
+    """Write the fact for wide access with ``admission_number`` replaced by a keyed token.
+
+    The raw number never reaches the written table; the token column takes its place
+    at the end.  Returns the table as written.
+    """
+    from starmart.operators.masking import mask_columns
+
+    masked = mask_columns(fact, {"admission_number": "admission_token"}, secret)
+    cols = [c for c in masked.columns if c != "admission_token"] + ["admission_token"]
+    path = table_path(out_root, "immigration_fact_masked")
+    write_table(masked.select(*cols), path, ["visa_category"])
+    return fact.sparkSession.read.parquet(path).select(*cols)
+
+
 # ---------------------------------------------------------------------------------
 # Delivery-level fact store: root/delivery_month=YYYY-MM/source_file=<file>/
 

@@ -63,4 +63,5 @@ ORACLE_SQL: dict[str, str] = {
     "calendar_gap_fill": reports.CALENDAR_GAP_FILL_SQL,
     "arrivals_by_entry_mode_month": reports.ARRIVALS_BY_ENTRY_MODE_MONTH_SQL,
     "returning_travellers_by_country": reports.RETURNING_TRAVELLERS_BY_COUNTRY_SQL,
+    "load_labels": reports.LOAD_LABELS_SQL,
 }

@@ -324,8 +324,14 @@ def admission_number_conflicts(raw: DataFrame) -> DataFrame:
     )
 
 
-def validate_arrival_records(raw: DataFrame) -> DataFrame:
-    """Every raw row failing a rule, with the sorted names of the rules it fails."""
+def validation_reasons():
+    """Sorted names of the rules a raw record fails (empty when it passes them all).
+
+    missing_record_id: no record id; bad_arrival_date: arrival day missing or 0;
+    departure_before_arrival: a departure day (not 0) before the arrival day;
+    month_mismatch: entry year and month differ from the arrival date's;
+    unknown_visa_category: visa category not 1, 2 or 3.
+    """
     arr = F.col("arrdate")
     dep = F.col("depdate")
     arr_date = F.when(arr != 0, F.date_add(F.lit("1960-01-01").cast("date"), arr.try_cast("int")))
@@ -338,10 +344,14 @@ def validate_arrival_records(raw: DataFrame) -> DataFrame:
         & ((F.col("i94yr") != F.year(arr_date)) | (F.col("i94mon") != F.month(arr_date))),
         "unknown_visa_category": F.col("i94visa").isNull() | ~F.col("i94visa").isin(1.0, 2.0, 3.0),
     }
-    reasons = F.array_compact(F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in sorted(rules.items())]))
-    return (
-        raw.select("cicid", "source_file", "landed_at", F.array_sort(reasons).alias("reasons"))
-        .where(F.size("reasons") > 0)
+    flags = [F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in sorted(rules.items())]
+    return F.array_sort(F.array_compact(F.array(*flags)))
+
+
+def validate_arrival_records(raw: DataFrame) -> DataFrame:
+    """Every raw row failing a rule, with the sorted names of the rules it fails."""
+    return raw.select("cicid", "source_file", "landed_at", validation_reasons().alias("reasons")).where(
+        F.size("reasons") > 0
     )
 
 
@@ -639,6 +649,12 @@ WITH d AS (SELECT *, count(*) AS copies FROM arrival_records GROUP BY ALL)
 SELECT cicid, sum(copies) AS rows, count(DISTINCT source_file) AS files, sum(copies) - count(*) AS exact_repeats
 FROM d GROUP BY cicid HAVING sum(copies) > 1"""
 
+LOAD_LABELS_SQL = f"""
+SELECT 'visa_dim' AS table_name, CAST(visa_category_id AS VARCHAR) AS code, visa_category_name AS name FROM ({VISA_DIM_SQL})
+UNION ALL SELECT 'country_dim', CAST(country_id AS VARCHAR), country_name FROM ({COUNTRY_DIM_SQL})
+UNION ALL SELECT 'ports_dim', port_id, port_name FROM ({PORTS_DIM_SQL})
+UNION ALL SELECT 'us_states_dim', us_state_id, us_state_name FROM ({US_STATES_DIM_SQL})"""
+
 DEDUPE_BY_KEY_SQL = (
     "SELECT * EXCLUDE (__rn) FROM (SELECT *, row_number() OVER (PARTITION BY cicid ORDER BY landed_at DESC) AS __rn "
     "FROM arrival_records) WHERE __rn = 1"

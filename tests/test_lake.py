@@ -89,3 +89,17 @@ def test_partition_read_prunes_files(spark, raw):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(visa_category" in plan and "= 1)" in plan
     assert {r.visa_category for r in df.select("visa_category").distinct().collect()} == {1}
+
+
+def test_calendar_from_written_fact(spark, raw, sf001):
+    root = run_dir(spark, "lake")
+    lake.load_immigration(raw, root)
+    cal = lake.read_table(spark, lake.table_path(root, "calendar_dim"), lake.LAKE_TABLES["calendar_dim"][0])
+    ids = [r.calendar_id for r in cal.select("calendar_id").collect()]
+    assert None not in ids and len(set(ids)) == len(ids)
+    got = [tuple(r) for r in cal.drop("calendar_id").collect()]
+    _, expected = duckdb_rows(sf001, f"""
+        WITH f AS ({IMMIGRATION_FACT_SQL}),
+        d AS (SELECT DISTINCT arrival_date AS c FROM f UNION ALL SELECT DISTINCT departure_date FROM f)
+        SELECT c, day(c), weekofyear(c), month(c), year(c), dayofweek(c) + 1 FROM d""")
+    assert normalise(got) == normalise(expected)
