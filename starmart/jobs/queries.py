@@ -221,7 +221,8 @@ def star_join(spark: SparkSession, input_dir: str) -> DataFrame:
         "state_name": (labels.lookup(labels.us_states_dim(lbl), "us_state_id", "us_state_name"),
                        "state_code", "us_state_id"),
     }
-    return model.star_join(_fact(spark, input_dir), lookups)
+    # code lists are bounded by the code-list text, which does not grow with the data
+    return model.star_join(_fact(spark, input_dir), lookups, bounded_lookups=True)
 
 
 def referential_integrity_report(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -47,9 +47,16 @@ def _first_hit(lines: DataFrame, pos_col: str, missing: str) -> DataFrame:
 def extract_label_list(label_source: DataFrame, marker: str) -> DataFrame:
     """``(position, code, label)`` of the code list introduced by ``marker``.
 
-    The job fails when the marker or the terminating ``;`` is missing.  The start and
-    end are one-row aggregates joined back to the lines, so the whole extraction is a
-    single lazy plan.
+    The job fails when the marker or the terminating ``;`` is missing.
+    """
+    return number_in_order(label_pairs(label_source, marker), "line_no").select("position", "code", "label")
+
+
+def label_pairs(label_source: DataFrame, marker: str) -> DataFrame:
+    """``(line_no, code, label)`` of the code list introduced by ``marker``.
+
+    The start and end are one-row aggregates joined back to the lines, so the whole
+    extraction is a single lazy plan; a missing marker or terminator fails the job.
     """
     lines = label_source.select(
         F.col("line_no").cast("bigint").alias("line_no"),
@@ -81,7 +88,7 @@ def pairs_from_lines(span: DataFrame) -> DataFrame:
         strip_quotes(strip_whitespace(F.element_at(parts, 1))).alias("code"),
         normalize_label(strip_quotes(strip_whitespace(F.element_at(parts, 2)))).alias("label"),
     )
-    return number_in_order(kept, "line_no").select("position", "code", "label")
+    return kept
 
 
 def number_in_order(df: DataFrame, order_col: str, block: int = _BLOCK) -> DataFrame:
@@ -105,27 +112,27 @@ def number_in_order(df: DataFrame, order_col: str, block: int = _BLOCK) -> DataF
 
 
 def visa_dim(label_source: DataFrame) -> DataFrame:
-    pairs = extract_label_list(label_source, "I94VISA")
-    return pairs.orderBy("position").select(
+    pairs = label_pairs(label_source, "I94VISA")
+    return pairs.orderBy("line_no").select(
         whole_number(strip_whitespace("code"), "int").alias("visa_category_id"), F.col("label").alias("visa_category_name")
     )
 
 
 def country_dim(label_source: DataFrame) -> DataFrame:
-    pairs = extract_label_list(label_source, "I94CIT")
-    return pairs.orderBy("position").select(
+    pairs = label_pairs(label_source, "I94CIT")
+    return pairs.orderBy("line_no").select(
         whole_number(strip_whitespace("code"), "int").alias("country_id"), F.col("label").alias("country_name")
     )
 
 
 def ports_dim(label_source: DataFrame) -> DataFrame:
-    pairs = extract_label_list(label_source, "I94PORT")
-    return pairs.orderBy("position").select(F.col("code").alias("port_id"), F.col("label").alias("port_name"))
+    pairs = label_pairs(label_source, "I94PORT")
+    return pairs.orderBy("line_no").select(F.col("code").alias("port_id"), F.col("label").alias("port_name"))
 
 
 def us_states_dim(label_source: DataFrame) -> DataFrame:
-    pairs = extract_label_list(label_source, "I94ADDR")
-    return pairs.orderBy("position").select(F.col("code").alias("us_state_id"), F.col("label").alias("us_state_name"))
+    pairs = label_pairs(label_source, "I94ADDR")
+    return pairs.orderBy("line_no").select(F.col("code").alias("us_state_id"), F.col("label").alias("us_state_name"))
 
 
 def lookup(dim: DataFrame, key: str, value: str) -> DataFrame:

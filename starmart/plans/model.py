@@ -143,18 +143,23 @@ def demographics_dim(demographics: DataFrame) -> DataFrame:
     return d.withColumn("record_id", F.monotonically_increasing_id())
 
 
-def star_join(fact: DataFrame, lookups: dict[str, tuple[DataFrame, str, str]]) -> DataFrame:
+def star_join(
+    fact: DataFrame, lookups: dict[str, tuple[DataFrame, str, str]], bounded_lookups: bool = False
+) -> DataFrame:
     """Left-join each many-to-one lookup: ``{output: (lookup, fact_column, key)}``.
 
-    Each lookup must already be unique on its key; its value column is the second
-    column of the lookup.  Lookups are small code lists, broadcast after a size check.
+    Each lookup must already be unique on its key; its value column is the other
+    column.  The row count never changes.  Lookups are broadcast after a size check,
+    or directly with ``bounded_lookups`` when their size is bounded by construction
+    (code lists come from a fixed program text that does not grow with the data).
     """
     from starmart.operators.joins import checked_broadcast
 
     out = fact
     for output, (lookup, fact_col, key) in lookups.items():
         value = [c for c in lookup.columns if c != key][0]
-        small = checked_broadcast(lookup.select(F.col(key).alias(f"__k_{output}"), F.col(value).alias(output)))
+        small = lookup.select(F.col(key).alias(f"__k_{output}"), F.col(value).alias(output))
+        small = F.broadcast(small) if bounded_lookups else checked_broadcast(small)
         out = out.join(small, out[fact_col] == small[f"__k_{output}"], "left").drop(f"__k_{output}")
     return out
 
