@@ -191,6 +191,20 @@ def read_fact_partition(spark: SparkSession, lake_root: str, category: int = 1)
                           "visa_category", category)
 
 
+def write_current_fact(records: DataFrame, out_root: str) -> DataFrame:
+    """Write the current records' fact rows once, partitioned by arrival year and month.
+
+    Reports over current records accept this table in place of the raw records: the
+    dedupe then runs once per load instead of once per report, and a report on some
+    months reads only their partitions.  Returns the table as written.
+    """
+    spark = records.sparkSession
+    current = model.current_fact(records, extra=["source_file", "landed_at"])
+    path = table_path(out_root, "current_fact")
+    write_table(current, path, ["arrival_year", "arrival_month"])
+    return spark.read.parquet(path)
+
+
 def quarantine_records(records: DataFrame, out_root: str) -> DataFrame:
     """Write rows failing a validation rule, with their reasons, to ``quarantine`` and the
     fact rows of the valid ones to ``immigration_fact``; return the quarantine as written.

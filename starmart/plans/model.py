@@ -83,15 +83,25 @@ def current_records(raw: DataFrame, raw_columns: list[str] | None = None) -> Dat
     return dedupe_by_key(base, ["cicid"], "landed_at", latest=True, columns=cols)
 
 
+def is_current_fact(df: DataFrame) -> bool:
+    """True for a table already holding current fact rows (as written by ``write_current_fact``)."""
+    return "record_id" in df.columns and "arrival_month" in df.columns and "cicid" not in df.columns
+
+
 def current_fact(raw: DataFrame, columns: list[str] | None = None, extra: list[str] | None = None) -> DataFrame:
     """Fact rows of the current records, with ``arrival_year`` and ``arrival_month``.
 
-    Only the raw columns behind ``columns`` are carried through the dedupe, so a report
-    that needs three fact columns shuffles three columns.
+    ``raw`` is either raw arrival records or a current fact table written once by
+    ``lake.write_current_fact``; the latter is only projected, so many reports can
+    share one dedupe.  From raw records only the columns behind ``columns`` are
+    carried through the dedupe, so a report that needs three fact columns shuffles
+    three columns.
     """
     wanted = columns or FACT_COLUMNS
-    raw_needed = sorted({_FACT_NAME_TO_RAW[c] for c in wanted} | {"arrdate"} | set(extra or []))
-    cur = current_records(raw, raw_needed + ["landed_at"])
+    if is_current_fact(raw):
+        return raw.select(*wanted, *(extra or []), "arrival_year", "arrival_month")
+    raw_needed = sorted({_FACT_NAME_TO_RAW[c] for c in wanted} | {"arrdate", "landed_at"} | set(extra or []))
+    cur = current_records(raw, raw_needed)
     fact_cols = [c for c in wanted]
     projection = [fact_expr(_FACT_NAME_TO_RAW[c]) for c in fact_cols]
     projection += [F.col(c) for c in (extra or [])]

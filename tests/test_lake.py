@@ -103,3 +103,15 @@ def test_calendar_from_written_fact(spark, raw, sf001):
         d AS (SELECT DISTINCT arrival_date AS c FROM f UNION ALL SELECT DISTINCT departure_date FROM f)
         SELECT c, day(c), weekofyear(c), month(c), year(c), dayofweek(c) + 1 FROM d""")
     assert normalise(got) == normalise(expected)
+
+
+def test_reports_from_written_current_fact_equal_reports_from_raw(spark, raw):
+    from starmart.plans import reports
+
+    root = run_dir(spark, "lake")
+    current = lake.write_current_fact(raw, root)
+    for report in (reports.top_ports_per_month, reports.open_stays_by_month, reports.arrivals_rollup,
+                   reports.busiest_flights, reports.month_over_month_by_country):
+        a = normalise([tuple(r) for r in report(raw).collect()])
+        b = normalise([tuple(r) for r in report(current).collect()])
+        assert a == b, report.__name__
