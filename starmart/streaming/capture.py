@@ -10,20 +10,16 @@ batch:
 - ``foreachBatch`` outputs are written to a folder named by the batch id with
   ``overwrite``, so a batch replayed after a failure replaces its own output instead
   of adding to it.
-- State (seen record ids, window counts) lives in the state store of the checkpoint.
+- Window counts live in the state store of the checkpoint; the ids already emitted by
+  the dedupe live in a table written batch by batch.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from starmart._shipping import ship_by_value
 from starmart.plans.model import immigration_fact
 from starmart.schemas import ARRIVAL_RECORDS_SCHEMA, FACT_SCHEMA
 from starmart.sources.lake import read_table
@@ -141,44 +137,52 @@ LATE_SCHEMA = T.StructType([
     T.StructField("days_late", T.IntegerType()),
 ])
 
-_SEEN_SCHEMA = T.StructType([T.StructField("seen", T.BooleanType())])
-
-
-def _first_landed(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        return
-    first = None
-    for pdf in batches:
-        if len(pdf) == 0:
-            continue
-        cand = pdf.loc[[pdf["landed_at"].idxmin()]]
-        if first is None or cand["landed_at"].iloc[0] < first["landed_at"].iloc[0]:
-            first = cand
-    if first is not None:
-        state.update((True,))
-        yield first
-
-
 def stream_dedupe_records(stream: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True):
     """Emit only the first landed row of every record id; later copies are dropped.
 
-    Seen ids are kept in the state store, so copies landing after a restart are still
-    recognised.  Within a batch the row with the least landing time wins, so the
-    outcome does not depend on how rows are cut into batches.
+    Each micro-batch keeps, per record id, its least-landed row (a ``min_by``
+    aggregate, so the outcome does not depend on how rows are cut into batches), drops
+    ids recorded by earlier batches (an anti-join against the ``seen`` table), and
+    writes the new rows and their ids under its batch id.  A replayed batch overwrites
+    its own output and only looks at ids of earlier batches, so restarts neither
+    lose nor repeat a record.  Everything runs in the JVM.
     """
-    keyed = stream.where(F.col("cicid").isNotNull())
-    deduped = keyed.groupBy("cicid").applyInPandasWithState(
-        _first_landed, ARRIVAL_RECORDS_SCHEMA, _SEEN_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-    writer = (
-        deduped.writeStream.format("parquet")
-        .option("path", out_dir)
-        .option("checkpointLocation", checkpoint_dir)
-        .outputMode("append")
-    )
+    from starmart.operators.dedupe import first_by_key
+
+    out_rows = f"{out_dir.rstrip('/')}/rows"
+    seen_ids = f"{out_dir.rstrip('/')}/seen"
+    spark = stream.sparkSession
+
+    def per_batch(df: DataFrame, batch_id: int) -> None:
+        firsts = first_by_key(df.where(F.col("cicid").isNotNull()), ["cicid"], "landed_at")
+        seen = _read_if_present(spark, seen_ids, "cicid double, batch_id bigint")
+        if seen is not None:
+            earlier = seen.where(F.col("batch_id") < batch_id).select("cicid")
+            firsts = firsts.join(earlier, "cicid", "left_anti")
+        firsts = firsts.persist()
+        _batch_writer(out_rows)(firsts, batch_id)
+        _batch_writer(seen_ids)(firsts.select("cicid"), batch_id)
+        firsts.unpersist()
+
+    writer = stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint_dir)
     return _run(writer, available_now)
 
 
+def read_deduped_records(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The first landed row of every record id emitted so far."""
+    return read_batches(spark, f"{out_dir.rstrip('/')}/rows", ARRIVAL_RECORDS_SCHEMA)
+
+
+def _read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None before its first batch was written."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return None
+
+
 def stream_windowed_port_counts(
     stream: DataFrame, out_dir: str, checkpoint_dir: str, watermark: str = "2 hours", available_now: bool = True
 ):
@@ -200,5 +204,3 @@ def stream_windowed_port_counts(
     )
     return _run(writer, available_now)
 
-
-ship_by_value(__name__)

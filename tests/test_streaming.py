@@ -4,7 +4,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.plans.model import IMMIGRATION_FACT_SQL
-from starmart.schemas import ARRIVAL_RECORDS_SCHEMA
 from starmart.session import run_dir
 from starmart.sources.tables import read_input
 from starmart.streaming import capture
@@ -74,7 +73,7 @@ def test_dedupe_keeps_first_landed_across_restart(staged, sf001):
         capture.stream_dedupe_records(stream, out, chk)
 
     _run_twice(staged, dedupe_job)
-    got = [tuple(r) for r in spark.read.schema(ARRIVAL_RECORDS_SCHEMA).parquet(out).collect()]
+    got = [tuple(r) for r in capture.read_deduped_records(spark, out).collect()]
     _, expected = duckdb_rows(sf001, """SELECT * EXCLUDE (__rn) FROM (SELECT *, row_number() OVER (PARTITION BY cicid ORDER BY landed_at) AS __rn
                                       FROM arrival_records WHERE cicid IS NOT NULL) WHERE __rn = 1""")
     assert same(got, expected), diff(got, expected)
