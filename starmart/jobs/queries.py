@@ -147,6 +147,20 @@ def state_code_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+def current_fact(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Current records as fact rows with their arrival month, delivery file and landing time."""
+    cur = model.current_fact(_raw(spark, input_dir), extra=["source_file", "landed_at"])
+    return cur.select("source_file", "landed_at", *[c for c in cur.columns if c not in ("source_file", "landed_at")])
+
+
+def arrivals_by_port_iso_week(spark: SparkSession, input_dir: str) -> DataFrame:
+    return reports.arrivals_by_port_iso_week(_raw(spark, input_dir))
+
+
+def late_arrivals_by_delivery(spark: SparkSession, input_dir: str) -> DataFrame:
+    return reports.late_arrivals_by_delivery(_raw(spark, input_dir))
+
+
 # --- raw-record reports -------------------------------------------------------------
 
 def dedupe_by_key(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -64,4 +64,7 @@ ORACLE_SQL: dict[str, str] = {
     "arrivals_by_entry_mode_month": reports.ARRIVALS_BY_ENTRY_MODE_MONTH_SQL,
     "returning_travellers_by_country": reports.RETURNING_TRAVELLERS_BY_COUNTRY_SQL,
     "load_labels": reports.LOAD_LABELS_SQL,
+    "current_fact": reports.CURRENT_FACT_WITH_SOURCE_SQL,
+    "arrivals_by_port_iso_week": reports.ARRIVALS_BY_PORT_ISO_WEEK_SQL,
+    "late_arrivals_by_delivery": reports.LATE_ARRIVALS_BY_DELIVERY_SQL,
 }

@@ -390,6 +390,45 @@ def referential_integrity_report(fact: DataFrame, dims: dict[str, DataFrame]) ->
     return out
 
 
+def iso_week_year(col: str = "arrival_date"):
+    """ISO-8601 week-year: the calendar year of the Thursday of the date's week."""
+    d = F.col(col)
+    iso_weekday = ((F.dayofweek(d) + 5) % 7) + 1  # Monday 1 .. Sunday 7
+    return F.year(F.date_add(d, (F.lit(4) - iso_weekday).cast("int")))
+
+
+def arrivals_by_port_iso_week(raw: DataFrame) -> DataFrame:
+    """Arrivals per port and ISO week, with the ISO week-year the week belongs to.
+
+    2016-01-01 falls in week 53 of ISO year 2015, so weeks are never paired with the
+    calendar year as the calendar dimension does.
+    """
+    cur = current_fact(raw, ["port_of_entry", "arrival_date"]).where(F.col("arrival_date").isNotNull())
+    return cur.groupBy(
+        "port_of_entry",
+        iso_week_year().alias("iso_year"),
+        F.weekofyear("arrival_date").alias("iso_week"),
+    ).agg(_rows().alias("arrivals"))
+
+
+def late_arrivals_by_delivery(raw: DataFrame) -> DataFrame:
+    """Per delivery file: fact rows, rows whose arrival month precedes the delivery month,
+    and their share; sizes how far back a month keeps changing."""
+    from starmart.plans.lake import delivery_month
+
+    fact = immigration_fact_rows(raw).withColumn("__dm", delivery_month(F.col("source_file")))
+    arrival_month = F.date_format("arrival_date", "yyyy-MM")
+    late = F.col("arrival_date").isNotNull() & F.col("__dm").isNotNull() & (arrival_month < F.col("__dm"))
+    out = fact.groupBy("source_file").agg(_rows().alias("fact_rows"), F.count_if(late).alias("earlier_month_rows"))
+    return out.withColumn("earlier_share", F.col("earlier_month_rows") / F.col("fact_rows"))
+
+
+def immigration_fact_rows(raw: DataFrame) -> DataFrame:
+    from starmart.plans.model import immigration_fact
+
+    return immigration_fact(raw, columns=["arrival_date"], extra=["source_file"])
+
+
 def _distinct_rows(raw: DataFrame) -> DataFrame:
     """One row per distinct raw row (all columns, NULLs equal) with its number of copies."""
     return raw.groupBy(*raw.columns).agg(_rows().alias("__copies"))
@@ -655,6 +694,25 @@ UNION ALL SELECT 'country_dim', CAST(country_id AS VARCHAR), country_name FROM (
 UNION ALL SELECT 'ports_dim', port_id, port_name FROM ({PORTS_DIM_SQL})
 UNION ALL SELECT 'us_states_dim', us_state_id, us_state_name FROM ({US_STATES_DIM_SQL})"""
 
+CURRENT_FACT_WITH_SOURCE_SQL = CURRENT_FACT_SQL.replace(
+    "FROM (SELECT ", "FROM (SELECT source_file, landed_at, ", 1
+)
+
+ARRIVALS_BY_PORT_ISO_WEEK_SQL = f"""
+WITH {_CUR}
+SELECT port_of_entry, CAST(isoyear(arrival_date) AS INTEGER) AS iso_year, CAST(weekofyear(arrival_date) AS INTEGER) AS iso_week,
+  count(*) AS arrivals
+FROM cur WHERE arrival_date IS NOT NULL GROUP BY ALL"""
+
+LATE_ARRIVALS_BY_DELIVERY_SQL = f"""
+WITH f AS (SELECT *, CASE WHEN regexp_matches(source_file, '_(\\d{{4}})_(\\d{{2}})')
+                     THEN regexp_extract(source_file, '_(\\d{{4}})_(\\d{{2}})', 1) || '-' || regexp_extract(source_file, '_(\\d{{4}})_(\\d{{2}})', 2) END AS dm
+           FROM (SELECT arrival_date, source_file FROM ({IMMIGRATION_FACT_SQL.replace(" FROM arrival_records", ", source_file FROM arrival_records", 1)})))
+SELECT source_file, count(*) AS fact_rows,
+  count_if(arrival_date IS NOT NULL AND dm IS NOT NULL AND strftime(arrival_date, '%Y-%m') < dm) AS earlier_month_rows,
+  count_if(arrival_date IS NOT NULL AND dm IS NOT NULL AND strftime(arrival_date, '%Y-%m') < dm) / count(*) AS earlier_share
+FROM f GROUP BY source_file"""
+
 DEDUPE_BY_KEY_SQL = (
     "SELECT * EXCLUDE (__rn) FROM (SELECT *, row_number() OVER (PARTITION BY cicid ORDER BY landed_at DESC) AS __rn "
     "FROM arrival_records) WHERE __rn = 1"
