@@ -74,6 +74,21 @@ def drop_sparse_rows(df: DataFrame, threshold: float = 0.8) -> DataFrame:
     return df.where(share <= F.lit(float(threshold)))
 
 
+def rename_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
+    """Rename columns by a mapping; names not in the table are ignored."""
+    return df.withColumnsRenamed({k: v for k, v in mapping.items() if k in df.columns})
+
+
+def distinct_values(df: DataFrame, column: str) -> DataFrame:
+    """Distinct values of one column; NULL is kept as a value."""
+    return df.select(column).distinct()
+
+
+def union_all(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Rows of both tables by position, repeats kept, with the left table's names."""
+    return left.union(right)
+
+
 # --- Reference SQL (DuckDB) ------------------------------------------------------------
 
 def drop_sparse_rows_sql(columns: list[tuple[str, bool]], table: str = "arrival_records", threshold: float = 0.8) -> str:

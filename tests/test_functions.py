@@ -101,9 +101,17 @@ def test_mask_tokens(spark):
     from starmart.operators.masking import mask_columns
 
     df = spark.createDataFrame([(1, 55000000001), (2, 55000000001), (3, 55000000002), (4, None)], "id int, n bigint")
+    # both secrets are made up for the test
     out = mask_columns(df, {"n": "token"}, "made-up-secret-for-the-test").collect()
     tokens = [r.token for r in out]
     assert tokens[0] == tokens[1] != tokens[2] and tokens[3] is None
     assert all("55000000001" not in (t or "") for t in tokens)
     other = mask_columns(df, {"n": "token"}, "another-made-up-secret").collect()
     assert other[0].token != tokens[0]
+
+
+def test_small_operators(spark):
+    df = spark.createDataFrame([(1, None), (1, None), (2, "b")], "a int, b string")
+    assert sorted(cleaning.distinct_values(df, "b").collect(), key=str) == sorted([(None,), ("b",)], key=str)
+    assert cleaning.rename_columns(df, {"a": "x", "zz": "y"}).columns == ["x", "b"]
+    assert cleaning.union_all(df, df.select("a", "b")).count() == 6
