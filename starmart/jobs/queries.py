@@ -332,7 +332,7 @@ def refresh_month(
     """Load every delivery except the corrected one, then refresh its month with it."""
     raw = _raw(spark, input_dir)
     root = run_dir(spark, "deliveries")
-    lake.incremental_fact_append(raw.where(F.col("source_file") != corrected_file), root)
+    lake.load_delivery_files(raw.where(F.col("source_file") != corrected_file), root)
     return lake.refresh_month(raw, root, month, corrected_file)
 
 

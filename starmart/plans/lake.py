@@ -293,6 +293,25 @@ def load_delivery_file(records: DataFrame, root: str, source_file: str) -> None:
     ).write.mode("append").parquet(f"{root.rstrip('/')}/_loaded")
 
 
+def load_delivery_files(records: DataFrame, root: str) -> DataFrame:
+    """Load every delivery file in ``records`` in one write and record them all as loaded.
+
+    Each file still lands in its own partition (dynamic overwrite), so running this
+    again, or loading one of the files again later, replaces rather than doubles it.
+    Returns the stored fact.
+    """
+    spark = records.sparkSession
+    (
+        delivery_rows(records).write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("delivery_month", "source_file")
+        .parquet(root)
+    )
+    records.select("source_file").distinct().select("source_file", F.current_timestamp().alias("loaded_at")).write.mode(
+        "append").parquet(f"{root.rstrip('/')}/_loaded")
+    return read_delivery_store(spark, root)
+
+
 def incremental_fact_append(records: DataFrame, root: str) -> DataFrame:
     """Load every delivery file not yet recorded, one file at a time, in landed order.
 
