@@ -13,17 +13,18 @@ conventions exactly:
    followed by commas becomes one space, and the label is stripped again.
 
 The work is line-parallel: the start and end positions are found by two global
-minimum aggregates, and positions are numbered from per-block counts, so no step
-needs the whole text in one task.
+minimum aggregates, and positions are numbered from per-block counts
+(``operators.keys.number_rows``), so no step needs the whole text in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.casts import whole_number
 from starmart.functions.text import normalize_label, strip_quotes, strip_whitespace
+from starmart.operators.keys import number_rows
 
 # Lines numbered in blocks of this size are counted together when numbering positions.
 _BLOCK = 4096
@@ -52,7 +53,7 @@ def extract_label_list(label_source: DataFrame, marker: str) -> DataFrame:
     return number_in_order(label_pairs(label_source, marker), "line_no").select("position", "code", "label")
 
 
-def label_pairs(label_source: DataFrame, marker: str) -> DataFrame:
+def label_pairs(label_source: DataFrame, marker: str, span_only: bool = False) -> DataFrame:
     """``(line_no, code, label)`` of the code list introduced by ``marker``.
 
     The start and end are one-row aggregates joined back to the lines, so the whole
@@ -74,40 +75,41 @@ def label_pairs(label_source: DataFrame, marker: str) -> DataFrame:
         "line_no",
         F.when(F.col("line_no") == F.col("el"), F.expr("substring(line, 1, ep - 1)")).otherwise(F.col("line")).alias("line"),
     )
-    return pairs_from_lines(span)
+    return span if span_only else pairs_from_lines(span)
 
 
 def pairs_from_lines(span: DataFrame) -> DataFrame:
-    """Apply the line rules to ``(line_no, line)`` rows of one list."""
+    """Apply the line rules to ``(line_no, line)`` rows of one list: ``(line_no, code, label)``."""
+    return split_label_lines(span).select("line_no", "code", normalize_label("raw_label").alias("label"))
+
+
+def split_label_lines(span: DataFrame) -> DataFrame:
+    """``(line_no, code, raw_label)``: the kept lines split on their single ``=`` and
+    stripped of whitespace and quotes, before the label's comma rule."""
     line = F.col("line")
     parts = F.split(line, "=", -1)
-    kept = span.where(
-        ~(line.startswith("/*") | line.startswith("\\%")) & (F.size(parts) == 2)
-    ).select(
+    return span.where(~(line.startswith("/*") | line.startswith("\\%")) & (F.size(parts) == 2)).select(
         "line_no",
         strip_quotes(strip_whitespace(F.element_at(parts, 1))).alias("code"),
-        normalize_label(strip_quotes(strip_whitespace(F.element_at(parts, 2)))).alias("label"),
+        strip_quotes(strip_whitespace(F.element_at(parts, 2))).alias("raw_label"),
     )
-    return kept
 
 
-def number_in_order(df: DataFrame, order_col: str, block: int = _BLOCK) -> DataFrame:
-    """Add ``position``, 1-based, in ``order_col`` order (a whole number column).
+def label_span(label_source: DataFrame, marker: str) -> DataFrame:
+    """``(line_no, line)`` of the text from the marker to the next ``;``."""
+    return label_pairs(label_source, marker, span_only=True)
 
-    Rows are numbered inside blocks of ``order_col`` values, and each block is offset
-    by the counts of the blocks before it.  The offsets come from a table with one
-    row per block, so no task ever holds more than one block.
-    """
-    blocked = df.withColumn("__blk", F.floor(F.col(order_col) / block))
-    counts = blocked.groupBy("__blk").agg(F.count(F.lit(1)).alias("__n"))
-    offsets = counts.select(
-        "__blk",
-        (F.sum("__n").over(Window.orderBy("__blk").rowsBetween(Window.unboundedPreceding, -1))).alias("__off"),
-    )
-    inner = Window.partitionBy("__blk").orderBy(order_col)
-    numbered = blocked.withColumn("__rn", F.row_number().over(inner))
-    return numbered.join(F.broadcast(offsets), "__blk").select(
-        *df.columns, (F.coalesce(F.col("__off"), F.lit(0)) + F.col("__rn")).cast("int").alias("position")
+
+def lookup_from_pairs(pairs: DataFrame, key: str, value: str, key_type: str | None = None) -> DataFrame:
+    """A two-column lookup from ``(code, label)`` pairs; ``key_type`` parses the code."""
+    code = whole_number(strip_whitespace("code"), key_type) if key_type else F.col("code")
+    return pairs.select(code.alias(key), F.col("label").alias(value))
+
+
+def number_in_order(df: DataFrame, order_col: str, block: int = _BLOCK) -> DataFrame:
+    """Add ``position``, 1-based, in ``order_col`` order (a whole number column)."""
+    return number_rows(df, [order_col], F.floor(F.col(order_col) / block), "position").withColumn(
+        "position", F.col("position").cast("int")
     )
 
 

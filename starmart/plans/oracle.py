@@ -6,6 +6,7 @@ The statements read the input tables registered as views under their own names.
 
 from __future__ import annotations
 
+from starmart.jobs import operators as op
 from starmart.operators.cleaning import drop_sparse_rows_sql
 from starmart.operators.profiling import PREVIEW_ROWS_SQL
 from starmart.plans import labels, model, places, reports
@@ -67,4 +68,27 @@ ORACLE_SQL: dict[str, str] = {
     "current_fact": reports.CURRENT_FACT_WITH_SOURCE_SQL,
     "arrivals_by_port_iso_week": reports.ARRIVALS_BY_PORT_ISO_WEEK_SQL,
     "late_arrivals_by_delivery": reports.LATE_ARRIVALS_BY_DELIVERY_SQL,
+    "drop_columns": op.DROP_COLUMNS_SQL,
+    "drop_empty_rows": op.DROP_EMPTY_ROWS_SQL,
+    "clean_table": op.CLEAN_TABLE_SQL,
+    "rename_columns": op.RENAME_COLUMNS_SQL,
+    "filter_eq_not_null": op.FILTER_EQ_NOT_NULL_SQL,
+    "table_shape": op.TABLE_SHAPE_SQL,
+    "distinct_values": op.DISTINCT_VALUES_SQL,
+    "duplicate_keys": op.DUPLICATE_KEYS_SQL,
+    "union_all": op.UNION_ALL_SQL,
+    "sas_days_to_date": op.SAS_DAYS_TO_DATE_SQL,
+    "cast_numeric_columns": op.CAST_NUMERIC_COLUMNS_SQL,
+    "cast_code_keys": op.CAST_CODE_KEYS_SQL,
+    "date_parts": op.DATE_PARTS_SQL,
+    "strip_region_prefix": op.STRIP_REGION_PREFIX_SQL,
+    "scan_label_block": op.SCAN_LABEL_BLOCK_SQL,
+    "lookup_from_pairs": op.LOOKUP_FROM_PAIRS_SQL,
+    "check_not_empty": op.CHECK_NOT_EMPTY_SQL,
+    "check_unique_key": op.CHECK_UNIQUE_KEY_SQL,
+    "surrogate_key": op.SURROGATE_KEY_SQL,
+    "scan_parquet": model.IMMIGRATION_FACT_SQL,
+    "sink_parquet_partitioned": model.IMMIGRATION_FACT_SQL,
+    "sink_parquet_overwrite": labels.US_STATES_DIM_SQL,
+    "scan_parquet_partition": f"SELECT * FROM ({model.IMMIGRATION_FACT_SQL}) WHERE visa_category = 2",
 }

@@ -13,7 +13,7 @@ import tempfile
 import duckdb
 import pytest
 
-from starmart.jobs import queries
+from starmart.jobs import operators, queries
 from starmart.plans.oracle import ORACLE_SQL
 from tests.compare import TABLES, diff, duckdb_rows, same
 from tests.conftest import data_root
@@ -52,7 +52,8 @@ def untied_odd():
 
 
 def _check(spark, name, data_dir):
-    df = getattr(queries, name)(spark, data_dir)
+    df = getattr(queries, name, None) or getattr(operators, name)
+    df = df(spark, data_dir)
     cols, expected = duckdb_rows(data_dir, ORACLE_SQL[name])
     assert list(df.columns) == cols, f"columns differ: {df.columns} vs {cols}"
     got = [tuple(r) for r in df.collect()]
