@@ -14,13 +14,15 @@ def table_path(root: str, name: str) -> str:
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Replace the table at ``path``.
 
-    A partitioned table is rebalanced by adaptive execution rather than hash
-    partitioned on its partition columns: those have few values (three visa
-    categories), and hashing on them would put a third of the rows in one task.
+    A partitioned table is rebalanced on its partition columns, so each task writes
+    into one partition folder and files stay few and large.  Partition columns have
+    few values (three visa categories), so a plain hash repartition would put a third
+    of the rows in one task; the rebalance lets adaptive execution split every
+    oversized partition into advisory-size pieces instead.
     """
     writer = df.write.mode("overwrite")
     if partition_by:
-        df = df.hint("rebalance")
+        df = df.hint("rebalance", *partition_by)
         writer = df.write.mode("overwrite").partitionBy(*partition_by)
     writer.parquet(path)
 
