@@ -99,7 +99,8 @@ def late_rows(df: DataFrame, max_days: int = 14) -> tuple[DataFrame, DataFrame]:
     arrival day's midnight (UTC)."""
     arr = F.when(F.col("arrdate") != 0, F.date_add(F.lit("1960-01-01").cast("date"), F.col("arrdate").try_cast("int")))
     with_date = df.withColumn("__arrival_date", arr)
-    delay = F.unix_micros("landed_at") - F.unix_micros(F.to_timestamp(F.col("__arrival_date")))
+    # midnight UTC of the arrival day, whatever the session time zone
+    delay = F.unix_micros("landed_at") - F.unix_date("__arrival_date").cast("bigint") * F.lit(DAY_MICROS)
     is_late = F.col("__arrival_date").isNotNull() & (delay > F.lit(max_days * DAY_MICROS))
     late = with_date.where(is_late).select(
         "cicid", "source_file", F.col("__arrival_date").alias("arrival_date"), "landed_at",
