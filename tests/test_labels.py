@@ -62,3 +62,17 @@ def test_integer_codes(spark):
     lines = ["I94VISA", " 1 = Business", "  /* 2 = x */", "1.5 = Odd", "99999999999 = Big", ";"]
     got = labels.visa_dim(_source(spark, lines)).collect()
     assert [r.visa_category_id for r in got] == [1, None, None, None]
+
+
+def test_label_text_file_lines(spark, tmp_path):
+    # a made-up code-list file with mixed line ends
+    path = tmp_path / "labels.txt"
+    path.write_bytes(b"/* I94VISA codes */\r\nvalue visa\r\n  1 = Business\r2 = Pleasure\n3 = Student\n;\n")
+    from starmart.sources.label_text import read_label_text
+
+    lines = read_label_text(spark, str(path)).orderBy("line_no").collect()
+    assert [(r.line_no, r.line) for r in lines][:5] == [
+        (1, "/* I94VISA codes */"), (2, "value visa"), (3, "  1 = Business"), (4, "2 = Pleasure"), (5, "3 = Student"),
+    ]
+    got = labels.visa_dim(read_label_text(spark, str(path))).collect()
+    assert [(r.visa_category_id, r.visa_category_name) for r in got] == [(1, "Business"), (2, "Pleasure"), (3, "Student")]
