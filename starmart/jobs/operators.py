@@ -115,7 +115,9 @@ def filter_eq_not_null(spark: SparkSession, input_dir: str) -> DataFrame:
 def table_shape(spark: SparkSession, input_dir: str) -> DataFrame:
     """Rows and columns of each input table."""
     parts = [
-        profiling.table_shape(read_input(spark, input_dir, name)).select(F.lit(name).alias("table_name"), "rows", "columns")
+        profiling.table_shape(read_input(spark, input_dir, name)).select(
+            F.lit(name).alias("table_name"), "rows", "columns"
+        )
         for name in (ARRIVAL_RECORDS, LABEL_SOURCE, AIRPORT_CODES, CITY_DEMOGRAPHICS)
     ]
     out = parts[0]

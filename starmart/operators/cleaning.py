@@ -91,7 +91,9 @@ def union_all(left: DataFrame, right: DataFrame) -> DataFrame:
 
 # --- Reference SQL (DuckDB) ------------------------------------------------------------
 
-def drop_sparse_rows_sql(columns: list[tuple[str, bool]], table: str = "arrival_records", threshold: float = 0.8) -> str:
+def drop_sparse_rows_sql(
+    columns: list[tuple[str, bool]], table: str = "arrival_records", threshold: float = 0.8
+) -> str:
     """Rows of ``table`` whose missing share is at most ``threshold``; ``columns`` is (name, floating)."""
     missing = " + ".join(
         f"CAST(({c} IS NULL{f' OR isnan({c})' if floating else ''}) AS INTEGER)" for c, floating in columns

@@ -23,14 +23,16 @@ def number_rows(df: DataFrame, order_cols: list[str], block: Column | str, name:
     b = F.col(block) if isinstance(block, str) else block
     blocked = df.withColumn("__blk", b)
     counts = blocked.groupBy("__blk").agg(F.count(F.lit(1)).alias("__n"))
+    before = Window.orderBy("__blk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
         "__blk",
-        F.coalesce(F.sum("__n").over(Window.orderBy("__blk").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("__off"),
+        F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off"),
     )
     inner = Window.partitionBy("__blk").orderBy(*order_cols)
     numbered = blocked.withColumn("__rn", F.row_number().over(inner))
     joined = numbered.join(F.broadcast(offsets), numbered["__blk"].eqNullSafe(offsets["__blk"]))
-    return joined.select(*[numbered[f"`{c}`"] for c in df.columns], (F.col("__off") + F.col("__rn")).cast("bigint").alias(name))
+    number = (F.col("__off") + F.col("__rn")).cast("bigint").alias(name)
+    return joined.select(*[numbered[f"`{c}`"] for c in df.columns], number)
 
 
 def surrogate_key(df: DataFrame, order_cols: list[str], block_col: str, name: str = "record_id") -> DataFrame:

@@ -73,7 +73,9 @@ def label_pairs(label_source: DataFrame, marker: str, span_only: bool = False) -
     span = tail.crossJoin(F.broadcast(end.select(F.col("hit_line").alias("el"), F.col("hit_pos").alias("ep"))))
     span = span.where(F.col("line_no") <= F.col("el")).select(
         "line_no",
-        F.when(F.col("line_no") == F.col("el"), F.expr("substring(line, 1, ep - 1)")).otherwise(F.col("line")).alias("line"),
+        F.when(F.col("line_no") == F.col("el"), F.expr("substring(line, 1, ep - 1)"))
+        .otherwise(F.col("line"))
+        .alias("line"),
     )
     return span if span_only else pairs_from_lines(span)
 
@@ -116,7 +118,8 @@ def number_in_order(df: DataFrame, order_col: str, block: int = _BLOCK) -> DataF
 def visa_dim(label_source: DataFrame) -> DataFrame:
     pairs = label_pairs(label_source, "I94VISA")
     return pairs.orderBy("line_no").select(
-        whole_number(strip_whitespace("code"), "int").alias("visa_category_id"), F.col("label").alias("visa_category_name")
+        whole_number(strip_whitespace("code"), "int").alias("visa_category_id"),
+        F.col("label").alias("visa_category_name"),
     )
 
 

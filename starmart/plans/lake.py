@@ -267,7 +267,8 @@ def read_delivery_store(spark: SparkSession, root: str) -> DataFrame:
 def _loaded_files(spark: SparkSession, root: str) -> set[str]:
     log_path = f"{root.rstrip('/')}/_loaded"
     try:
-        rows = spark.read.schema("source_file string, loaded_at timestamp").parquet(log_path).select("source_file").distinct().collect()
+        loaded = spark.read.schema("source_file string, loaded_at timestamp").parquet(log_path)
+        rows = loaded.select("source_file").distinct().collect()
     except Exception:  # no file loaded yet
         return set()
     return {r.source_file for r in rows}
@@ -319,7 +320,8 @@ def incremental_fact_append(records: DataFrame, root: str) -> DataFrame:
     without loss or doubling.
     """
     spark = records.sparkSession
-    files = records.groupBy("source_file").agg(F.min("landed_at").alias("first")).orderBy("first", "source_file").collect()
+    firsts = records.groupBy("source_file").agg(F.min("landed_at").alias("first"))
+    files = firsts.orderBy("first", "source_file").collect()
     done = _loaded_files(spark, root)
     for row in files:
         if row.source_file in done:
