@@ -24,7 +24,7 @@ from starmart.operators.quality import QualityCheckError, check_report, failed_c
 from starmart.plans import labels, model
 from starmart.sources.delimited import read_delimited
 from starmart.sources.lake import read_partition, read_table, table_path, write_table
-from starmart.sources.pointer import read_pointer, write_pointer
+from starmart.sources.pointer import list_markers, read_pointer, write_marker, write_pointer
 
 log = logging.getLogger("starmart")
 
@@ -264,24 +264,17 @@ def read_delivery_store(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, schema).select(*DELIVERY_COLUMNS)
 
 
-def _loaded_files(spark: SparkSession, root: str) -> set[str]:
-    log_path = f"{root.rstrip('/')}/_loaded"
-    try:
-        loaded = spark.read.schema("source_file string, loaded_at timestamp").parquet(log_path)
-        rows = loaded.select("source_file").distinct().collect()
-    except Exception:  # no file loaded yet
-        return set()
-    return {r.source_file for r in rows}
+def _loaded_files(root: str) -> set[str]:
+    return list_markers(root, "_loaded")
 
 
 def load_delivery_file(records: DataFrame, root: str, source_file: str) -> None:
     """Write one delivery file's fact rows into its own partition and record it as loaded.
 
     The write replaces only that file's partition (dynamic overwrite), so loading the
-    same file again never doubles it; the record is appended after the data commit,
+    same file again never doubles it; the marker is written after the data commit,
     so a file whose write was interrupted is not seen as loaded and is written again.
     """
-    spark = records.sparkSession
     rows = delivery_rows(records.where(F.col("source_file") == source_file))
     (
         rows.write.mode("overwrite")
@@ -289,9 +282,7 @@ def load_delivery_file(records: DataFrame, root: str, source_file: str) -> None:
         .partitionBy("delivery_month", "source_file")
         .parquet(root)
     )
-    spark.createDataFrame([(source_file,)], "source_file string").select(
-        "source_file", F.current_timestamp().alias("loaded_at")
-    ).write.mode("append").parquet(f"{root.rstrip('/')}/_loaded")
+    write_marker(root, "_loaded", source_file)
 
 
 def load_delivery_files(records: DataFrame, root: str) -> DataFrame:
@@ -308,8 +299,8 @@ def load_delivery_files(records: DataFrame, root: str) -> DataFrame:
         .partitionBy("delivery_month", "source_file")
         .parquet(root)
     )
-    records.select("source_file").distinct().select("source_file", F.current_timestamp().alias("loaded_at")).write.mode(
-        "append").parquet(f"{root.rstrip('/')}/_loaded")
+    for row in records.select("source_file").distinct().collect():
+        write_marker(root, "_loaded", row.source_file)
     return read_delivery_store(spark, root)
 
 
@@ -322,7 +313,7 @@ def incremental_fact_append(records: DataFrame, root: str) -> DataFrame:
     spark = records.sparkSession
     firsts = records.groupBy("source_file").agg(F.min("landed_at").alias("first"))
     files = firsts.orderBy("first", "source_file").collect()
-    done = _loaded_files(spark, root)
+    done = _loaded_files(root)
     for row in files:
         if row.source_file in done:
             continue
