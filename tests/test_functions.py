@@ -115,3 +115,12 @@ def test_small_operators(spark):
     assert sorted(cleaning.distinct_values(df, "b").collect(), key=str) == sorted([(None,), ("b",)], key=str)
     assert cleaning.rename_columns(df, {"a": "x", "zz": "y"}).columns == ["x", "b"]
     assert cleaning.union_all(df, df.select("a", "b")).count() == 6
+
+
+def test_recommended_settings_scale_with_input():
+    from starmart.session import recommended_settings
+
+    small = recommended_settings(10 << 20, 8)
+    big = recommended_settings(100 << 40, 8000)
+    assert int(small["spark.sql.shuffle.partitions"]) == 16
+    assert int(big["spark.sql.shuffle.partitions"]) == (100 << 40) // (256 << 20)
