@@ -53,7 +53,9 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def recommended_settings(input_bytes: int, total_cores: int, target_partition_bytes: int = 256 << 20) -> dict[str, str]:
+def recommended_settings(
+    input_bytes: int, total_cores: int, target_partition_bytes: int = 256 << 20
+) -> dict[str, str]:
     """Session settings sized for an input of ``input_bytes`` on ``total_cores`` cores.
 
     Shuffle partitions are chosen so each holds about ``target_partition_bytes`` of the
