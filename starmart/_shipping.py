@@ -13,4 +13,5 @@ from pyspark import cloudpickle
 
 
 def ship_by_value(module_name: str) -> None:
+    """Mark module ``module_name`` to be pickled by value with task closures."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

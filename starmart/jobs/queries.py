@@ -42,103 +42,128 @@ def _fact(spark: SparkSession, input_dir: str) -> DataFrame:
 # --- reports over current records -------------------------------------------------
 
 def monthly_arrivals(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Arrivals per entry month, citizenship country name and visa category name."""
     lbl = _labels(spark, input_dir)
     return reports.monthly_arrivals(_raw(spark, input_dir), labels.country_dim(lbl), labels.visa_dim(lbl))
 
 
 def arrivals_by_port_month(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Arrivals per port of entry and arrival month, with the port's name."""
     return reports.arrivals_by_port_month(_raw(spark, input_dir), labels.ports_dim(_labels(spark, input_dir)))
 
 
 def arrivals_by_state_month(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Arrivals per state of address and arrival month, with the state's share of the month."""
     return reports.arrivals_by_state_month(_raw(spark, input_dir), labels.us_states_dim(_labels(spark, input_dir)))
 
 
 def citizenship_residence_matrix(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Arrivals per pair of citizenship and residence countries, with their names."""
     return reports.citizenship_residence_matrix(_raw(spark, input_dir), labels.country_dim(_labels(spark, input_dir)))
 
 
 def top_ports_per_month(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The ten busiest ports of each arrival month, ties at the boundary kept."""
     return reports.top_ports_per_month(_raw(spark, input_dir))
 
 
 def stay_length_by_visa(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Stay count, mean, median, 90th percentile and maximum per visa category."""
     return reports.stay_length_by_visa(_raw(spark, input_dir), labels.visa_dim(_labels(spark, input_dir)))
 
 
 def open_stays_by_month(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Per arrival month, arrivals without a recorded departure and their share."""
     return reports.open_stays_by_month(_raw(spark, input_dir))
 
 
 def arrivals_by_age_band_gender(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Arrivals per ten-year age band and recorded gender."""
     return reports.arrivals_by_age_band_gender(_raw(spark, input_dir))
 
 
 def airline_share_by_port(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each airline's share of the arrivals at each port."""
     return reports.airline_share_by_port(_raw(spark, input_dir))
 
 
 def visa_type_mix_by_country(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Visa type counts and shares per citizenship country."""
     return reports.visa_type_mix_by_country(_raw(spark, input_dir))
 
 
 def arrivals_by_weekday(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Arrivals per weekday of arrival (Sunday = 1) and visa category."""
     return reports.arrivals_by_weekday(_raw(spark, input_dir))
 
 
 def arrivals_by_entry_mode_month(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Arrivals per arrival month and named mode of entry."""
     return reports.arrivals_by_entry_mode_month(_raw(spark, input_dir))
 
 
 def departure_match_rate_by_month(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Share of each month's arrivals matched to a departure record."""
     return reports.departure_match_rate_by_month(_raw(spark, input_dir))
 
 
 def country_rank_by_month(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Citizenship countries ranked (dense) by arrivals within each month."""
     return reports.country_rank_by_month(_raw(spark, input_dir), labels.country_dim(_labels(spark, input_dir)))
 
 
 def busiest_flights(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The twenty busiest flights (carrier, number, day) of each month, ties kept."""
     return reports.busiest_flights(_raw(spark, input_dir))
 
 
 def month_over_month_by_country(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Monthly arrivals per citizenship country with the change from the month before."""
     return reports.month_over_month_by_country(_raw(spark, input_dir))
 
 
 def rolling_7day_arrivals_by_port(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Daily arrivals per port with a trailing seven-calendar-day total."""
     return reports.rolling_7day_arrivals_by_port(_raw(spark, input_dir))
 
 
 def visa_by_state_pivot(spark: SparkSession, input_dir: str) -> DataFrame:
+    """One row per state of address with arrivals split into visa-category columns."""
     return reports.visa_by_state_pivot(_raw(spark, input_dir))
 
 
 def arrivals_rollup(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Arrival counts for every grouping of visa category, mode and gender, with grouping ids."""
     return reports.arrivals_rollup(_raw(spark, input_dir))
 
 
 def anomalous_port_days(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Days on which a port's arrivals exceed its daily mean by more than three deviations."""
     return reports.anomalous_port_days(_raw(spark, input_dir))
 
 
 def returning_travellers_by_country(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Per citizenship country, identified travellers and how many came more than once."""
     return reports.returning_travellers_by_country(_raw(spark, input_dir))
 
 
 def admission_number_conflicts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Admission numbers shared by different records, which break joins on admission."""
     return reports.admission_number_conflicts(_raw(spark, input_dir))
 
 
 def arrivals_per_capita_by_state(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Arrivals per thousand residents of the surveyed cities of each state."""
     return places.arrivals_per_capita_by_state(_raw(spark, input_dir), _demographics(spark, input_dir))
 
 
 def arrivals_by_airport_type(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Arrivals by the type of home-country airport whose IATA code is the port."""
     return places.arrivals_by_airport_type(_raw(spark, input_dir), model.us_airports_dim(_airports(spark, input_dir)))
 
 
 def state_code_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
+    """State codes across the state list, arrivals, airports and cities, with per-source counts."""
     return places.state_code_coverage(
         _raw(spark, input_dir),
         labels.us_states_dim(_labels(spark, input_dir)),
@@ -154,24 +179,29 @@ def current_fact(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def arrivals_by_port_iso_week(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Arrivals per port and ISO week, with the ISO week-year."""
     return reports.arrivals_by_port_iso_week(_raw(spark, input_dir))
 
 
 def late_arrivals_by_delivery(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Per delivery file, fact rows of earlier months and their share."""
     return reports.late_arrivals_by_delivery(_raw(spark, input_dir))
 
 
 # --- raw-record reports -------------------------------------------------------------
 
 def dedupe_by_key(spark: SparkSession, input_dir: str) -> DataFrame:
+    """One row per record id (NULL one key): the most recently landed version."""
     return _dedupe_by_key(_raw(spark, input_dir), ["cicid"], "landed_at")
 
 
 def source_file_reconciliation(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Per delivered file: raw, empty and fact rows, distinct records, exact repeats, landing span."""
     return reports.source_file_reconciliation(_raw(spark, input_dir))
 
 
 def duplicate_record_report(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Record ids held by more than one row, with their rows, files and exact copies."""
     return reports.duplicate_record_report(_raw(spark, input_dir))
 
 
@@ -181,32 +211,39 @@ def validate_arrival_records(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def preview_rows(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The first five raw records in a repeatable order."""
     return profiling.preview_rows(_raw(spark, input_dir), 5)
 
 
 def null_profile(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Type, missing count and missing fraction of every column of the arrival records."""
     return profiling.null_profile(_raw(spark, input_dir))
 
 
 def sparse_columns(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Columns of the arrival records more than 80% missing."""
     return profiling.sparse_columns(_raw(spark, input_dir), 0.8)
 
 
 def drop_sparse_columns(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Arrival records without their sparse columns and without rows left empty."""
     return profiling.drop_sparse_columns(_raw(spark, input_dir), 0.8, keep=[])
 
 
 def drop_sparse_rows(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Arrival records without rows more than 80% missing."""
     return _drop_sparse_rows(_raw(spark, input_dir), 0.8)
 
 
 # --- fact and dimensions ------------------------------------------------------------
 
 def immigration_fact(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Fact rows of every raw record (repeats kept): dates converted, numbers truncated, columns renamed."""
     return _fact(spark, input_dir)
 
 
 def decode_entry_mode(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each fact row's mode of entry with its name."""
     return reports.decode_entry_mode(_fact(spark, input_dir))
 
 
@@ -223,6 +260,7 @@ def mask_columns(spark: SparkSession, input_dir: str, secret: str | None = None)
 
 
 def star_join(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every fact row labelled with its visa, country, port and state names; row count unchanged."""
     lbl = _labels(spark, input_dir)
     lookups = {
         "visa_category_name": (labels.lookup(labels.visa_dim(lbl), "visa_category_id", "visa_category_name"),
@@ -240,6 +278,7 @@ def star_join(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def referential_integrity_report(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Per fact-to-dimension link: rows checked, orphan rows and orphan codes."""
     lbl = _labels(spark, input_dir)
     dims = {
         "ports_dim": labels.ports_dim(lbl),
@@ -251,59 +290,73 @@ def referential_integrity_report(spark: SparkSession, input_dir: str) -> DataFra
 
 
 def calendar_gap_fill(spark: SparkSession, input_dir: str) -> DataFrame:
+    """A gap-free calendar over the fact's dates with parts, a date key and daily counts."""
     return reports.calendar_gap_fill(_fact(spark, input_dir))
 
 
 def extract_label_list(spark: SparkSession, input_dir: str, marker: str = "I94PORT") -> DataFrame:
+    """One code list (I94PORT by default) as numbered code and label pairs."""
     return labels.extract_label_list(_labels(spark, input_dir), marker)
 
 
 def visa_dim(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The visa category dimension from the I94VISA code list."""
     return labels.visa_dim(_labels(spark, input_dir))
 
 
 def country_dim(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The country dimension from the I94CIT code list."""
     return labels.country_dim(_labels(spark, input_dir))
 
 
 def ports_dim(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The port dimension from the I94PORT code list."""
     return labels.ports_dim(_labels(spark, input_dir))
 
 
 def us_states_dim(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The state dimension from the I94ADDR code list."""
     return labels.us_states_dim(_labels(spark, input_dir))
 
 
 def port_city_state_split(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each port name split into place and region, marking home-country ports."""
     lbl = _labels(spark, input_dir)
     return places.port_city_state_split(labels.ports_dim(lbl), labels.us_states_dim(lbl))
 
 
 def us_airports_dim(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Home-country airports with an IATA code and a state code from the region."""
     return model.us_airports_dim(_airports(spark, input_dir))
 
 
 def demographics_dim(spark: SparkSession, input_dir: str) -> DataFrame:
+    """City demographics with whole-number counts and a unique row id."""
     return model.demographics_dim(_demographics(spark, input_dir))
 
 
 def state_population_summary(spark: SparkSession, input_dir: str) -> DataFrame:
+    """One row per state with city totals counted once per city."""
     return places.state_population_summary(_demographics(spark, input_dir))
 
 
 def city_race_shares(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each race group's share of its city's population."""
     return places.city_race_shares(_demographics(spark, input_dir))
 
 
 def airports_by_state_type(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Home-country IATA airports per state and type, with elevation range."""
     return places.airports_by_state_type(model.us_airports_dim(_airports(spark, input_dir)))
 
 
 def airport_coordinates(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each airport's coordinate text parsed into longitude and latitude."""
     return places.airport_coordinates(_airports(spark, input_dir))
 
 
 def load_labels(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Writes the four code dimensions and returns their rows together."""
     return lake.load_labels(_labels(spark, input_dir), run_dir(spark, "lake"))
 
 
@@ -317,12 +370,14 @@ def calendar_dim(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def read_fact_partition(spark: SparkSession, input_dir: str, category: int = 1) -> DataFrame:
+    """Loads the fact into a fresh lake folder, then reads one visa-category partition of it."""
     root = run_dir(spark, "lake")
     lake.load_immigration(_raw(spark, input_dir), root)
     return lake.read_fact_partition(spark, root, category)
 
 
 def incremental_fact_append(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Loads delivery files not yet loaded, one at a time, and returns the stored fact."""
     return lake.incremental_fact_append(_raw(spark, input_dir), run_dir(spark, "deliveries"))
 
 
@@ -353,54 +408,63 @@ def merge_redelivered_records(spark: SparkSession, input_dir: str) -> DataFrame:
 # --- estimates, samples, linkage and models ---------------------------------------------
 
 def approx_distinct_admissions(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Distinct admission numbers per port and month, estimated within 5% for every group."""
     from starmart.plans.estimates import approx_distinct_admissions as run
 
     return run(_raw(spark, input_dir))
 
 
 def approx_stay_quantiles(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Median, 90th and 99th percentile stays per visa category within 1% rank error."""
     from starmart.plans.estimates import approx_stay_quantiles as run
 
     return run(_raw(spark, input_dir))
 
 
 def approx_heavy_ports(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Ports handling at least 1% of arrivals, with counts estimated in bounded memory."""
     from starmart.plans.estimates import approx_heavy_ports as run
 
     return run(_raw(spark, input_dir))
 
 
 def stratified_sample_by_visa(spark: SparkSession, input_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    """A 1% sample of current records within each visa category, exact in size."""
     from starmart.plans.estimates import stratified_sample_by_visa as run
 
     return run(_raw(spark, input_dir), fraction, seed)
 
 
 def traveller_components(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Records grouped into travellers through shared person or admission numbers."""
     from starmart.plans.estimates import traveller_components as run
 
     return run(_raw(spark, input_dir))
 
 
 def no_departure_classifier(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Probability that a held-out arrival has no recorded departure."""
     from starmart.plans.learning import no_departure_classifier as run
 
     return run(_raw(spark, input_dir))
 
 
 def stay_length_model(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Predicted stay in days for held-out arrivals."""
     from starmart.plans.learning import stay_length_model as run
 
     return run(_raw(spark, input_dir))
 
 
 def monthly_volume_forecast(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Next month's arrivals per port from a trend over its recent months."""
     from starmart.plans.learning import monthly_volume_forecast as run
 
     return run(_raw(spark, input_dir))
 
 
 def port_profile_clusters(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Ports clustered by their mix of visa categories, modes and citizenship countries."""
     from starmart.plans.learning import port_profile_clusters as run
 
     return run(_raw(spark, input_dir))

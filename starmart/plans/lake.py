@@ -98,6 +98,7 @@ def load_immigration(records: DataFrame, out_root: str) -> DataFrame:
 
 
 def load_airports(spark: SparkSession, airports_csv: str, out_root: str) -> DataFrame:
+    """Read the airport list by header, clean it, write ``us_airports_dim`` and return it as written."""
     raw = read_delimited(spark, airports_csv, schemas.AIRPORT_CODES_SCHEMA, sep=",")
     observations: list = []
     cleaned = clean_table(raw, [], "airport_codes", observations)
@@ -109,6 +110,7 @@ def load_airports(spark: SparkSession, airports_csv: str, out_root: str) -> Data
 
 
 def load_demographics(spark: SparkSession, demographics_csv: str, out_root: str) -> DataFrame:
+    """Read the demographics by header, clean it, write ``demographics_dim`` and return it as written."""
     raw = read_delimited(spark, demographics_csv, schemas.CITY_DEMOGRAPHICS_SCHEMA, sep=";")
     observations: list = []
     cleaned = clean_table(raw, [], "city_demographics", observations)
@@ -259,6 +261,7 @@ def delivery_rows(records: DataFrame) -> DataFrame:
 
 
 def read_delivery_store(spark: SparkSession, root: str) -> DataFrame:
+    """The delivery-level fact store with its ``source_file`` column (delivery month dropped)."""
     schema = T.StructType(schemas.FACT_SCHEMA.fields + [T.StructField("delivery_month", T.StringType()),
                                                         T.StructField("source_file", T.StringType())])
     return read_table(spark, root, schema).select(*DELIVERY_COLUMNS)

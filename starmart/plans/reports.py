@@ -49,6 +49,7 @@ def monthly_arrivals(raw: DataFrame, country_dim: DataFrame, visa_dim: DataFrame
 
 
 def arrivals_by_port_month(raw: DataFrame, ports_dim: DataFrame) -> DataFrame:
+    """Arrivals per port and arrival month, named after the counts are taken."""
     cur = current_fact(raw, ["port_of_entry"])
     agg = cur.groupBy("port_of_entry", "arrival_year", "arrival_month").agg(_rows().alias("arrivals"))
     named = _name_join(agg, "port_of_entry", lookup(ports_dim, "port_id", "port_name"), "port_id", "port_name", "port_name")
@@ -56,6 +57,7 @@ def arrivals_by_port_month(raw: DataFrame, ports_dim: DataFrame) -> DataFrame:
 
 
 def arrivals_by_state_month(raw: DataFrame, us_states_dim: DataFrame) -> DataFrame:
+    """Arrivals per state and arrival month with the month share (a window over the small aggregate)."""
     cur = current_fact(raw, ["state_code"])
     agg = cur.groupBy("state_code", "arrival_year", "arrival_month").agg(_rows().alias("arrivals"))
     month = Window.partitionBy("arrival_year", "arrival_month")
@@ -66,6 +68,7 @@ def arrivals_by_state_month(raw: DataFrame, us_states_dim: DataFrame) -> DataFra
 
 
 def citizenship_residence_matrix(raw: DataFrame, country_dim: DataFrame) -> DataFrame:
+    """Arrivals per citizenship and residence pair, both named from the country list."""
     cur = current_fact(raw, ["country_citizenship", "country_residence"])
     agg = cur.groupBy("country_citizenship", "country_residence").agg(_rows().alias("arrivals"))
     names = lookup(country_dim, "country_id", "country_name")
@@ -75,6 +78,7 @@ def citizenship_residence_matrix(raw: DataFrame, country_dim: DataFrame) -> Data
 
 
 def top_ports_per_month(raw: DataFrame, top: int = 10) -> DataFrame:
+    """Ports ranked by arrivals per month from a histogram of counts; ranks up to ``top``, ties kept."""
     cur = current_fact(raw, ["port_of_entry"]).where(
         F.col("arrival_year").isNotNull() & F.col("port_of_entry").isNotNull()
     )
@@ -119,6 +123,7 @@ def stay_length_by_visa(raw: DataFrame, visa_dim: DataFrame) -> DataFrame:
 
 
 def open_stays_by_month(raw: DataFrame) -> DataFrame:
+    """Per arrival month: arrivals, those with a departure, those without and their share."""
     cur = current_fact(raw, ["departure_date"]).where(F.col("arrival_year").isNotNull())
     agg = cur.groupBy("arrival_year", "arrival_month").agg(
         _rows().alias("arrivals"), F.count("departure_date").alias("departed")
@@ -129,6 +134,7 @@ def open_stays_by_month(raw: DataFrame) -> DataFrame:
 
 
 def arrivals_by_age_band_gender(raw: DataFrame) -> DataFrame:
+    """Arrivals per ten-year age band (0-129, else NULL) and gender."""
     cur = current_fact(raw, ["age", "gender"])
     band = F.when((F.col("age") >= 0) & (F.col("age") <= 129), (F.floor(F.col("age") / 10) * 10).cast("int"))
     return cur.groupBy(band.alias("age_band"), "gender").agg(_rows().alias("arrivals"))
@@ -141,19 +147,23 @@ def _share_within(raw: DataFrame, outer: str, inner: str, share_name: str) -> Da
 
 
 def airline_share_by_port(raw: DataFrame) -> DataFrame:
+    """Arrivals per port and airline with the airline's share of the port."""
     return _share_within(raw, "port_of_entry", "airline", "share_in_port")
 
 
 def visa_type_mix_by_country(raw: DataFrame) -> DataFrame:
+    """Arrivals per citizenship country and visa type with the type's share of the country."""
     return _share_within(raw, "country_citizenship", "visa_type", "share_in_country")
 
 
 def arrivals_by_weekday(raw: DataFrame) -> DataFrame:
+    """Arrivals per weekday (Sunday = 1) and visa category."""
     cur = current_fact(raw, ["arrival_date", "visa_category"]).where(F.col("arrival_date").isNotNull())
     return cur.groupBy(F.dayofweek("arrival_date").alias("weekday"), "visa_category").agg(_rows().alias("arrivals"))
 
 
 def arrivals_by_entry_mode_month(raw: DataFrame) -> DataFrame:
+    """Arrivals per arrival month and entry-mode name (NULL for other codes)."""
     cur = current_fact(raw, ["mode_of_entry"]).where(F.col("arrival_year").isNotNull())
     return cur.groupBy("arrival_year", "arrival_month", entry_mode_name("mode_of_entry").alias("mode_name")).agg(
         _rows().alias("arrivals")
@@ -161,6 +171,7 @@ def arrivals_by_entry_mode_month(raw: DataFrame) -> DataFrame:
 
 
 def departure_match_rate_by_month(raw: DataFrame) -> DataFrame:
+    """Per arrival month: arrivals, those matched to a departure and the rate."""
     cur = current_fact(raw, ["match_flag"]).where(F.col("arrival_year").isNotNull())
     agg = cur.groupBy("arrival_year", "arrival_month").agg(
         _rows().alias("arrivals"), F.count_if(F.col("match_flag") == "M").alias("matched")
@@ -169,6 +180,7 @@ def departure_match_rate_by_month(raw: DataFrame) -> DataFrame:
 
 
 def country_rank_by_month(raw: DataFrame, country_dim: DataFrame) -> DataFrame:
+    """Dense rank of citizenship countries by arrivals within each month, from a count histogram."""
     cur = current_fact(raw, ["country_citizenship"]).where(
         F.col("arrival_year").isNotNull() & F.col("country_citizenship").isNotNull()
     )
@@ -180,6 +192,7 @@ def country_rank_by_month(raw: DataFrame, country_dim: DataFrame) -> DataFrame:
 
 
 def busiest_flights(raw: DataFrame, top: int = 20) -> DataFrame:
+    """Flights (carrier, number, day) ranked by arrivals within each month; ranks up to ``top``, ties kept."""
     cur = current_fact(raw, ["airline", "flight_number", "arrival_date"]).where(
         F.col("airline").isNotNull() & F.col("flight_number").isNotNull() & F.col("arrival_date").isNotNull()
     )
@@ -191,6 +204,7 @@ def busiest_flights(raw: DataFrame, top: int = 20) -> DataFrame:
 
 
 def month_over_month_by_country(raw: DataFrame) -> DataFrame:
+    """Monthly arrivals per country joined to the previous calendar month's (0 when none)."""
     cur = current_fact(raw, ["country_citizenship"]).where(F.col("arrival_year").isNotNull())
     agg = cur.groupBy("country_citizenship", "arrival_year", "arrival_month").agg(_rows().alias("arrivals"))
     month_index = F.col("arrival_year") * 12 + F.col("arrival_month") - 1
@@ -207,6 +221,7 @@ def month_over_month_by_country(raw: DataFrame) -> DataFrame:
 
 
 def rolling_7day_arrivals_by_port(raw: DataFrame) -> DataFrame:
+    """Daily arrivals per port and the sum over the seven calendar days ending that day."""
     cur = current_fact(raw, ["port_of_entry", "arrival_date"]).where(F.col("arrival_date").isNotNull())
     daily = cur.groupBy("port_of_entry", "arrival_date").agg(_rows().alias("arrivals"))
     day = F.unix_date("arrival_date").cast("bigint")
@@ -215,6 +230,7 @@ def rolling_7day_arrivals_by_port(raw: DataFrame) -> DataFrame:
 
 
 def visa_by_state_pivot(raw: DataFrame) -> DataFrame:
+    """Arrivals per state split into business, pleasure, student and other counts in one pass."""
     cur = current_fact(raw, ["state_code", "visa_category"])
     v = F.col("visa_category")
     return cur.groupBy("state_code").agg(
@@ -227,6 +243,7 @@ def visa_by_state_pivot(raw: DataFrame) -> DataFrame:
 
 
 def arrivals_rollup(raw: DataFrame) -> DataFrame:
+    """Arrival counts for all eight groupings of visa category, mode and gender (a cube)."""
     cur = current_fact(raw, ["visa_category", "mode_of_entry", "gender"])
     return cur.cube("visa_category", "mode_of_entry", "gender").agg(
         F.grouping_id().cast("int").alias("grouping_id"), _rows().alias("arrivals")
@@ -299,6 +316,7 @@ def calendar_gap_fill(fact: DataFrame) -> DataFrame:
 
 
 def returning_travellers_by_country(raw: DataFrame) -> DataFrame:
+    """Travellers (one person number each) per country, with those visiting twice or more."""
     cur = current_records(raw, ["cicid", "insnum", "i94cit", "landed_at"]).where(F.col("insnum").isNotNull())
     travellers = cur.groupBy("insnum").agg(
         _rows().alias("visits"), F.min(F.col("i94cit").try_cast("int")).alias("country_citizenship")
@@ -311,6 +329,7 @@ def returning_travellers_by_country(raw: DataFrame) -> DataFrame:
 
 
 def admission_number_conflicts(raw: DataFrame) -> DataFrame:
+    """Admission numbers held by more than one record id among current records."""
     cur = current_records(raw, ["cicid", "admnum", "landed_at"]).where(F.col("admnum").isNotNull())
     pairs = cur.select("admnum", "cicid").distinct()
     out = pairs.groupBy("admnum").agg(
@@ -356,6 +375,7 @@ def validate_arrival_records(raw: DataFrame) -> DataFrame:
 
 
 def decode_entry_mode(fact: DataFrame) -> DataFrame:
+    """Record id, entry mode and its name for every fact row."""
     return fact.select("record_id", "mode_of_entry", entry_mode_name("mode_of_entry").alias("mode_name"))
 
 
@@ -424,6 +444,7 @@ def late_arrivals_by_delivery(raw: DataFrame) -> DataFrame:
 
 
 def immigration_fact_rows(raw: DataFrame) -> DataFrame:
+    """Fact arrival dates of every record row, with the delivery file."""
     from starmart.plans.model import immigration_fact
 
     return immigration_fact(raw, columns=["arrival_date"], extra=["source_file"])

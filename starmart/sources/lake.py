@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 
 def table_path(root: str, name: str) -> str:
+    """Folder of table ``name`` under ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 

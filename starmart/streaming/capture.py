@@ -90,6 +90,7 @@ def stream_daily_port_counts(stream: DataFrame, counts_dir: str, checkpoint_dir:
 
 
 def read_daily_port_counts(spark: SparkSession, counts_dir: str) -> DataFrame:
+    """Arrivals per port and day: the per-batch counts added up."""
     parts = spark.read.schema("port_of_entry string, arrival_date date, arrivals bigint, batch_id bigint").parquet(counts_dir)
     return parts.groupBy("port_of_entry", "arrival_date").agg(F.sum("arrivals").cast("bigint").alias("arrivals"))
 
