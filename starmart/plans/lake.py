@@ -324,6 +324,29 @@ def incremental_fact_append(records: DataFrame, root: str) -> DataFrame:
     return read_delivery_store(spark, root)
 
 
+def incremental_load_from_files(
+    spark: SparkSession, location: str, root: str, pattern: str = "*.sas7bdat"
+) -> DataFrame:
+    """Load every delivery file under ``location`` not yet recorded, one file at a time.
+
+    Files are listed by Spark (paths and modification times only, one row per file)
+    and taken oldest first; each new file is decoded on its own and written into its
+    own partition, so the work of a run is proportional to the new files, not to
+    everything delivered so far.  Returns the stored fact.
+    """
+    from starmart.sources.arrival_files import read_arrival_files
+
+    listing = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(location)
+    files = listing.select("path", "modificationTime").orderBy("modificationTime", "path").collect()
+    done = _loaded_files(root)
+    for f in files:
+        name = f.path.rsplit("/", 1)[-1]
+        if name in done:
+            continue
+        load_delivery_file(read_arrival_files(spark, f.path, pattern=pattern), root, name)
+    return read_delivery_store(spark, root)
+
+
 def refresh_month(records: DataFrame, root: str, month: str, corrected_file: str) -> DataFrame:
     """Replace delivery month ``month`` in the store with ``corrected_file``'s fact rows.
 
