@@ -115,10 +115,15 @@ def number_in_order(df: DataFrame, order_col: str, block: int = _BLOCK) -> DataF
     )
 
 
+# The dimensions keep file order without a shuffle: the lines are never exchanged
+# (start and end are broadcast to them), so sorting within the scan's partitions,
+# which follow the file, gives file order.
+
+
 def visa_dim(label_source: DataFrame) -> DataFrame:
     """Visa categories from the I94VISA list: integer id (NULL when not a plain integer) and name."""
     pairs = label_pairs(label_source, "I94VISA")
-    return pairs.orderBy("line_no").select(
+    return pairs.sortWithinPartitions("line_no").select(
         whole_number(strip_whitespace("code"), "int").alias("visa_category_id"),
         F.col("label").alias("visa_category_name"),
     )
@@ -127,7 +132,7 @@ def visa_dim(label_source: DataFrame) -> DataFrame:
 def country_dim(label_source: DataFrame) -> DataFrame:
     """Countries from the I94CIT list: integer id (NULL when not a plain integer) and name."""
     pairs = label_pairs(label_source, "I94CIT")
-    return pairs.orderBy("line_no").select(
+    return pairs.sortWithinPartitions("line_no").select(
         whole_number(strip_whitespace("code"), "int").alias("country_id"), F.col("label").alias("country_name")
     )
 
@@ -135,13 +140,13 @@ def country_dim(label_source: DataFrame) -> DataFrame:
 def ports_dim(label_source: DataFrame) -> DataFrame:
     """Ports from the I94PORT list: code as text, unchanged, and name."""
     pairs = label_pairs(label_source, "I94PORT")
-    return pairs.orderBy("line_no").select(F.col("code").alias("port_id"), F.col("label").alias("port_name"))
+    return pairs.sortWithinPartitions("line_no").select(F.col("code").alias("port_id"), F.col("label").alias("port_name"))
 
 
 def us_states_dim(label_source: DataFrame) -> DataFrame:
     """States from the I94ADDR list: code as text and name."""
     pairs = label_pairs(label_source, "I94ADDR")
-    return pairs.orderBy("line_no").select(F.col("code").alias("us_state_id"), F.col("label").alias("us_state_name"))
+    return pairs.sortWithinPartitions("line_no").select(F.col("code").alias("us_state_id"), F.col("label").alias("us_state_name"))
 
 
 def lookup(dim: DataFrame, key: str, value: str) -> DataFrame:
