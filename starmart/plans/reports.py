@@ -382,8 +382,12 @@ def decode_entry_mode(fact: DataFrame) -> DataFrame:
 def referential_integrity_report(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """Per fact-to-dimension link: rows checked, orphan rows and distinct orphan codes.
 
-    Fact rows are counted per code first; only the small per-code tables meet the
-    dimension keys.
+    The five link codes of every fact row are unpivoted in one pass and counted per
+    (link, code), so the fact is scanned once; only that small table meets the
+    dimension keys, which come from the code lists and are broadcast (their size is
+    bounded by the code-list text).  Codes compare as text, which keeps exact equality for whole
+    numbers and for codes with case or spaces.  Every link gets a row, even with no
+    codes.
     """
     links = [
         ("port", "port_of_entry", dims["ports_dim"], "port_id"),
@@ -392,22 +396,33 @@ def referential_integrity_report(fact: DataFrame, dims: dict[str, DataFrame]) ->
         ("state", "state_code", dims["us_states_dim"], "us_state_id"),
         ("visa", "visa_category", dims["visa_dim"], "visa_category_id"),
     ]
-    parts = []
-    for name, col, dim, key in links:
-        per_code = fact.where(F.col(col).isNotNull()).groupBy(F.col(col).alias("code")).agg(_rows().alias("n"))
-        keys = dim.where(F.col(key).isNotNull()).select(F.col(key).alias("code")).distinct()
-        flagged = per_code.join(keys.withColumn("__known", F.lit(True)), "code", "left")
-        parts.append(
-            flagged.agg(
-                F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("checked"),
-                F.coalesce(F.sum(F.when(F.col("__known").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("orphan_rows"),
-                F.count_if(F.col("__known").isNull()).cast("bigint").alias("orphan_codes"),
-            ).select(F.lit(name).alias("link"), "checked", "orphan_rows", "orphan_codes")
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    codes = F.array(*[
+        F.struct(F.lit(name).alias("link"), F.col(col).cast("string").alias("code")) for name, col, _, _ in links
+    ])
+    per_code = (
+        fact.select(F.explode(codes).alias("c"))
+        .select("c.link", "c.code")
+        .where(F.col("code").isNotNull())
+        .groupBy("link", "code")
+        .agg(_rows().alias("n"))
+    )
+    keys = None
+    for name, _, dim, key in links:
+        k = dim.where(F.col(key).isNotNull()).select(F.lit(name).alias("link"), F.col(key).cast("string").alias("code"))
+        keys = k if keys is None else keys.unionByName(k)
+    known = F.broadcast(keys.distinct().withColumn("__known", F.lit(True)))
+    flagged = per_code.join(known, ["link", "code"], "left")
+    counted = flagged.groupBy("link").agg(
+        F.sum("n").cast("bigint").alias("checked"),
+        F.sum(F.when(F.col("__known").isNull(), F.col("n")).otherwise(0)).cast("bigint").alias("orphan_rows"),
+        F.count_if(F.col("__known").isNull()).cast("bigint").alias("orphan_codes"),
+    )
+    spark = fact.sparkSession
+    every = spark.createDataFrame([(name,) for name, _, _, _ in links], "link string")
+    return every.join(counted, "link", "left").select(
+        "link",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("checked", "orphan_rows", "orphan_codes")],
+    )
 
 
 def iso_week_year(col: str = "arrival_date"):
