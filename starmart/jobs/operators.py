@@ -39,6 +39,7 @@ def _fact(spark: SparkSession, input_dir: str) -> DataFrame:
 
 # --- scans and sinks ------------------------------------------------------------------
 
+
 def scan_label_block(spark: SparkSession, input_dir: str, marker: str = "I94CIT") -> DataFrame:
     """One code list as ``(position, code, label)``."""
     return labels.extract_label_list(read_input(spark, input_dir, LABEL_SOURCE), marker)
@@ -84,6 +85,7 @@ def sink_parquet_partitioned(spark: SparkSession, input_dir: str) -> DataFrame:
 
 # --- projections, filters and cleaning --------------------------------------------------
 
+
 def drop_columns(spark: SparkSession, input_dir: str) -> DataFrame:
     """Arrival records without the six columns the fact does not keep."""
     return cleaning.drop_columns(_raw(spark, input_dir), schemas.FACT_DROPPED)
@@ -112,6 +114,7 @@ def filter_eq_not_null(spark: SparkSession, input_dir: str) -> DataFrame:
 
 # --- aggregations and profiling ---------------------------------------------------------
 
+
 def table_shape(spark: SparkSession, input_dir: str) -> DataFrame:
     """Rows and columns of each input table."""
     parts = [
@@ -147,6 +150,7 @@ def union_all(spark: SparkSession, input_dir: str) -> DataFrame:
 
 # --- scalar functions ---------------------------------------------------------------------
 
+
 def sas_days_to_date(spark: SparkSession, input_dir: str) -> DataFrame:
     """Arrival and departure day numbers with the dates they stand for."""
     return _raw(spark, input_dir).select(
@@ -204,6 +208,7 @@ def surrogate_key(spark: SparkSession, input_dir: str) -> DataFrame:
 
 # --- checks -------------------------------------------------------------------------------
 
+
 def check_not_empty(spark: SparkSession, input_dir: str) -> DataFrame:
     """The not-empty check of the fact."""
     return quality.table_checks(_fact(spark, input_dir), "immigration_fact", "record_id").where(

@@ -41,6 +41,7 @@ def _fact(spark: SparkSession, input_dir: str) -> DataFrame:
 
 # --- reports over current records -------------------------------------------------
 
+
 def monthly_arrivals(spark: SparkSession, input_dir: str) -> DataFrame:
     """Arrivals per entry month, citizenship country name and visa category name."""
     lbl = _labels(spark, input_dir)
@@ -190,6 +191,7 @@ def late_arrivals_by_delivery(spark: SparkSession, input_dir: str) -> DataFrame:
 
 # --- raw-record reports -------------------------------------------------------------
 
+
 def dedupe_by_key(spark: SparkSession, input_dir: str) -> DataFrame:
     """One row per record id (NULL one key): the most recently landed version."""
     return _dedupe_by_key(_raw(spark, input_dir), ["cicid"], "landed_at")
@@ -237,6 +239,7 @@ def drop_sparse_rows(spark: SparkSession, input_dir: str) -> DataFrame:
 
 # --- fact and dimensions ------------------------------------------------------------
 
+
 def immigration_fact(spark: SparkSession, input_dir: str) -> DataFrame:
     """Fact rows of every raw record (repeats kept): dates converted, numbers truncated, columns renamed."""
     return _fact(spark, input_dir)
@@ -362,6 +365,7 @@ def load_labels(spark: SparkSession, input_dir: str) -> DataFrame:
 
 # --- lake jobs that need stored state -------------------------------------------------
 
+
 def calendar_dim(spark: SparkSession, input_dir: str) -> DataFrame:
     """Calendar built from the fact as written to a fresh lake folder."""
     root = run_dir(spark, "lake")
@@ -407,6 +411,7 @@ def merge_redelivered_records(spark: SparkSession, input_dir: str) -> DataFrame:
 
 # --- estimates, samples, linkage and models ---------------------------------------------
 
+
 def approx_distinct_admissions(spark: SparkSession, input_dir: str) -> DataFrame:
     """Distinct admission numbers per port and month, estimated within 5% for every group."""
     from starmart.plans.estimates import approx_distinct_admissions as run

@@ -91,6 +91,7 @@ def union_all(left: DataFrame, right: DataFrame) -> DataFrame:
 
 # --- Reference SQL (DuckDB) ------------------------------------------------------------
 
+
 def drop_sparse_rows_sql(
     columns: list[tuple[str, bool]], table: str = "arrival_records", threshold: float = 0.8
 ) -> str:

@@ -159,6 +159,7 @@ def lookup(dim: DataFrame, key: str, value: str) -> DataFrame:
 
 # --- Reference SQL (DuckDB) ------------------------------------------------------------
 
+
 def label_list_sql(marker: str) -> str:
     """``(position, code, label)`` of one code list, written as DuckDB SQL over label_source."""
     strip_ws = "regexp_replace({x}, '^\\s+|\\s+$', '', 'g')"

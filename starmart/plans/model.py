@@ -178,6 +178,7 @@ def star_join(
 # The fact mapping written as SQL over the input tables; reports build on these CTEs.
 # DuckDB rounds when casting doubles to integers, so every cast truncates first.
 
+
 def _sql_whole(col: str, type_name: str) -> str:
     return f"TRY_CAST(trunc({col}) AS {type_name})"
 

@@ -26,11 +26,13 @@ from starmart.plans.model import (
     fact_not_empty,
 )
 
+
 def _rows():
     return F.count(F.lit(1))
 
 
 def _name_join(agg: DataFrame, code_col: str, dim_lookup: DataFrame, key: str, name: str, out: str) -> DataFrame:
+    # code-list lookups are bounded by the fixed code-list text, so they are broadcast
     small = dim_lookup.select(F.col(key).alias(f"__k_{out}"), F.col(name).alias(out))
     return agg.join(F.broadcast(small), agg[code_col] == small[f"__k_{out}"], "left").drop(f"__k_{out}")
 

@@ -139,6 +139,7 @@ LATE_SCHEMA = T.StructType([
     T.StructField("days_late", T.IntegerType()),
 ])
 
+
 def stream_dedupe_records(stream: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True):
     """Emit only the first landed row of every record id; later copies are dropped.
 
