@@ -4,7 +4,8 @@ import pytest
 
 from starmart.plans import labels
 
-# Lines inside a list, written out so whitespace is visible; None means no row.
+# Lines inside a list, made up for the test and written out so whitespace is visible;
+# None means no row.
 LINE_CASES = [
     ("  1 = Business", ("1", "Business")),
     ("\t'AAA'\t=\t'ALPHA, AK   '", ("AAA", "ALPHA, AK")),
