@@ -392,3 +392,24 @@ def merge_records(records: DataFrame, root: str) -> DataFrame:
 def merged_fact(spark: SparkSession, root: str) -> DataFrame:
     """The current record-keyed store, in fact columns plus ``source_file`` and ``landed_at``."""
     return spark.read.parquet(read_pointer(root)).select(*MERGED_COLUMNS)
+
+
+# --- Reference SQL (DuckDB) ------------------------------------------------------------
+
+_FACT_WITH_FILE_SQL = model.IMMIGRATION_FACT_SQL.replace(" FROM arrival_records", ", source_file FROM arrival_records", 1)
+
+# The delivery-level store after loading every file.
+INCREMENTAL_FACT_APPEND_SQL = _FACT_WITH_FILE_SQL
+
+# The store after refreshing 2016-07 with its corrected re-delivery.
+REFRESH_MONTH_SQL = f"SELECT * FROM ({_FACT_WITH_FILE_SQL}) WHERE source_file <> 'arrivals_2016_07.sas7bdat'"
+
+# The record-keyed store after upserting every delivery: latest landed version per record id.
+MERGE_REDELIVERED_RECORDS_SQL = (
+    "SELECT " + model.FACT_SELECT_SQL + ", source_file, landed_at FROM ("
+    "SELECT * EXCLUDE (__rn) FROM (SELECT *, row_number() OVER (PARTITION BY cicid ORDER BY landed_at DESC) AS __rn "
+    "FROM arrival_records WHERE cicid IS NOT NULL) WHERE __rn = 1)"
+)
+
+# One visa-category partition of the written fact.
+READ_FACT_PARTITION_SQL = f"SELECT * FROM ({model.IMMIGRATION_FACT_SQL}) WHERE visa_category = 1"

@@ -9,7 +9,7 @@ from __future__ import annotations
 from starmart.jobs import operators as op
 from starmart.operators.cleaning import drop_sparse_rows_sql
 from starmart.operators.profiling import PREVIEW_ROWS_SQL
-from starmart.plans import labels, model, places, reports
+from starmart.plans import labels, lake, model, places, reports
 from starmart.schemas import ARRIVAL_RECORDS_SCHEMA
 from pyspark.sql import types as T
 
@@ -91,4 +91,8 @@ ORACLE_SQL: dict[str, str] = {
     "sink_parquet_partitioned": model.IMMIGRATION_FACT_SQL,
     "sink_parquet_overwrite": labels.US_STATES_DIM_SQL,
     "scan_parquet_partition": f"SELECT * FROM ({model.IMMIGRATION_FACT_SQL}) WHERE visa_category = 2",
+    "read_fact_partition": lake.READ_FACT_PARTITION_SQL,
+    "refresh_month": lake.REFRESH_MONTH_SQL,
+    "incremental_fact_append": lake.INCREMENTAL_FACT_APPEND_SQL,
+    "merge_redelivered_records": lake.MERGE_REDELIVERED_RECORDS_SQL,
 }

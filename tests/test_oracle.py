@@ -28,7 +28,7 @@ TIE_DEPENDENT = {
     "departure_match_rate_by_month", "month_over_month_by_country", "monthly_arrivals", "open_stays_by_month",
     "rolling_7day_arrivals_by_port", "state_code_coverage", "stay_length_by_visa", "top_ports_per_month",
     "visa_by_state_pivot", "visa_type_mix_by_country", "arrivals_by_airport_type", "returning_travellers_by_country",
-    "admission_number_conflicts", "current_fact", "arrivals_by_port_iso_week",
+    "admission_number_conflicts", "current_fact", "arrivals_by_port_iso_week", "merge_redelivered_records",
 }
 
 
