@@ -79,3 +79,29 @@ def preview_rows(df: DataFrame, n: int = 5, order_by: list | None = None) -> Dat
 # --- Reference SQL (DuckDB) ------------------------------------------------------------
 
 PREVIEW_ROWS_SQL = "SELECT * FROM arrival_records ORDER BY cicid ASC NULLS LAST, landed_at, source_file LIMIT 5"
+
+
+def null_profile_sql(table: str, columns: list[tuple[str, str]]) -> str:
+    """DuckDB SQL of :func:`null_profile` for ``table`` with ``(name, type)`` columns."""
+    parts = []
+    for i, (c, t) in enumerate(columns):
+        missing = f"{c} IS NULL OR isnan({c})" if t in ("double", "float") else f"{c} IS NULL"
+        parts.append(
+            f"SELECT {i} AS ordinal, '{c}' AS column_name, '{t}' AS data_type, "
+            f"count(*) FILTER (WHERE {missing}) AS missing_count, count(*) AS n FROM {table}"
+        )
+    body = " UNION ALL ".join(parts)
+    return (
+        "SELECT column_name, data_type, missing_count, "
+        "CASE WHEN n > 0 THEN missing_count / n END AS missing_fraction, "
+        "round_even(CASE WHEN n > 0 THEN missing_count / n END, 3) AS missing_fraction_3 "
+        f"FROM ({body}) ORDER BY ordinal"
+    )
+
+
+def sparse_columns_sql(table: str, columns: list[tuple[str, str]], threshold: float = 0.8) -> str:
+    """DuckDB SQL of :func:`sparse_columns`."""
+    return (
+        f"SELECT column_name, missing_fraction FROM ({null_profile_sql(table, columns)}) "
+        f"WHERE missing_fraction > {threshold}"
+    )

@@ -160,6 +160,19 @@ def lookup(dim: DataFrame, key: str, value: str) -> DataFrame:
 # --- Reference SQL (DuckDB) ------------------------------------------------------------
 
 
+def label_lines_sql(marker: str) -> str:
+    """``(line_no, code, raw_label)`` of one code list's kept lines, as DuckDB SQL."""
+    strip_ws = "regexp_replace({x}, '^\\s+|\\s+$', '', 'g')"
+    strip_q = "regexp_replace({x}, '^''+|''+$', '', 'g')"
+
+    def clean(x: str) -> str:
+        return strip_q.format(x=strip_ws.format(x=x))
+
+    full = label_list_sql(marker)
+    head = full[: full.index("SELECT CAST(row_number()")]
+    return head + f"SELECT line_no, {clean('parts[1]')} AS code, {clean('parts[2]')} AS raw_label FROM kept"
+
+
 def label_list_sql(marker: str) -> str:
     """``(position, code, label)`` of one code list, written as DuckDB SQL over label_source."""
     strip_ws = "regexp_replace({x}, '^\\s+|\\s+$', '', 'g')"
@@ -188,3 +201,8 @@ VISA_DIM_SQL = f"SELECT TRY_CAST(trim(code) AS INTEGER) AS visa_category_id, lab
 COUNTRY_DIM_SQL = f"SELECT TRY_CAST(trim(code) AS INTEGER) AS country_id, label AS country_name FROM ({label_list_sql('I94CIT')})"
 PORTS_DIM_SQL = f"SELECT code AS port_id, label AS port_name FROM ({label_list_sql('I94PORT')})"
 US_STATES_DIM_SQL = f"SELECT code AS us_state_id, label AS us_state_name FROM ({label_list_sql('I94ADDR')})"
+SPLIT_LABEL_LINE_SQL = label_lines_sql("I94PORT")
+NORMALIZE_LABEL_SQL = (
+    "SELECT line_no, raw_label, regexp_replace(regexp_replace(raw_label, '[^\\pL\\pN\\pM_],+', ' ', 'g'), "
+    f"'^\\s+|\\s+$', '', 'g') AS label FROM ({SPLIT_LABEL_LINE_SQL})"
+)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from starmart.jobs import operators as op
 from starmart.operators.cleaning import drop_sparse_rows_sql
-from starmart.operators.profiling import PREVIEW_ROWS_SQL
+from starmart.operators.profiling import PREVIEW_ROWS_SQL, null_profile_sql, sparse_columns_sql
 from starmart.plans import labels, lake, model, places, reports
 from starmart.schemas import ARRIVAL_RECORDS_SCHEMA
 from pyspark.sql import types as T
@@ -17,7 +17,13 @@ DROP_SPARSE_ROWS_SQL = drop_sparse_rows_sql(
     [(f.name, isinstance(f.dataType, T.DoubleType)) for f in ARRIVAL_RECORDS_SCHEMA.fields]
 )
 
+_ARRIVAL_TYPES = [(f.name, f.dataType.simpleString()) for f in ARRIVAL_RECORDS_SCHEMA.fields]
+
 ORACLE_SQL: dict[str, str] = {
+    "null_profile": null_profile_sql("arrival_records", _ARRIVAL_TYPES),
+    "sparse_columns": sparse_columns_sql("arrival_records", _ARRIVAL_TYPES),
+    "split_label_line": labels.SPLIT_LABEL_LINE_SQL,
+    "normalize_label": labels.NORMALIZE_LABEL_SQL,
     "monthly_arrivals": reports.MONTHLY_ARRIVALS_SQL,
     "arrivals_by_port_month": reports.ARRIVALS_BY_PORT_MONTH_SQL,
     "arrivals_by_state_month": reports.ARRIVALS_BY_STATE_MONTH_SQL,
