@@ -60,8 +60,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
     ensure_checkpoint_dir(nodes.sparkSession)
     current = edges.where(F.col("src") != F.col("dst")).distinct().checkpoint(eager=True)
     for _ in range(max_rounds):
-        after_large = _large_star(current).checkpoint(eager=True)
-        after_small = _small_star(after_large).checkpoint(eager=True)
+        # the large-star edges feed only the small-star step, so one checkpoint per
+        # round (after both steps) keeps lineage to a single round
+        after_small = _small_star(_large_star(current)).checkpoint(eager=True)
         # converged when no edge changed: a fixed point of both steps
         changed = (
             after_small.exceptAll(current).limit(1).count() + current.exceptAll(after_small).limit(1).count()
