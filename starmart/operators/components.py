@@ -6,9 +6,11 @@ that value's least record, so a value shared by a million records yields a milli
 edges rather than all pairs.  Components are then found by the alternating
 large-star / small-star algorithm (Kiveris et al., "Connected Components in
 MapReduce and Beyond", 2014): each round is a pair of grouped joins over the edge
-list, the number of rounds grows with the logarithm of the component diameter, and
-every round's edges are checkpointed to the shared folder so lineage stays short
-and a lost executor recomputes only one round.
+list, rounds go on until the edges no longer change, and every round's edges are
+checkpointed to the shared folder so lineage stays short and a lost executor
+recomputes only one round.  The least neighbour of every node is stored before it is
+joined back: adaptive execution splits a hot node's rows only when neither side of the
+join is computed in the same stage.
 """
 
 from __future__ import annotations
@@ -23,17 +25,18 @@ from starmart.session import ensure_checkpoint_dir
 
 def star_edges(members: DataFrame, node: str, attribute: str) -> DataFrame:
     """Edges ``(src, dst)`` linking each holder of a non-NULL attribute value to the value's least holder."""
+    ensure_checkpoint_dir(members.sparkSession)
     m = members.where(F.col(attribute).isNotNull() & F.col(node).isNotNull()).select(
         F.col(node).alias("n"), F.col(attribute).alias("a")
     ).distinct()
-    hub = m.groupBy("a").agg(F.min("n").alias("hub"))
+    hub = m.groupBy("a").agg(F.min("n").alias("hub")).checkpoint()
     return m.join(hub, "a").where(F.col("n") != F.col("hub")).select(F.col("n").alias("src"), F.col("hub").alias("dst"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     # each node links its larger neighbours to the least of its neighbourhood (itself included)
     both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    m = both.groupBy("src").agg(F.least(F.min("dst"), F.first("src")).alias("m"))
+    m = both.groupBy("src").agg(F.min("dst").alias("m")).select("src", F.least("m", "src").alias("m")).checkpoint()
     return (
         both.join(m, "src")
         .where(F.col("dst") > F.col("src"))
@@ -46,30 +49,30 @@ def _small_star(edges: DataFrame) -> DataFrame:
     # orient every edge from larger to smaller node; link each node's smaller
     # neighbours and itself to the least of them
     oriented = edges.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
-    m = oriented.groupBy("src").agg(F.min("dst").alias("m"))
+    m = oriented.groupBy("src").agg(F.min("dst").alias("m")).checkpoint()
     linked = oriented.join(m, "src").select(F.col("dst").alias("src"), F.col("m").alias("dst"))
     self_link = m.select(F.col("src"), F.col("m").alias("dst"))
     return linked.unionByName(self_link).where(F.col("src") != F.col("dst")).distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def _state(edges: DataFrame) -> tuple:
+    """Number of edges and an order-free checksum of them."""
+    pair = F.xxhash64("src", "dst")
+    return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(pair), F.bit_xor(F.xxhash64(pair))).first())
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every node, where component is the least node of its component.
 
     ``nodes`` has one column ``node``; ``edges`` has ``src`` and ``dst``.
     """
     ensure_checkpoint_dir(nodes.sparkSession)
-    current = edges.where(F.col("src") != F.col("dst")).distinct().checkpoint(eager=True)
-    for _ in range(max_rounds):
-        # the large-star edges feed only the small-star step, so one checkpoint per
-        # round (after both steps) keeps lineage to a single round
-        after_small = _small_star(_large_star(current)).checkpoint(eager=True)
-        # converged when no edge changed: a fixed point of both steps
-        changed = (
-            after_small.exceptAll(current).limit(1).count() + current.exceptAll(after_small).limit(1).count()
-        )
-        current = after_small
-        if changed == 0:
-            break
+    current = edges.where(F.col("src") != F.col("dst")).distinct().checkpoint()
+    before, state = None, _state(current)
+    while state[0] and state != before:
+        # one checkpoint after both steps keeps lineage to a single round
+        current = _small_star(_large_star(current)).checkpoint()
+        before, state = state, _state(current)
     # at the fixed point every edge points from a node to its component's least node
     parent = current.groupBy("src").agg(F.min("dst").alias("component"))
     return (
