@@ -92,7 +92,24 @@ def fillings(counts: dict[int, int], room: int, items: int = 3) -> list[tuple[in
     return [f for f in best if len(f) == 1 or not any(s >= sum(f) for s in singles)]
 
 
-def plan_bins(counts: dict[int, int], capacity: int, max_nodes: int = 2_000) -> Plan:
+def fewest_bins(counts: dict[int, int], capacity: int) -> int:
+    """No packing needs fewer bins: long pieces exclude each other, and their waste is lost.
+
+    For every smallest length ``k`` that still counts, pieces longer than half a bin
+    need one each, and medium ones fill only the room that those leave.
+    """
+    number = np.zeros(capacity + 1, np.int64)
+    number[list(counts)] = list(counts.values())
+    below = np.concatenate([[0], np.cumsum(number)])
+    total = np.concatenate([[0], np.cumsum(number * np.arange(capacity + 1))])
+    half = capacity // 2 + 1
+    k = np.arange(half)
+    room = (below[capacity + 1 - k] - below[half]) * capacity - (total[capacity + 1 - k] - total[half])
+    extra = np.maximum(0, -(-(total[half] - total[k] - room) // capacity))
+    return int(below[-1] - below[half] + extra.max())
+
+
+def plan_bins(counts: dict[int, int], capacity: int, max_nodes: int = 200) -> Plan:
     """Fillings that use up ``counts`` (length -> number of pieces) in few sequences.
 
     ``max_nodes`` bounds the search, not the input: when it is used up, the best
@@ -102,15 +119,12 @@ def plan_bins(counts: dict[int, int], capacity: int, max_nodes: int = 2_000) ->
     incumbent = best_fit(counts, capacity)
     fewest = sum(m for _, m in incumbent)
 
-    def bound(left: dict[int, int]) -> int:
-        return max(-(-sum(n * c for n, c in left.items()) // capacity), sum(c for n, c in left.items() if 2 * n > capacity))
-
-    least, nodes = bound(counts), 0
+    least, nodes = fewest_bins(counts, capacity), 0
     stack = [(counts, [], 0)]
     while stack and fewest > least and nodes < max_nodes:
         left, plan, used = stack.pop()
         nodes += 1
-        if used + bound(left) >= fewest:
+        if used + fewest_bins(left, capacity) >= fewest:
             continue
         rest = best_fit(left, capacity)
         if used + sum(m for _, m in rest) < fewest:

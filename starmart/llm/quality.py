@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.expressions import let, pieces, text_or_empty
-from starmart.session import ensure_checkpoint_dir
+from starmart.session import ensure_checkpoint_dir, run_dir
 
 SPACE = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
@@ -135,4 +135,14 @@ def quality_report(docs: DataFrame) -> DataFrame:
     ensure_checkpoint_dir(docs.sparkSession)
     # stored, because both the limits and the verdicts read the measures
     measured = measure(docs).select("doc_id", "lang", "source", "quality").checkpoint()
-    return judge(measured).select("doc_id", "lang", "source", "quality.*")
+    columns = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    return judge(measured).select("doc_id", *[f"quality.{c}" for c in columns], "lang", "source")
+
+
+def keep_good(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that are kept, with all their columns."""
+    spark, path = docs.sparkSession, run_dir(docs.sparkSession, "measured-documents")
+    # whole rows travel inside one column, so their names cannot clash with those used here
+    rows = docs.select(F.struct("*").alias("row"), "text", "lang", "source")
+    measure(rows).drop("text").write.parquet(path)
+    return judge(spark.read.parquet(path)).where("quality.kept").select("row.*")

@@ -169,6 +169,16 @@ def mask_secrets(found: DataFrame) -> DataFrame:
     return found.withColumn("text", F.when(F.size("secrets") > 0, masked).otherwise(text))
 
 
+def without_secrets(docs: DataFrame) -> DataFrame:
+    """``docs`` with all its rows and columns and with its secrets masked; ``n_chars`` follows the text."""
+    masked = mask_secrets(find_secrets(docs.select(F.struct("*").alias("row"), "text")))
+    row = F.col("row").withField("text", F.col("text"))
+    if "n_chars" in docs.columns:
+        length = F.when(F.size("secrets") > 0, F.char_length("text")).otherwise(F.col("row.n_chars"))
+        row = row.withField("n_chars", length.cast(docs.schema["n_chars"].dataType))
+    return masked.select(row.alias("row")).select("row.*")
+
+
 def secret_report(docs: DataFrame) -> DataFrame:
     """Per document the number of secrets of each formed kind, a digest of those spans, and all spans."""
     spans = F.col("secrets")

@@ -132,6 +132,19 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -
     )
 
 
+def keep_one_per_group(docs: DataFrame) -> DataFrame:
+    """The row of ``docs`` with the smallest ``doc_id`` of each group, with all its columns.
+
+    Rows without ``doc_id`` cannot be told apart and all stay.
+    """
+    groups = near_duplicate_groups(docs).where("doc_id is not null")
+    rows = groups.groupBy("doc_id").agg(F.count("*").alias("n"), F.min("component_id").alias("named")).checkpoint()
+    others = rows.where("doc_id != named").select("doc_id")
+    repeated = rows.where("doc_id = named and n > 1").select("doc_id")
+    once = docs.join(others.unionByName(repeated), "doc_id", "left_anti")
+    return once.unionByName(docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(docs.columns)
+
+
 def near_duplicate_report(docs: DataFrame) -> DataFrame:
     """:func:`near_duplicate_groups` with the fingerprint as 16 hexadecimal digits."""
     text = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
