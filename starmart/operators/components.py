@@ -6,7 +6,7 @@ that value's least record, so a value shared by a million records yields a milli
 edges rather than all pairs.  Components are then found by the alternating
 large-star / small-star algorithm (Kiveris et al., "Connected Components in
 MapReduce and Beyond", 2014): each round is a pair of grouped joins over the edge
-list, rounds go on until the edges no longer change, and every round's edges are
+list, rounds go on until every component is a single star, and every round's edges are
 checkpointed to the shared folder so lineage stays short and a lost executor
 recomputes only one round.  The least neighbour of every node is stored before it is
 joined back: adaptive execution splits a hot node's rows only when neither side of the
@@ -55,10 +55,13 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return linked.unionByName(self_link).where(F.col("src") != F.col("dst")).distinct()
 
 
-def _state(edges: DataFrame) -> tuple:
-    """Number of edges and an order-free checksum of them."""
-    pair = F.xxhash64("src", "dst")
-    return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(pair), F.bit_xor(F.xxhash64(pair))).first())
+def _settled(edges: DataFrame) -> bool:
+    """Whether every node points to at most one other, which itself points nowhere."""
+    ends = edges.select(F.col("src").alias("node"), F.lit(1).alias("out"), F.lit(0).alias("into")).unionByName(
+        edges.select(F.col("dst").alias("node"), F.lit(0).alias("out"), F.lit(1).alias("into"))
+    )
+    ends = ends.groupBy("node").agg(F.sum("out").alias("out"), F.max("into").alias("into"))
+    return ends.where("out > 1 or out = 1 and into = 1").isEmpty()
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -67,14 +70,13 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     ``nodes`` has one column ``node``; ``edges`` has ``src`` and ``dst``.
     """
     ensure_checkpoint_dir(nodes.sparkSession)
-    current = edges.where(F.col("src") != F.col("dst")).distinct().checkpoint()
-    before, state = None, _state(current)
-    while state[0] and state != before:
+    down = edges.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
+    current = down.where("src != dst").distinct().checkpoint()
+    while not _settled(current):
         # one checkpoint after both steps keeps lineage to a single round
         current = _small_star(_large_star(current)).checkpoint()
-        before, state = state, _state(current)
-    # at the fixed point every edge points from a node to its component's least node
-    parent = current.groupBy("src").agg(F.min("dst").alias("component"))
+    # every edge now points from a node to its component's least node
+    parent = current.withColumnRenamed("dst", "component")
     return (
         nodes.join(parent, nodes["node"] == parent["src"], "left")
         .select("node", F.coalesce(F.col("component"), F.col("node")).alias("component"))
