@@ -65,6 +65,11 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, fingerprint long")
 
 
+def _spread(rows: DataFrame) -> DataFrame:
+    """Deal out few small rows to all tasks before each of them becomes many."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "fingerprint")
+
+
 def _without_bit(value: str, bits: int) -> F.Column:
     """All ``(bit, rest)`` of a value: its number with one of its low ``bits`` bits cleared."""
     masks = F.array(*[F.lit((1 << b) if b < 63 else -(1 << 63)) for b in range(bits)])
@@ -73,7 +78,7 @@ def _without_bit(value: str, bits: int) -> F.Column:
 
 def one_bit_links(prints: DataFrame) -> DataFrame:
     """``(src, dst)`` of distinct fingerprints that differ in exactly one bit."""
-    variants = prints.select("fingerprint", F.inline(_without_bit("fingerprint", 64)))
+    variants = _spread(prints).select("fingerprint", F.inline(_without_bit("fingerprint", 64)))
     pairs = variants.groupBy("bit", "rest").agg(F.min("fingerprint").alias("dst"), F.max("fingerprint").alias("src"))
     return pairs.where("src != dst").select("src", "dst")
 
@@ -83,7 +88,7 @@ def two_bit_links(grouped: DataFrame) -> DataFrame:
 
     ``grouped`` has every distinct ``fingerprint`` with its ``component`` so far.
     """
-    halves = grouped.select(
+    halves = _spread(grouped).select(
         "fingerprint",
         "component",
         F.inline(
