@@ -29,7 +29,7 @@ MAX_REPEATED_PERCENT = 50
 # all documents agree does not reject the first one that differs a little
 SPREADS = {"symbol_share": 0.02, "dup_line_share": 0.1, "repeat_share": 0.1, "word_length": 0.5}
 FENCE = 4.0
-LANGUAGE_WEIGHT = 200  # documents of its language that count beside a group's own
+LANGUAGE_WEIGHT = 50  # documents of its language that count beside a group's own
 
 
 def _repeated_words(words: Column) -> Column:

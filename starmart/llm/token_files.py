@@ -67,7 +67,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, flat, lengths in _decoded(batches):
             ids = np.split(flat.astype(np.int32), np.cumsum(lengths)[:-1])
-            columns = pa.array(row["doc_ids"], pa.int64()), pa.array(ids, pa.list_(pa.int32()))
+            columns = [pa.array(row["doc_ids"], pa.int64()), pa.array(ids, pa.list_(pa.int32()))]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids"])
 
     return spark.read.schema(FILE_SCHEMA).parquet(path).mapInArrow(expand, "doc_id long, ids array<int>")
