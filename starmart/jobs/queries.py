@@ -9,7 +9,8 @@ from starmart.operators import profiling
 from starmart.operators.cleaning import drop_sparse_rows as _drop_sparse_rows
 from starmart.operators.dedupe import dedupe_by_key as _dedupe_by_key
 from starmart.plans import labels, lake, model, places, reports
-from starmart.session import run_dir
+from starmart.session import run_dir, shared_dir
+from starmart.sources.lake import read_table, table_path, write_table
 from starmart.sources.tables import (
     AIRPORT_CODES,
     ARRIVAL_RECORDS,
@@ -297,6 +298,13 @@ def calendar_gap_fill(spark: SparkSession, input_dir: str) -> DataFrame:
     return reports.calendar_gap_fill(_fact(spark, input_dir))
 
 
+def _published(spark: SparkSession, name: str, dim: DataFrame) -> DataFrame:
+    """Write a dimension, replacing its earlier contents, and return it as written."""
+    path = table_path(f"{shared_dir(spark)}/dimensions", name)
+    write_table(dim, path)
+    return read_table(spark, path, dim.schema)
+
+
 def extract_label_list(spark: SparkSession, input_dir: str, marker: str = "I94PORT") -> DataFrame:
     """One code list (I94PORT by default) as numbered code and label pairs."""
     return labels.extract_label_list(_labels(spark, input_dir), marker)
@@ -304,22 +312,22 @@ def extract_label_list(spark: SparkSession, input_dir: str, marker: str = "I94PO
 
 def visa_dim(spark: SparkSession, input_dir: str) -> DataFrame:
     """The visa category dimension from the I94VISA code list."""
-    return labels.visa_dim(_labels(spark, input_dir))
+    return _published(spark, "visa_dim", labels.visa_dim(_labels(spark, input_dir)))
 
 
 def country_dim(spark: SparkSession, input_dir: str) -> DataFrame:
     """The country dimension from the I94CIT code list."""
-    return labels.country_dim(_labels(spark, input_dir))
+    return _published(spark, "country_dim", labels.country_dim(_labels(spark, input_dir)))
 
 
 def ports_dim(spark: SparkSession, input_dir: str) -> DataFrame:
     """The port dimension from the I94PORT code list."""
-    return labels.ports_dim(_labels(spark, input_dir))
+    return _published(spark, "ports_dim", labels.ports_dim(_labels(spark, input_dir)))
 
 
 def us_states_dim(spark: SparkSession, input_dir: str) -> DataFrame:
     """The state dimension from the I94ADDR code list."""
-    return labels.us_states_dim(_labels(spark, input_dir))
+    return _published(spark, "us_states_dim", labels.us_states_dim(_labels(spark, input_dir)))
 
 
 def port_city_state_split(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -330,12 +338,12 @@ def port_city_state_split(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def us_airports_dim(spark: SparkSession, input_dir: str) -> DataFrame:
     """Home-country airports with an IATA code and a state code from the region."""
-    return model.us_airports_dim(_airports(spark, input_dir))
+    return _published(spark, "us_airports_dim", model.us_airports_dim(_airports(spark, input_dir)))
 
 
 def demographics_dim(spark: SparkSession, input_dir: str) -> DataFrame:
     """City demographics with whole-number counts and a unique row id."""
-    return model.demographics_dim(_demographics(spark, input_dir))
+    return _published(spark, "demographics_dim", model.demographics_dim(_demographics(spark, input_dir)))
 
 
 def state_population_summary(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -1,24 +1,22 @@
 """Keep one row per key.
 
-Both operators aggregate with ``max_by``/``min_by`` instead of a window.  The
-aggregate combines map-side, so a key that holds a large share of the rows is
-reduced inside every map task before the shuffle, rather than landing whole in one
-reduce task as a ``row_number`` window would.
+Both operators number the rows of each key and keep the first.  Spark then keeps one
+row per key in every map task before the shuffle, so a key that holds a large share of
+the rows does not land whole in one reduce task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def _pick_by_key(df: DataFrame, keys: list[str], order_col: str, latest: bool, columns: list[str] | None) -> DataFrame:
     columns = columns or df.columns
-    carried = [c for c in columns if c not in keys]
-    pick = F.max_by if latest else F.min_by
-    payload = F.struct(*[F.col(f"`{c}`") for c in carried])
-    agg = df.groupBy(*keys).agg(pick(payload, F.col(order_col)).alias("__row"))
-    return agg.select(*[F.col(f"`{c}`") if c in keys else F.col(f"__row.`{c}`").alias(c) for c in columns])
+    order = F.col(order_col).desc_nulls_last() if latest else F.col(order_col).asc_nulls_last()
+    needed = [F.col(f"`{c}`") for c in dict.fromkeys([*columns, *keys, order_col])]
+    first = F.row_number().over(Window.partitionBy(*keys).orderBy(order))
+    return df.select(*needed, first.alias("__row")).where("__row = 1").select(*[F.col(f"`{c}`") for c in columns])
 
 
 def dedupe_by_key(
@@ -32,7 +30,7 @@ def dedupe_by_key(
 
     Rows tied on the key and the order column are treated as exact repeats, so either
     may be returned.  ``columns`` limits the carried columns; pass it when only a few
-    are needed, since pruning does not reach inside the aggregate.
+    are needed.
     """
     return _pick_by_key(df, keys or ["cicid"], order_col, latest, columns)
 

@@ -1,4 +1,4 @@
-"""Join helpers: NULL-safe key joins and size-checked lookups."""
+"""Join helpers: NULL-safe key joins and unique lookups."""
 
 from __future__ import annotations
 
@@ -7,14 +7,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Lookups at most this many rows are broadcast; larger ones take a shuffle join.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
 def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Join on ``keys`` where NULL equals NULL, keeping one copy of each key column."""
     if not keys:
-        return left.crossJoin(right) if how == "inner" else left.join(right, how=how)
+        raise ValueError("a join needs at least one key")
     r = right.select(*[F.col(f"`{c}`").alias(f"__r_{c}") if c in keys else F.col(f"`{c}`") for c in right.columns])
     cond = reduce(lambda a, b: a & b, [F.col(f"`{k}`").eqNullSafe(F.col(f"__r_{k}")) for k in keys])
     joined = left.join(r, cond, how)
@@ -31,13 +27,3 @@ def unique_lookup(dim: DataFrame, key: str, value: str, order_col: str | None =
     if order_col:
         return d.groupBy(key).agg(F.min_by(value, order_col).alias(value))
     return d.groupBy(key).agg(F.min(value).alias(value))
-
-
-def checked_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``dim`` only after checking its size; beyond ``max_rows`` leave the choice to Spark.
-
-    The check counts at most ``max_rows + 1`` rows of the small side, so it stops early
-    on a large input.  A lookup that turns out larger takes a shuffle join, which
-    adaptive execution may still convert once real sizes are known.
-    """
-    return F.broadcast(dim) if dim.limit(max_rows + 1).count() <= max_rows else dim

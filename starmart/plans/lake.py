@@ -122,17 +122,17 @@ def load_demographics(spark: SparkSession, demographics_csv: str, out_root: str)
 
 
 def quality_report(spark: SparkSession, lake_root: str) -> DataFrame:
-    """The 16 check rows of the eight tables, read back with their declared schemas.
+    """Check the eight tables, read back with their declared schemas, and return the 16 rows.
 
-    The report is evaluated once; nothing is raised here (see :func:`raise_on_failure`).
+    Every check is evaluated before the job fails: when any did not pass, the error
+    names all of them and holds the whole report as ``report``.
     """
     tables = {
         name: (read_table(spark, table_path(lake_root, name), schema), key)
         for name, (schema, key, _) in LAKE_TABLES.items()
     }
     report = check_report(tables)
-    rows = report.collect()
-    return spark.createDataFrame(rows, report.schema)
+    return raise_on_failure(spark.createDataFrame(report.collect(), report.schema))
 
 
 def raise_on_failure(report: DataFrame) -> DataFrame:
@@ -152,7 +152,7 @@ def build_lake(spark: SparkSession, inputs: LakeInputs, lake_root: str) -> DataF
     load_immigration(inputs.records, lake_root)
     load_airports(spark, inputs.airports_csv, lake_root)
     load_demographics(spark, inputs.demographics_csv, lake_root)
-    return raise_on_failure(quality_report(spark, lake_root))
+    return quality_report(spark, lake_root)
 
 
 def build_lake_report(spark: SparkSession, inputs: LakeInputs, lake_root: str) -> DataFrame:
@@ -261,10 +261,22 @@ def delivery_rows(records: DataFrame) -> DataFrame:
 
 
 def read_delivery_store(spark: SparkSession, root: str) -> DataFrame:
-    """The delivery-level fact store with its ``source_file`` column (delivery month dropped)."""
+    """The delivery-level fact store with its ``source_file`` column (delivery month dropped).
+
+    A refreshed month shows the corrected file alone; a file whose refresh has not
+    been completed is not shown at all.
+    """
     schema = T.StructType(schemas.FACT_SCHEMA.fields + [T.StructField("delivery_month", T.StringType()),
                                                         T.StructField("source_file", T.StringType())])
-    return read_table(spark, root, schema).select(*DELIVERY_COLUMNS)
+    rows = read_table(spark, root, schema)
+    # markers are named number=month=file, and the highest number of a month counts
+    refreshed = dict(m.split("=", 2)[1:] for m in sorted(list_markers(root, "_refreshed")))
+    pending = list_markers(root, "_refreshing") - set(refreshed.values())
+    for month, name in refreshed.items():
+        rows = rows.where(~F.col("delivery_month").eqNullSafe(month) | (F.col("source_file") == name))
+    if pending:
+        rows = rows.where(~F.coalesce(F.col("source_file"), F.lit("")).isin(*pending))
+    return rows.select(*DELIVERY_COLUMNS)
 
 
 def _loaded_files(root: str) -> set[str]:
@@ -348,17 +360,23 @@ def incremental_load_from_files(
 
 
 def refresh_month(records: DataFrame, root: str, month: str, corrected_file: str) -> DataFrame:
-    """Replace delivery month ``month`` in the store with ``corrected_file``'s fact rows.
+    """Show ``corrected_file``'s fact rows instead of all others of delivery month ``month``.
 
-    Only the month's own directory is rewritten (a static overwrite of that folder),
-    so every other month's files stay untouched and a rerun gives the same table.
-    Rows of the corrected file from another month are rejected.
+    The new rows are written to the file's own folder, hidden from readers until they
+    are complete; one marker then switches the month over.  A run that stops half-way
+    leaves the old month in place and can be repeated.  A file without rows for that
+    month raises ``ValueError`` and changes nothing.
     """
-    spark = records.sparkSession
     rows = delivery_rows(records.where(F.col("source_file") == corrected_file))
-    rows = rows.where(F.col("delivery_month") == month).drop("delivery_month")
-    rows.write.mode("overwrite").partitionBy("source_file").parquet(f"{root.rstrip('/')}/delivery_month={month}")
-    return read_delivery_store(spark, root)
+    if rows.where(F.col("delivery_month") == month).isEmpty():
+        raise ValueError(f"{corrected_file} has no rows for delivery month {month}")
+    shown = {m.split("=", 2)[2] for m in list_markers(root, "_refreshed")}
+    if corrected_file not in _loaded_files(root) | shown:
+        write_marker(root, "_refreshing", corrected_file)
+    load_delivery_file(records, root, corrected_file)
+    number = len(list_markers(root, "_refreshed"))
+    write_marker(root, "_refreshed", f"{number:08d}={month}={corrected_file}")
+    return read_delivery_store(records.sparkSession, root)
 
 
 # ---------------------------------------------------------------------------------

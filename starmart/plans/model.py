@@ -163,13 +163,12 @@ def star_join(
     or directly with ``bounded_lookups`` when their size is bounded by construction
     (code lists come from a fixed program text that does not grow with the data).
     """
-    from starmart.operators.joins import checked_broadcast
 
     out = fact
     for output, (lookup, fact_col, key) in lookups.items():
         value = [c for c in lookup.columns if c != key][0]
         small = lookup.select(F.col(key).alias(f"__k_{output}"), F.col(value).alias(output))
-        small = F.broadcast(small) if bounded_lookups else checked_broadcast(small)
+        small = F.broadcast(small) if bounded_lookups else small
         out = out.join(small, out[fact_col] == small[f"__k_{output}"], "left").drop(f"__k_{output}")
     return out
 

@@ -1,10 +1,8 @@
-"""Join helpers: NULL keys match each other, and broadcasts only follow a size check."""
+"""Join helpers: NULL keys match each other, and keys are required."""
 
-from starmart.operators.joins import checked_broadcast, null_safe_join, unique_lookup
+import pytest
 
-
-def _plan(df) -> str:
-    return df._jdf.queryExecution().analyzed().toString()
+from starmart.operators.joins import null_safe_join, unique_lookup
 
 
 def test_null_safe_join_matches_null_keys(spark):
@@ -15,10 +13,10 @@ def test_null_safe_join_matches_null_keys(spark):
     assert null_safe_join(left, right, ["k"]).columns == ["k", "x", "y"]
 
 
-def test_checked_broadcast_only_below_the_limit(spark):
-    small = spark.createDataFrame([(i,) for i in range(5)], "k int")
-    assert "broadcast" in _plan(checked_broadcast(small, max_rows=5)).lower()
-    assert "broadcast" not in _plan(checked_broadcast(small, max_rows=4)).lower()
+def test_a_join_without_keys_is_refused(spark):
+    one = spark.createDataFrame([(1,)], "k int")
+    with pytest.raises(ValueError):
+        null_safe_join(one, one, [])
 
 
 def test_unique_lookup_one_row_per_key(spark):

@@ -33,3 +33,11 @@ def test_components_on_a_long_chain(spark):
     assert all(comp[float(i)] == (0.0, n) for i in range(n))
     for i in range(10):
         assert comp[1000.0 + i] == (1000.0 + 2 * (i // 2), 2)
+
+
+def test_a_value_shared_by_most_records_makes_one_component(spark):
+    from starmart.operators.components import components_from_attributes
+
+    members = spark.range(3000).selectExpr("id as n", "if(id % 3 < 2, 'shared', concat('own', id)) as a", "id div 3000 as b")
+    rows = components_from_attributes(members.withColumn("b", members["b"].cast("string")).drop("b"), "n", ["a"]).collect()
+    assert {r.component_size for r in rows} == {2000, 1} and len(rows) == 3000

@@ -115,3 +115,48 @@ def test_reports_from_written_current_fact_equal_reports_from_raw(spark, raw):
         a = normalise([tuple(r) for r in report(raw).collect()])
         b = normalise([tuple(r) for r in report(current).collect()])
         assert a == b, report.__name__
+
+
+def test_refresh_with_a_wrong_file_changes_nothing(spark, raw):
+    root = run_dir(spark, "deliveries")
+    lake.load_delivery_files(raw.where(F.col("source_file") != "arrivals_2016_07_r2.sas7bdat"), root)
+    before = normalise([tuple(r) for r in lake.read_delivery_store(spark, root).collect()])
+    for name in ("absent.sas7bdat", "arrivals_2016_08.sas7bdat"):
+        with pytest.raises(ValueError):
+            lake.refresh_month(raw, root, "2016-07", name)
+        assert normalise([tuple(r) for r in lake.read_delivery_store(spark, root).collect()]) == before
+
+
+def test_a_refresh_that_stops_half_way_keeps_the_old_month(spark, raw, monkeypatch):
+    root, corrected = run_dir(spark, "deliveries"), "arrivals_2016_07_r2.sas7bdat"
+    lake.load_delivery_files(raw.where(F.col("source_file") != corrected), root)
+    before = lake.read_delivery_store(spark, root).count()
+    write = lake.write_marker
+
+    def stop(root, folder, name):
+        if folder == "_refreshed":
+            raise RuntimeError("stopped")
+        write(root, folder, name)
+
+    monkeypatch.setattr(lake, "write_marker", stop)
+    with pytest.raises(RuntimeError):
+        lake.refresh_month(raw, root, "2016-07", corrected)
+    assert lake.read_delivery_store(spark, root).count() == before
+    monkeypatch.undo()
+    files = lake.refresh_month(raw, root, "2016-07", corrected).select("source_file").distinct()
+    assert "arrivals_2016_07.sas7bdat" not in {r[0] for r in files.collect()}
+
+
+def test_quality_report_fails_after_reporting_every_check(spark):
+    from starmart import schemas
+    from starmart.operators.quality import QualityCheckError
+    from starmart.sources.lake import table_path, write_table
+
+    root = run_dir(spark, "lake")
+    for name, (schema, _, _) in lake.LAKE_TABLES.items():
+        write_table(spark.createDataFrame([], schema), table_path(root, name))
+    with pytest.raises(QualityCheckError) as failed:
+        lake.quality_report(spark, root)
+    rows = failed.value.report.collect()
+    assert len(rows) == 16 and sum(not r.passed for r in rows) == 8
+    assert schemas.FACT_SCHEMA == lake.LAKE_TABLES["immigration_fact"][0]

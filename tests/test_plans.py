@@ -41,7 +41,7 @@ def test_flagship_report_combines_map_side_and_scans_once(spark, sf001):
     plan = _plan(queries.monthly_arrivals(spark, sf001))
     assert plan.count("FileScan parquet") >= 1
     assert sum(1 for line in plan.splitlines() if "FileScan parquet" in line and "arrival_records" in line) == 1
-    assert "partial_max_by" in plan and "partial_count" in plan
+    assert "WindowGroupLimit" in plan and "partial_count" in plan
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 
