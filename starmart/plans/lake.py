@@ -22,6 +22,7 @@ from starmart.operators.cleaning import clean_table, log_cleaning
 from starmart.operators.dedupe import dedupe_by_key
 from starmart.operators.quality import QualityCheckError, check_report, failed_checks
 from starmart.plans import labels, model
+from starmart.sources.arrival_files import list_deliveries, read_arrival_files
 from starmart.sources.delimited import read_delimited
 from starmart.sources.lake import read_partition, read_table, table_path, write_table
 from starmart.sources.pointer import list_markers, read_pointer, write_marker, write_pointer
@@ -169,11 +170,14 @@ def publish_lake_snapshot(spark: SparkSession, inputs: LakeInputs, lake_root: st
 
     Readers resolve the current snapshot through the pointer file, which is replaced
     in one step; a failed build leaves the previous snapshot current and untouched.
+    Records with a landing time also give the snapshot its ``current_fact`` table.
     """
     snapshot = f"{lake_root.rstrip('/')}/snapshots/{uuid.uuid4().hex}"
     try:
         build_lake(spark, inputs, snapshot)
         failed = 0
+        if "landed_at" in inputs.records.columns:
+            write_current_fact(inputs.records, snapshot)
         write_pointer(lake_root, snapshot)
         published = True
     except QualityCheckError as err:
@@ -336,26 +340,16 @@ def incremental_fact_append(records: DataFrame, root: str) -> DataFrame:
     return read_delivery_store(spark, root)
 
 
-def incremental_load_from_files(
-    spark: SparkSession, location: str, root: str, pattern: str = "*.sas7bdat"
-) -> DataFrame:
-    """Load every delivery file under ``location`` not yet recorded, one file at a time.
+def incremental_load_from_files(spark: SparkSession, location: str, root: str, pattern: str | None = None) -> DataFrame:
+    """Load every delivery under ``location`` not yet recorded, one at a time, oldest first.
 
-    Files are listed by Spark (paths and modification times only, one row per file)
-    and taken oldest first; each new file is decoded on its own and written into its
-    own partition, so the work of a run is proportional to the new files, not to
-    everything delivered so far.  Returns the stored fact.
+    Spark skips the files of all other deliveries, so the work of a run is proportional
+    to the new ones, not to everything delivered so far.  Returns the stored fact.
     """
-    from starmart.sources.arrival_files import read_arrival_files
-
-    listing = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(location)
-    files = listing.select("path", "modificationTime").orderBy("modificationTime", "path").collect()
     done = _loaded_files(root)
-    for f in files:
-        name = f.path.rsplit("/", 1)[-1]
-        if name in done:
-            continue
-        load_delivery_file(read_arrival_files(spark, f.path, pattern=pattern), root, name)
+    for name in list_deliveries(spark, location, pattern):
+        if name not in done:
+            load_delivery_file(read_arrival_files(spark, location, pattern=pattern), root, name)
     return read_delivery_store(spark, root)
 
 
