@@ -1,12 +1,10 @@
 """Find training texts that contain benchmark items, copied or edited.
 
-Word triples of the benchmark items are the seeds.  A first pass counts in how many
-texts each seed occurs; only the rarer half of every item's own seeds is kept, so every
-item stays searchable however common its wording is.  A second pass looks the kept
-seeds up in each text.  Where one is found, the stretch of text around it is aligned
-with the item by Smith-Waterman over words, which tolerates replaced, added and missing
-words, and the item counts as contained when the alignment reaches ``MIN_SCORE`` of a
-perfect one.
+Every stretch of text that shares word pairs with an item is aligned with it by
+Smith-Waterman over words, which tolerates replaced, added and missing words, and the
+item counts as contained when the alignment reaches ``MIN_SCORE`` of a perfect one.
+Stretches are passed over only if they share too few pairs or words with the item for
+any alignment to reach that score, so nothing is missed, however the edits are spread.
 
 The benchmark is the query set: it is sent to the tasks in blocks of bounded size, and
 each block is held against all texts.  Texts never leave the task that reads them.
@@ -17,17 +15,18 @@ chance.  NULL and empty texts contain nothing; repeated rows are reported alike.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 from functools import reduce
-from itertools import islice, repeat
+from itertools import groupby, islice, repeat
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SEED_WORDS = 3
 MIN_WORDS = 8
 MIN_SCORE = 0.6
 BLOCK_ITEMS = 20_000
@@ -35,8 +34,8 @@ MATCH, MISMATCH, GAP = 2, -1, -1
 _WORD = re.compile(r"[^\W_]+")
 
 
-class SeedIndex:
-    """One block of benchmark items as word numbers, with the positions of their seeds."""
+class PairIndex:
+    """One block of benchmark items as word numbers, with the word pairs of each."""
 
     def __init__(self, items: list[tuple[int, str]]):
         self.vocabulary: dict[str, int] = {}
@@ -46,34 +45,40 @@ class SeedIndex:
             if len(words) >= MIN_WORDS:
                 numbers = [self.vocabulary.setdefault(w, len(self.vocabulary)) for w in words]
                 self.items.append((item_id, np.array(numbers, np.int64)))
-        keys = [self.seeds(words)[1] for _, words in self.items]
-        owner = np.repeat(np.arange(len(keys)), [len(k) for k in keys])
-        offset = np.concatenate([np.arange(len(k)) for k in keys]) if keys else np.zeros(0, np.int64)
-        flat = np.concatenate(keys) if keys else np.zeros(0, np.int64)
-        order = np.argsort(flat, kind="stable")
-        self.keys, self.owner, self.offset = flat[order], owner[order], offset[order]
+        self.lengths = np.array([len(words) for _, words in self.items], np.int64)
+        keys = np.concatenate([np.zeros(0, np.int64), *(self.pairs(words)[1] for _, words in self.items)])
+        order = np.argsort(keys, kind="stable")
+        self.keys, self.owner = keys[order], np.repeat(np.arange(len(self.items)), self.lengths - 1)[order]
+        # an alignment with m matches and e errors scores at most 2m - e and holds at least m - e - 1 pairs
+        self.least_pairs = np.array([math.ceil((MATCH * MIN_SCORE - 1) * n - 1) for n in self.lengths], np.int64)
 
     def numbers(self, text: str | None) -> np.ndarray:
         """Word numbers of a text, -1 for words that no item has."""
         words = _WORD.findall((text or "").lower())
         return np.fromiter(map(self.vocabulary.get, words, repeat(-1)), np.int64, len(words))
 
-    def seeds(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Positions and keys of the word sequences that could be seeds."""
-        n = max(0, len(numbers) - SEED_WORDS + 1)
-        windows = [numbers[i : i + n] for i in range(SEED_WORDS)]
-        at = np.flatnonzero(np.logical_and.reduce([w >= 0 for w in windows]))
-        size = len(self.vocabulary) + 1
-        return at, reduce(lambda key, w: key * size + w[at], windows, np.zeros(len(at), np.int64))
-
-    def keep_rare(self, texts_with: dict[int, int]) -> None:
-        """Keep each item's seeds that occur in no more texts than its median seed."""
-        spread = np.array([texts_with.get(k, 0) for k in self.keys.tolist()], np.int64)
-        keep = np.zeros(len(self.keys), bool)
-        order = np.argsort(self.owner, kind="stable")
-        for mine in np.split(order, np.flatnonzero(np.diff(self.owner[order])) + 1) if len(order) else []:
-            keep[mine] = spread[mine] <= np.median(spread[mine])
-        self.keys, self.owner, self.offset = self.keys[keep], self.owner[keep], self.offset[keep]
+    def pairs(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Positions and keys of the neighbouring words that items have."""
+        at = np.flatnonzero((numbers[:-1] >= 0) & (numbers[1:] >= 0))
+        return at, numbers[at] * (len(self.vocabulary) + 1) + numbers[at + 1]
+
+    def stretches(self, numbers: np.ndarray) -> Iterator[tuple[int, int]]:
+        """``(item, first_word)`` of the stretches, four items long, that share enough pairs with an item.
+
+        An alignment that reaches ``MIN_SCORE`` spans less than two lengths of its item.
+        Stretches start every two lengths, so one of them holds it whole.
+        """
+        at, keys = self.pairs(numbers)
+        low, high = np.searchsorted(self.keys, keys, "left"), np.searchsorted(self.keys, keys, "right")
+        n = high - low
+        owner = self.owner[np.repeat(high - np.cumsum(n), n) + np.arange(n.sum())]
+        block = np.repeat(at, n) // (2 * self.lengths[owner])
+        # each pair lies in the stretch that starts at its block and in the one before
+        places = owner * (len(numbers) + 1) + block
+        places, shared = np.unique(np.concatenate([places, places[block > 0] - 1]), return_counts=True)
+        owner, block = np.divmod(places, len(numbers) + 1)
+        enough = shared >= self.least_pairs[owner]
+        yield from zip(owner[enough].tolist(), (2 * self.lengths[owner] * block)[enough].tolist(), strict=True)
 
 
 def align(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
@@ -92,35 +97,27 @@ def align(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
     return best, end
 
 
-def contained_items(index: SeedIndex, text: str | None) -> Iterator[tuple[int, float, int, int]]:
+def contained_items(index: PairIndex, text: str | None) -> Iterator[tuple[int, float, int, int]]:
     """``(item_id, score, first_word, last_word)`` of each item that the text contains."""
     numbers = index.numbers(text)
-    at, keys = index.seeds(numbers)
-    low, high = np.searchsorted(index.keys, keys, "left"), np.searchsorted(index.keys, keys, "right")
-    hits = np.flatnonzero(high > low)
-    places: dict[int, set[int]] = {}
-    for i in hits:
-        for k in range(low[i], high[i]):
-            item = int(index.owner[k])
-            half = len(index.items[item][1]) // 2
-            # seeds of one copy start it at nearly the same word, and share a window
-            places.setdefault(item, set()).add(int(at[i] - index.offset[k]) // half)
-    for item, starts in places.items():
+    for item, places in groupby(index.stretches(numbers), itemgetter(0)):
         item_id, words = index.items[item]
-        half, best = len(words) // 2, (0, 0, 0)
-        for start in sorted(starts):
-            first = max(0, (start - 1) * half)
-            window = numbers[first : (start + 2) * half + len(words)]
-            score, end = align(words, window)
+        perfect, best = MATCH * len(words), (0, 0, 0)
+        for _, first in places:
+            stretch = numbers[first : first + 4 * len(words)]
+            # each word of the item that the stretch has can match once at most
+            if MATCH * np.isin(words, stretch).sum() < MIN_SCORE * perfect:
+                continue
+            score, end = align(words, stretch)
             if score > best[0]:
                 best = score, first, end
-                if score == MATCH * len(words):
+                if score == perfect:
                     break
         score, first, end = best
-        if score >= MIN_SCORE * MATCH * len(words):
+        if score >= MIN_SCORE * perfect:
             # the same alignment read backwards ends where it starts
             _, back = align(words[::-1], numbers[first : first + end][::-1])
-            yield item_id, score / (MATCH * len(words)), first + end - back, first + end - 1
+            yield item_id, score / perfect, first + end - back, first + end - 1
 
 
 def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
@@ -129,30 +126,11 @@ def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
         yield block
 
 
-def _rare_seeds(texts: DataFrame, index: SeedIndex) -> SeedIndex:
-    """``index`` with the rarer seeds of each item, after counting all seeds in ``texts``."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n = np.zeros(len(index.keys), np.int64)
-        for batch in batches:
-            for text in batch["text"]:
-                keys = np.unique(index.seeds(index.numbers(text.as_py()))[1])
-                at = np.minimum(np.searchsorted(index.keys, keys), len(n) - 1)
-                n[at[index.keys[at] == keys]] += 1
-        seen = np.flatnonzero(n)
-        yield pa.RecordBatch.from_arrays([pa.array(index.keys[seen]), pa.array(n[seen])], ["seed", "n"])
-
-    # at most one number per seed of the block
-    counts = texts.select("text").mapInArrow(count, "seed long, n long").groupBy("seed").agg(F.sum("n").alias("n"))
-    index.keep_rare({r["seed"]: r["n"] for r in counts.collect()})
-    return index
-
-
-def _indexes(docs: DataFrame, benchmark: DataFrame) -> Iterator[SeedIndex]:
+def _indexes(benchmark: DataFrame) -> Iterator[PairIndex]:
     for block in _blocks(benchmark):
-        index = SeedIndex(block)
+        index = PairIndex(block)
         if index.items:
-            yield _rare_seeds(docs, index)
+            yield index
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -166,7 +144,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     types = [pa.int64(), pa.int64(), pa.float64(), pa.int32(), pa.int32()]
     schema = "doc_id long, item_id long, score double, first_word int, last_word int"
 
-    def search(index: SeedIndex) -> DataFrame:
+    def search(index: PairIndex) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 rows = [
@@ -179,18 +157,18 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
         return texts.mapInArrow(run, schema)
 
-    found = [search(index) for index in _indexes(docs, benchmark)]
+    found = [search(index) for index in _indexes(benchmark)]
     return reduce(DataFrame.unionByName, found) if found else docs.sparkSession.createDataFrame([], schema)
 
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose text contains no benchmark item, with all their columns."""
 
-    def clean(rows: DataFrame, index: SeedIndex) -> DataFrame:
+    def clean(rows: DataFrame, index: PairIndex) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 yield batch.filter(pa.array([next(contained_items(index, t.as_py()), None) is None for t in batch["text"]], pa.bool_()))
 
         return rows.mapInArrow(run, docs.schema)
 
-    return reduce(clean, _indexes(docs, benchmark), docs)
+    return reduce(clean, _indexes(benchmark), docs)

@@ -165,6 +165,36 @@ def test_copied_and_edited_items_are_found(spark):
     assert sorted(r.doc_id for r in decontaminate.without_contaminated(frame, benchmark).collect()) == [2, 3, 4, 5]
 
 
+def test_evenly_edited_copies_are_found(spark):
+    rng = random.Random(4)
+    words = [f"w{i}" for i in range(5000)]
+    item = rng.sample(words, 20)
+    replaced = ["new" if i % 6 == 5 else w for i, w in enumerate(item)]
+    added = [x for i, w in enumerate(item) for x in ([w, "new"] if i % 2 else [w])]
+    docs = [(i, " ".join(rng.choices(words, k=100) + x + rng.choices(words, k=50))) for i, x in enumerate([replaced, added])]
+    benchmark = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    found = decontaminate.contaminated(spark.createDataFrame(docs, "doc_id long, text string"), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id, r.score) for r in found) == [(0, 7, 0.775), (1, 7, 0.775)]
+
+
+def test_no_alignment_is_passed_over():
+    rng = random.Random(6)
+    words = [f"w{i}" for i in range(40)]
+    items = [(i, " ".join(rng.choices(words, k=rng.randint(8, 30)))) for i in range(20)]
+    index, n_found = decontaminate.PairIndex(items), 0
+    for _ in range(200):
+        # a copy with words replaced, added and left out at random
+        rate, copy = rng.uniform(0, 0.5), []
+        for w in rng.choice(items)[1].split():
+            copy += [w] if rng.random() > rate else rng.choice([["x"], [w, "x"], []])
+        text = " ".join(rng.choices(words, k=rng.randrange(90)) + copy + rng.choices(words, k=rng.randrange(90)))
+        scores = {i: decontaminate.align(x, index.numbers(text))[0] / (2 * len(x)) for i, x in index.items}
+        expected = {i: s for i, s in scores.items() if s >= decontaminate.MIN_SCORE}
+        assert {i: s for i, s, _, _ in decontaminate.contained_items(index, text)} == expected
+        n_found += len(expected)
+    assert n_found > 50
+
+
 def test_likelihood_equals_a_sum_over_all_state_paths():
     rng = np.random.default_rng(3)
     states, classes = markov_model.STATES, markov_model.CLASSES + 1
