@@ -9,8 +9,9 @@ any alignment to reach that score, so nothing is missed, however the edits are s
 The benchmark is the query set: it is sent to the tasks in blocks of bounded size, and
 each block is held against all texts.  Texts never leave the task that reads them.
 
-Items of fewer than ``MIN_WORDS`` words are left out, since such wording recurs by
-chance.  NULL and empty texts contain nothing; repeated rows are reported alike.
+Items of fewer than ``MIN_WORDS`` words count only where they stand whole and
+unchanged, since parts of such wording recur by chance.  In scripts written without
+blanks between words, each character counts as a word.  NULL and empty texts contain nothing; repeated rows are reported alike.
 """
 
 from __future__ import annotations
@@ -32,6 +33,18 @@ MIN_SCORE = 0.6
 BLOCK_ITEMS = 20_000
 MATCH, MISMATCH, GAP = 2, -1, -1
 _WORD = re.compile(r"[^\W_]+")
+# Thai, Lao, Burmese, Khmer, kana and Chinese characters
+_UNSPACED = (
+    r"\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u31f0-\u31ff"
+    r"\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff"
+)
+_WORD_OR_CHARACTER = re.compile(rf"[^\W_{_UNSPACED}]+|(?=\w)[{_UNSPACED}]")
+
+
+def split_words(text: str | None) -> list[str]:
+    """Lower-case words of a text, and the single characters of scripts without blanks."""
+    text = (text or "").lower()
+    return (_WORD if text.isascii() else _WORD_OR_CHARACTER).findall(text)
 
 
 class PairIndex:
@@ -39,22 +52,33 @@ class PairIndex:
 
     def __init__(self, items: list[tuple[int, str]]):
         self.vocabulary: dict[str, int] = {}
-        self.items = []
+        self.items, short = [], []
         for item_id, text in items:
-            words = _WORD.findall((text or "").lower())
-            if len(words) >= MIN_WORDS:
-                numbers = [self.vocabulary.setdefault(w, len(self.vocabulary)) for w in words]
+            numbers = [self.vocabulary.setdefault(w, len(self.vocabulary)) for w in split_words(text)]
+            if len(numbers) >= MIN_WORDS:
                 self.items.append((item_id, np.array(numbers, np.int64)))
+            elif numbers:
+                short.append((item_id, numbers))
         self.lengths = np.array([len(words) for _, words in self.items], np.int64)
         keys = np.concatenate([np.zeros(0, np.int64), *(self.pairs(words)[1] for _, words in self.items)])
         order = np.argsort(keys, kind="stable")
         self.keys, self.owner = keys[order], np.repeat(np.arange(len(self.items)), self.lengths - 1)[order]
         # an alignment with m matches and e errors scores at most 2m - e and holds at least m - e - 1 pairs
         self.least_pairs = np.array([math.ceil((MATCH * MIN_SCORE - 1) * n - 1) for n in self.lengths], np.int64)
+        # short items form a tree of words: a step leads from a node, by a word, to the next node
+        steps: dict[int, int] = {}
+        self.ends: dict[int, list[int]] = {}
+        for item_id, numbers in short:
+            node = 0
+            for word in numbers:
+                node = steps.setdefault(node * (len(self.vocabulary) + 1) + word, len(steps) + 1)
+            self.ends.setdefault(node, []).append(item_id)
+        self.steps = np.array(sorted(steps), np.int64)
+        self.nodes = np.array([steps[k] for k in self.steps.tolist()], np.int64)
 
     def numbers(self, text: str | None) -> np.ndarray:
         """Word numbers of a text, -1 for words that no item has."""
-        words = _WORD.findall((text or "").lower())
+        words = split_words(text)
         return np.fromiter(map(self.vocabulary.get, words, repeat(-1)), np.int64, len(words))
 
     def pairs(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -80,6 +104,20 @@ class PairIndex:
         enough = shared >= self.least_pairs[owner]
         yield from zip(owner[enough].tolist(), (2 * self.lengths[owner] * block)[enough].tolist(), strict=True)
 
+    def short_items(self, numbers: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """``(item_id, first_word, last_word)`` of each short item, where it first stands whole."""
+        at, node = np.arange(len(numbers)), np.zeros(len(numbers), np.int64)
+        for last in range(MIN_WORDS - 1 if len(self.steps) else 0):
+            inside = at + last < len(numbers)
+            at, node = at[inside], node[inside]
+            keys = node * (len(self.vocabulary) + 1) + numbers[at + last]
+            step = np.minimum(np.searchsorted(self.steps, keys), len(self.steps) - 1)
+            found = self.steps[step] == keys
+            at, node = at[found], self.nodes[step[found]]
+            for end, i in zip(*np.unique(node, return_index=True), strict=True):
+                for item_id in self.ends.get(int(end), ()):
+                    yield item_id, int(at[i]), int(at[i]) + last
+
 
 def align(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
     """Best Smith-Waterman score of ``item`` in ``text`` and the text position where it ends."""
@@ -100,6 +138,8 @@ def align(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
 def contained_items(index: PairIndex, text: str | None) -> Iterator[tuple[int, float, int, int]]:
     """``(item_id, score, first_word, last_word)`` of each item that the text contains."""
     numbers = index.numbers(text)
+    for item_id, first, last in index.short_items(numbers):
+        yield item_id, 1.0, first, last
     for item, places in groupby(index.stretches(numbers), itemgetter(0)):
         item_id, words = index.items[item]
         perfect, best = MATCH * len(words), (0, 0, 0)
@@ -128,9 +168,7 @@ def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
 
 def _indexes(benchmark: DataFrame) -> Iterator[PairIndex]:
     for block in _blocks(benchmark):
-        index = PairIndex(block)
-        if index.items:
-            yield index
+        yield PairIndex(block)
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

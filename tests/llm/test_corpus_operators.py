@@ -177,6 +177,18 @@ def test_evenly_edited_copies_are_found(spark):
     assert sorted((r.doc_id, r.item_id, r.score) for r in found) == [(0, 7, 0.775), (1, 7, 0.775)]
 
 
+def test_short_items_and_scripts_without_blanks(spark):
+    # made-up questions: short ones count when whole, a long Chinese one also when edited
+    items = [(1, "Who wrote Faust?"), (2, "谁写了红楼梦？"), (3, "中国最长的河流叫什么名字？"), (4, "Faust"), (5, "?"), (6, "who wrote faust")]
+    docs = [(1, "He asked: who wrote\nFaust, and when"), (2, "Who wrote it"), (3, "有人问谁写了红楼梦。"), (4, "谁写了西游记"), (5, "请问中国最长的江流叫什么名字呢"), (6, "who wrote")]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    frame = spark.createDataFrame(docs, "doc_id long, text string")
+    found = {(r.doc_id, r.item_id): (r.score, r.first_word, r.last_word) for r in decontaminate.contaminated(frame, benchmark).collect()}
+    assert found.pop((5, 3))[1:] == (2, 13)
+    assert found == {(1, 1): (1, 2, 4), (1, 6): (1, 2, 4), (1, 4): (1, 4, 4), (3, 2): (1, 3, 8)}
+    assert sorted(r.doc_id for r in decontaminate.without_contaminated(frame, benchmark).collect()) == [2, 4, 6]
+
+
 def test_no_alignment_is_passed_over():
     rng = random.Random(6)
     words = [f"w{i}" for i in range(40)]
