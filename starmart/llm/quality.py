@@ -56,7 +56,7 @@ def measure(docs: DataFrame) -> DataFrame:
     text = text_or_empty()
     squeezed = F.translate(text, SPACE, "")
     words = pieces(text, "[\\x20\\x09-\\x0D]+")
-    lines = F.filter(F.split(text, "\n"), lambda x: F.trim(F.lit(SPACE), x) != "")
+    lines = F.filter(F.split(text, "\n"), lambda x: F.trim(x, F.lit(SPACE)) != "")
     counts = let(
         words,
         lambda w: F.struct(

@@ -33,6 +33,14 @@ def test_quality_measures_equal_a_count_by_hand(odd_documents, texts):
         assert not (r.base_failed and r.kept)
 
 
+def test_blank_lines_are_no_repeated_lines(spark):
+    paragraphs = [" ".join(f"w{i}x{j}" for j in range(10)) for i in range(12)]
+    texts = ["\n\n".join(paragraphs), "\n \t\n\r\n\n \t\n".join([*paragraphs, paragraphs[0]]), "\n\n \n \n"]
+    rows = spark.createDataFrame([(i, t, "en", "web") for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string")
+    found = {r.doc_id: tuple(r)[1:6] for r in quality.quality_report(rows).collect()}
+    assert found == {i: measures(t) for i, t in enumerate(texts)} and [found[i][3] for i in range(3)] == [0, 1, 0]
+
+
 def test_limits_follow_each_source(spark):
     rng = random.Random(1)
     # made-up sources: one writes a symbol after a third of its words, the other hardly any
