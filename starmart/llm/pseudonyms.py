@@ -28,14 +28,16 @@ FIRST_DAY, LAST_DAY = dt.date(1900, 1, 1).toordinal(), dt.date(2099, 12, 31).too
 
 KINDS = ["card", "date", "email", "ip", "phone"]
 _EMAIL = re.compile(r"[\w.%+-]+(?=@[\w-]+(?:\.[\w-]+)+)")
-_NUMBER = re.compile(
+_FORMS = (
     r"(?<![\w.])(?:"
     r"(?P<date>\d{4}-\d\d-\d\d)"
     r"|(?P<ip>\d{1,3}(?:\.\d{1,3}){3})"
-    r"|(?P<card>\d(?:[ -]?\d){12,18})"
     r"|(?P<phone>(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)[ .-]?|\d{3}[.-])\d{3}[ .-]\d{4})"
     r")(?!\w|[.-]\d)"
 )
+_FORM = re.compile(_FORMS)
+_NUMBER = re.compile(_FORMS + r"|(?<![\w.])(?P<card>\d(?:[ -]?\d){12,18})(?!\w|\.\d)")
+_CARD_GROUP = re.compile(r"[ -]?(\d{4,19})(?!\w|\.\d)")
 
 
 def permute(value: int, size: int, key: bytes, label: str, inverse: bool = False) -> int:
@@ -119,7 +121,42 @@ def _email(value: str, move: Callable[[int, int, str], int]) -> str | None:
     return "".join(reversed(out))
 
 
-_REPLACE = {"card": _card, "phone": _phone, "ip": _ip, "date": _date}
+_REPLACE = {"phone": _phone, "ip": _ip, "date": _date}
+
+
+def _value_at(text: str, start: int, move: Callable[[int, int, str], int]) -> tuple[str, str, int] | None:
+    """Kind, pseudonym and end of the valid value that starts at ``start``, whatever digits follow it."""
+    if match := _FORM.match(text, start):
+        new = _REPLACE[match.lastgroup](match[0], move)
+        if new is not None:
+            return match.lastgroup, new, match.end()
+    end, n_digits = start, 0
+    while n_digits < 19 and (group := _CARD_GROUP.match(text, end)):
+        end, n_digits = group.end(), n_digits + len(group[1])
+        if 13 <= n_digits <= 19 and (new := _card(text[start:end], move)):
+            return "card", new, end
+    return None
+
+
+def _replace_numbers(text: str, counts: dict[str, int], move: Callable[[int, int, str], int]) -> str:
+    out, done, at = [], 0, 0
+    while match := _NUMBER.search(text, at):
+        start, found = match.start(), None
+        # a long row of digits can hold a value beside other numbers, so each group may start one
+        for group in re.finditer(r"(?:^|(?<=[ -]))\d", match[0]) if match["card"] else [None]:
+            start = match.start() + (group.start() if group else 0)
+            if found := _value_at(text, start, move):
+                break
+        if not found and match["card"] and (new := _card(match[0], move)):
+            start, found = match.start(), ("card", new, match.end())
+        if found:
+            kind, new, at = found
+            counts[kind] += 1
+            out += [text[done:start], new]
+            done = at
+        else:
+            at = match.end() if match["card"] else match.start() + 1
+    return "".join(out) + text[done:]
 
 
 def pseudonymise(text: str, key: bytes, inverse: bool = False) -> tuple[str, dict[str, int]]:
@@ -129,16 +166,11 @@ def pseudonymise(text: str, key: bytes, inverse: bool = False) -> tuple[str, dic
     def move(value: int, size: int, label: str) -> int:
         return permute(value, size, key, label, inverse)
 
-    def number(match: re.Match) -> str:
-        new = _REPLACE[match.lastgroup](match[0], move)
-        counts[match.lastgroup] += new is not None
-        return match[0] if new is None else new
-
     def email(match: re.Match) -> str:
         counts["email"] += 1
         return _email(match[0], move)
 
-    text = _NUMBER.sub(number, text)
+    text = _replace_numbers(text, counts, move)
     return (_EMAIL.sub(email, text) if "@" in text else text), counts
 
 

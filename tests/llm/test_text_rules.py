@@ -127,6 +127,20 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert {r.doc_id: r.text for r in rows.collect()} == {1: new, None: new, 2: None}
 
 
+def test_values_beside_other_numbers_are_replaced():
+    key = b"test key"
+    # made-up personal data
+    card, phone = (pseudonyms.pseudonymise(x, key)[0] for x in ("4111 1111 1111 1111", "555-123-4567"))
+    for around in ("{} 12/27", "{} 123", "{}-123", "{} 2027", "27 {}", "no. 3 {} 1 2", "{}"):
+        assert pseudonyms.pseudonymise(around.format("4111 1111 1111 1111"), key)[0] == around.format(card)
+    for around in ("{} 2024", "1985 {}", "{} 1999 12", "{} 2021", "{} 2022", "{} 2023"):
+        assert pseudonyms.pseudonymise(around.format("555-123-4567"), key)[0] == around.format(phone)
+    both = "4111 1111 1111 1111 555-123-4567 4111 1111 1111 1111 12/27"
+    assert pseudonyms.pseudonymise(both, key) == (f"{card} {phone} {card} 12/27", {"card": 2, "date": 0, "email": 0, "ip": 0, "phone": 1})
+    unchanged = "4111 1111 1111 1112 12/27, 1 2 3 4 5 6 7 8 9 10 11 12"
+    assert pseudonyms.pseudonymise(unchanged, key)[0] == unchanged
+
+
 def test_chat_text_gives_every_turn_back(spark, odd):
     # made-up turns that imitate the template
     turns = [(1, 0, "user", "a <| \\ <\\| <|end|>"), (1, 1, "user", "\\<|start|>x<|text|>"), (1, 2, "assistant", "<"), (1, 3, "assistant", None)]
