@@ -8,6 +8,11 @@ keeps the punctuation of the original, and is the same wherever the same value o
 however it is punctuated, so documents stay linked.  With the key the permutation can
 be undone; without it the original cannot be found by trying all values.
 
+Dates are written in numbers with a four-digit year, first or last, and ``-``, ``/`` or
+``.`` between the parts.  03/04/1985 is read day first, 03/14/1985 month first; only the
+latter cannot be undone, as its pseudonym may read either way.  Phones are grouped 3-3-4,
+or start with ``+`` and a country code and are grouped in any way.
+
 A NULL text stays NULL and an empty one empty; repeated rows change alike.
 """
 
@@ -28,11 +33,16 @@ FIRST_DAY, LAST_DAY = dt.date(1900, 1, 1).toordinal(), dt.date(2099, 12, 31).too
 
 KINDS = ["card", "date", "email", "ip", "phone"]
 _EMAIL = re.compile(r"[\w.%+-]+(?=@[\w-]+(?:\.[\w-]+)+)")
+_DATE = "|".join(rf"\d{{4}}{s}\d\d{s}\d\d|\d\d?{s}\d\d?{s}\d{{4}}" for s in ("-", "/", r"\."))
+_TEN_DIGITS = r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)[ .-]?|\d{3}[.-])\d{3}[ .-]\d{4}"
+# up to 15 digits; a zero in brackets is dialled inside the country only
+_INTERNATIONAL = r"\+\d(?:(?:\(0\)|[ ()./-]){0,3}+\d){7,14}"
+_COUNTRY = re.compile(r"1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}")
 _FORMS = (
     r"(?<![\w.])(?:"
-    r"(?P<date>\d{4}-\d\d-\d\d)"
+    rf"(?P<date>{_DATE})"
     r"|(?P<ip>\d{1,3}(?:\.\d{1,3}){3})"
-    r"|(?P<phone>(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)[ .-]?|\d{3}[.-])\d{3}[ .-]\d{4})"
+    rf"|(?P<phone>{_TEN_DIGITS}|{_INTERNATIONAL})"
     r")(?!\w|[.-]\d)"
 )
 _FORM = re.compile(_FORMS)
@@ -83,9 +93,11 @@ def _card(value: str, move: Callable[[int, int, str], int]) -> str | None:
 
 
 def _phone(value: str, move: Callable[[int, int, str], int]) -> str | None:
+    value = value.replace("(0)", "(o)")
     digits = re.sub(r"\D", "", value)
-    # the country code stays, the ten digits after it are the subscriber's
-    return _refill(value, digits[:-10] + str(move(int(digits[-10:]), 10**10, "phone")).zfill(10))
+    # the country code stays, the digits after it are the subscriber's
+    n = 10 if re.fullmatch(_TEN_DIGITS, value) else len(digits) - _COUNTRY.match(digits).end()
+    return _refill(value, digits[:-n] + str(move(int(digits[-n:]), 10**n, "phone")).zfill(n)).replace("(o)", "(0)")
 
 
 def _ip(value: str, move: Callable[[int, int, str], int]) -> str | None:
@@ -96,13 +108,20 @@ def _ip(value: str, move: Callable[[int, int, str], int]) -> str | None:
 
 
 def _date(value: str, move: Callable[[int, int, str], int]) -> str | None:
+    separator = re.search(r"\D", value)[0]
+    parts = value.split(separator)
+    # places of year, month and day
+    order = (0, 1, 2) if len(parts[0]) == 4 else (2, 0, 1) if int(parts[1]) > 12 else (2, 1, 0)
     try:
-        day = dt.date.fromisoformat(value).toordinal()
+        day = dt.date(*(int(parts[i]) for i in order)).toordinal()
     except ValueError:
         return None
     if not FIRST_DAY <= day <= LAST_DAY:
         return None
-    return dt.date.fromordinal(FIRST_DAY + move(day - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, "date")).isoformat()
+    new = dt.date.fromordinal(FIRST_DAY + move(day - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, "date"))
+    for i, number in zip(order, (new.year, new.month, new.day), strict=True):
+        parts[i] = str(number).zfill(len(parts[i]))
+    return separator.join(parts)
 
 
 def _email(value: str, move: Callable[[int, int, str], int]) -> str | None:

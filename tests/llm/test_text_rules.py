@@ -141,6 +141,27 @@ def test_values_beside_other_numbers_are_replaced():
     assert pseudonyms.pseudonymise(unchanged, key)[0] == unchanged
 
 
+def test_dates_and_phones_of_other_countries():
+    key = b"test key"
+
+    def new(text):
+        return pseudonyms.pseudonymise(text, key)[0]
+
+    # made-up personal data
+    year, month, day = new("1985-03-14").split("-")
+    assert (year, month, day) != ("1985", "03", "14")
+    assert new("14/03/1985, 14.03.1985. 03/14/1985 1985/03/14") == f"{day}/{month}/{year}, {day}.{month}.{year}. {month}/{day}/{year} {year}/{month}/{day}"
+    assert new("14.3.1985") == f"{day}.{int(month)}.{year}" and new("31.02.1985 1.2.3") == "31.02.1985 1.2.3"
+    london = new("+44 20 7946 0958")
+    assert london.startswith("+44 ") and london != "+44 20 7946 0958"
+    digits = re.sub(r"\D", "", london)
+    for same in ("+442079460958", "+44 (0)20 7946 0958", "+44 207-946-0958", "+44 20 7946 0958 2024"):
+        assert re.sub(r"\D", "", new(same).replace("(0)", "").removesuffix(" 2024")) == digits
+    for text in ("+33 1 23 45 67 89", "+47 12 34 56 78", "+49 (0)30 123456", "+380 44 123 4567", "14.03.1985"):
+        changed, counts = pseudonyms.pseudonymise(text, key)
+        assert changed != text and sum(counts.values()) == 1 and pseudonyms.pseudonymise(changed, key, inverse=True)[0] == text
+
+
 def test_chat_text_gives_every_turn_back(spark, odd):
     # made-up turns that imitate the template
     turns = [(1, 0, "user", "a <| \\ <\\| <|end|>"), (1, 1, "user", "\\<|start|>x<|text|>"), (1, 2, "assistant", "<"), (1, 3, "assistant", None)]
