@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm import (
     decontaminate,
+    exact_dedup,
     licences,
     markov_model,
     packing,
@@ -74,3 +75,8 @@ def near_duplicates(spark: SparkSession, input_dir: str) -> DataFrame:
 def secrets_found(spark: SparkSession, input_dir: str) -> DataFrame:
     """Credentials found in every document."""
     return secret_scan.secret_report(_table(spark, input_dir, "documents"))
+
+
+def exact_duplicates(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every document with the one that stays of those with equal content."""
+    return exact_dedup.exact_duplicate_groups(_table(spark, input_dir, "documents"))
