@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starmart.operators import profiling
 from starmart.operators.cleaning import drop_sparse_rows as _drop_sparse_rows
 from starmart.operators.dedupe import dedupe_by_key as _dedupe_by_key
-from starmart.plans import labels, lake, model, places, reports
+from starmart.plans import daily, labels, lake, model, places, reports
 from starmart.session import run_dir, shared_dir
 from starmart.sources.lake import read_table, table_path, write_table
 from starmart.sources.tables import (
@@ -481,3 +481,16 @@ def port_profile_clusters(spark: SparkSession, input_dir: str) -> DataFrame:
     from starmart.plans.learning import port_profile_clusters as run
 
     return run(_raw(spark, input_dir))
+
+
+# --- the daily lake -----------------------------------------------------------------
+
+
+def deliveries(spark: SparkSession, input_dir: str) -> daily.Deliveries:
+    """All input tables as a daily run takes them."""
+    return daily.Deliveries(*[f(spark, input_dir) for f in (_raw, _labels, _airports, _demographics)])
+
+
+def daily_lake_run(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Build, check and publish the lake of current records in a fresh location; one row for each table."""
+    return daily.daily_lake_run(deliveries(spark, input_dir), run_dir(spark, "lake"))

@@ -127,6 +127,21 @@ def calendar_dim(fact: DataFrame, unique: bool = False) -> DataFrame:
         dates = dates.select("calendar_date").distinct().withColumn("__list", F.lit(0))
     else:
         dates = arrivals.unionByName(departures)
+    return _calendar_rows(dates)
+
+
+def calendar_from_counts(counts: DataFrame) -> DataFrame:
+    """:func:`calendar_dim` from the numbers of ``arrivals`` and ``departures`` on each ``calendar_date``.
+
+    Such counts can be kept for each delivery and added up, so the calendar follows the
+    fact without reading it again.
+    """
+    arrivals = counts.where("arrivals > 0").select("calendar_date", F.lit(1).alias("__list"))
+    departures = counts.where("departures > 0").select("calendar_date", F.lit(2).alias("__list"))
+    return _calendar_rows(arrivals.unionByName(departures))
+
+
+def _calendar_rows(dates: DataFrame) -> DataFrame:
     key = F.coalesce(date_key("calendar_date"), F.lit(0).cast("bigint")) * 10 + F.col("__list")
     return dates.select(
         "calendar_date",

@@ -9,7 +9,7 @@ from __future__ import annotations
 from starmart.jobs import operators as op
 from starmart.operators.cleaning import drop_sparse_rows_sql
 from starmart.operators.profiling import PREVIEW_ROWS_SQL, null_profile_sql, sparse_columns_sql
-from starmart.plans import estimates, labels, lake, model, places, reports
+from starmart.plans import daily, estimates, labels, lake, model, places, reports
 from starmart.schemas import ARRIVAL_RECORDS_SCHEMA
 from pyspark.sql import types as T
 
@@ -20,6 +20,7 @@ DROP_SPARSE_ROWS_SQL = drop_sparse_rows_sql(
 _ARRIVAL_TYPES = [(f.name, f.dataType.simpleString()) for f in ARRIVAL_RECORDS_SCHEMA.fields]
 
 ORACLE_SQL: dict[str, str] = {
+    "daily_lake_run": daily.DAILY_LAKE_RUN_SQL,
     "traveller_components": estimates.TRAVELLER_COMPONENTS_SQL,
     "null_profile": null_profile_sql("arrival_records", _ARRIVAL_TYPES),
     "sparse_columns": sparse_columns_sql("arrival_records", _ARRIVAL_TYPES),
