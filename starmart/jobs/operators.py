@@ -198,12 +198,11 @@ def normalize_label(spark: SparkSession, input_dir: str, marker: str = "I94PORT"
 def surrogate_key(spark: SparkSession, input_dir: str) -> DataFrame:
     """City demographics numbered from 1 by state code, city, race and the other columns.
 
-    Rows are numbered within each state code and offset by the counts of the states
-    before, so the ids repeat on every run.
+    The order covers every column, so the ids repeat on every run.
     """
     demo = read_input(spark, input_dir, CITY_DEMOGRAPHICS)
     order = ["state_code", "city", "race"] + [c for c in demo.columns if c not in ("state_code", "city", "race")]
-    return _surrogate_key(demo, order, "state_code", "record_id")
+    return _surrogate_key(demo, order, "record_id")
 
 
 # --- checks -------------------------------------------------------------------------------

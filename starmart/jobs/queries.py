@@ -403,6 +403,15 @@ def refresh_month(
     return lake.refresh_month(raw, root, month, corrected_file)
 
 
+def delivery_calendar(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The calendar of the stored fact after July's refresh, kept by counting dates per delivery."""
+    raw, root, corrected = _raw(spark, input_dir), run_dir(spark, "deliveries"), "arrivals_2016_07_r2.sas7bdat"
+    lake.load_delivery_files(raw.where(F.col("source_file") != corrected), root)
+    lake.delivery_calendar(spark, root)
+    lake.refresh_month(raw, root, "2016-07", corrected)
+    return lake.delivery_calendar(spark, root).drop("calendar_id")
+
+
 def merge_redelivered_records(spark: SparkSession, input_dir: str) -> DataFrame:
     """Apply the deliveries in landed order, in two merges, to a record-keyed store."""
     raw = _raw(spark, input_dir)

@@ -22,6 +22,8 @@ from starmart.operators.cleaning import clean_table, log_cleaning
 from starmart.operators.dedupe import dedupe_by_key
 from starmart.operators.quality import QualityCheckError, check_report, failed_checks
 from starmart.plans import labels, model
+from starmart.session import ensure_checkpoint_dir
+from starmart.sources import snapshots
 from starmart.sources.arrival_files import list_deliveries, read_arrival_files
 from starmart.sources.delimited import read_delimited
 from starmart.sources.lake import read_partition, read_table, table_path, write_table
@@ -270,9 +272,15 @@ def read_delivery_store(spark: SparkSession, root: str) -> DataFrame:
     A refreshed month shows the corrected file alone; a file whose refresh has not
     been completed is not shown at all.
     """
-    schema = T.StructType(schemas.FACT_SCHEMA.fields + [T.StructField("delivery_month", T.StringType()),
-                                                        T.StructField("source_file", T.StringType())])
-    rows = read_table(spark, root, schema)
+    schema = T.StructType([*schemas.FACT_SCHEMA.fields, *_DELIVERY_KEYS])
+    return _shown(read_table(spark, root, schema), root).select(*DELIVERY_COLUMNS)
+
+
+_DELIVERY_KEYS = [T.StructField("delivery_month", T.StringType()), T.StructField("source_file", T.StringType())]
+
+
+def _shown(rows: DataFrame, root: str) -> DataFrame:
+    """Those of ``rows`` whose delivery readers see."""
     # markers are named number=month=file, and the highest number of a month counts
     refreshed = dict(m.split("=", 2)[1:] for m in sorted(list_markers(root, "_refreshed")))
     pending = list_markers(root, "_refreshing") - set(refreshed.values())
@@ -280,7 +288,35 @@ def read_delivery_store(spark: SparkSession, root: str) -> DataFrame:
         rows = rows.where(~F.col("delivery_month").eqNullSafe(month) | (F.col("source_file") == name))
     if pending:
         rows = rows.where(~F.coalesce(F.col("source_file"), F.lit("")).isin(*pending))
-    return rows.select(*DELIVERY_COLUMNS)
+    return rows
+
+
+def delivery_calendar(spark: SparkSession, root: str) -> DataFrame:
+    """The calendar of the delivery-level store, from the dates counted for each delivery.
+
+    Counts are kept beside the store.  Only deliveries loaded since the last call are read;
+    after a refresh these are the corrected file alone, whose counts take the place of the
+    month's earlier ones.
+    """
+    loads = {name: read_pointer(f"{root}/_loaded", f"{name}.done") for name in _loaded_files(root)}
+    counted = list_markers(root, "_counted")
+    new = {name: load for name, load in loads.items() if f"{load}={name}" not in counted}
+    if new:
+        schema = T.StructType([*[f for f in schemas.FACT_SCHEMA if f.name in ("arrival_date", "departure_date")], *_DELIVERY_KEYS])
+        rows = read_table(spark, root, schema).where(F.col("source_file").isin(*new))
+        load = F.create_map(*[F.lit(x) for pair in new.items() for x in pair])[F.col("source_file")]
+        counts = model.date_counts(rows, ["delivery_month", "source_file"]).withColumn("load", load)
+        (
+            counts.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("delivery_month", "source_file", "load")
+            .parquet(f"{root}/_dates")
+        )
+        for name, load_id in new.items():
+            write_marker(root, "_counted", f"{load_id}={name}")
+    kept = T.StructType([*model.DATE_COUNTS_SCHEMA.fields, *_DELIVERY_KEYS, T.StructField("load", T.StringType())])
+    counts = _shown(read_table(spark, f"{root}/_dates", kept), root).where(F.col("load").isin(*loads.values()))
+    return model.calendar_from_counts(model.added_up(counts))
 
 
 def _loaded_files(root: str) -> set[str]:
@@ -301,7 +337,7 @@ def load_delivery_file(records: DataFrame, root: str, source_file: str) -> None:
         .partitionBy("delivery_month", "source_file")
         .parquet(root)
     )
-    write_marker(root, "_loaded", source_file)
+    write_marker(root, "_loaded", source_file, uuid.uuid4().hex)
 
 
 def load_delivery_files(records: DataFrame, root: str) -> DataFrame:
@@ -319,7 +355,7 @@ def load_delivery_files(records: DataFrame, root: str) -> DataFrame:
         .parquet(root)
     )
     for row in records.select("source_file").distinct().collect():
-        write_marker(root, "_loaded", row.source_file)
+        write_marker(root, "_loaded", row.source_file, uuid.uuid4().hex)
     return read_delivery_store(spark, root)
 
 
@@ -374,36 +410,51 @@ def refresh_month(records: DataFrame, root: str, month: str, corrected_file: str
 
 
 # ---------------------------------------------------------------------------------
-# Record-keyed fact store with upserts: versioned folders under root, pointer to current.
+# Record-keyed fact store with upserts: one part for each range of record ids.
 
 MERGED_COLUMNS = schemas.FACT_COLUMNS + ["source_file", "landed_at"]
+MERGED_SCHEMA = T.StructType(
+    [*schemas.FACT_SCHEMA.fields, *[f for f in schemas.ARRIVAL_RECORDS_SCHEMA if f.name in ("cicid", "source_file", "landed_at")]]
+)
+IDS_PER_PART = 50_000_000
 
 
-def merge_records(records: DataFrame, root: str) -> DataFrame:
-    """Upsert delivered records into the record-keyed store; return the new current version.
+def merge_records(records: DataFrame, root: str, ids_per_part: int = IDS_PER_PART) -> DataFrame:
+    """Upsert delivered records into the record-keyed store; return the store as it is now.
 
-    The latest landed version of every record id wins as a whole.  The merge is a
-    keyed aggregate over the stored version and the new rows, written to a new
-    version folder; the pointer then moves in one step.  Applying the same delivery
-    again gives the same rows.
+    The latest landed version of every record id wins as a whole.  The store is split by
+    ranges of ``ids_per_part`` ids, as chosen on its first merge.  Only ranges for which a
+    newer version arrived are written anew; a manifest then names the current version of
+    each range, so readers see the whole merge or none of it.  Applying the same delivery
+    again writes nothing.
     """
-    spark = records.sparkSession
-    incoming = records.where(F.col("cicid").isNotNull())
-    fact = model.immigration_fact(incoming, extra=["cicid", "source_file", "landed_at"])
-    current = read_pointer(root)
-    if current:
-        stored = spark.read.parquet(current)
-        fact = stored.unionByName(fact)
-    merged = dedupe_by_key(fact, ["cicid"], "landed_at", latest=True)
-    version = f"{root.rstrip('/')}/v-{uuid.uuid4().hex}"
-    merged.write.mode("overwrite").parquet(version)
-    write_pointer(root, version)
-    return spark.read.parquet(version)
+    spark, root = records.sparkSession, root.rstrip("/")
+    ensure_checkpoint_dir(spark)
+    before = snapshots.read_snapshot(root)
+    ids_per_part = int(before.inputs.get("ids_per_part", ids_per_part))
+    fact = model.immigration_fact(records.where(F.col("cicid").isNotNull()), extra=["cicid", "source_file", "landed_at"])
+    id_range = F.floor(F.col("cicid") / ids_per_part).cast("string")
+    incoming = dedupe_by_key(fact, ["cicid"], "landed_at").withColumn(snapshots.PART, id_range).checkpoint()
+    parts = before.tables.get("records", {})
+    touched = {r[0] for r in incoming.select(snapshots.PART).distinct().collect()}
+    met = {p: v for p, v in parts.items() if p in touched}
+    stored = snapshots.read_parts(spark, root, "records", MERGED_SCHEMA, met, with_part=True)
+    known = stored.select(F.col("cicid").alias("known_id"), F.col("landed_at").alias("known_at"))
+    newer = incoming.join(known, F.col("cicid") == F.col("known_id"), "left").where("known_id is null or landed_at > known_at")
+    changed = [r[0] for r in newer.select(snapshots.PART).distinct().collect()]
+    if changed:
+        rows = stored.unionByName(incoming).where(F.col(snapshots.PART).isin(changed))
+        merged = dedupe_by_key(rows, ["cicid"], "landed_at")
+        written = snapshots.write_parts(merged, root, "records", F.col(snapshots.PART))
+        tables = {"records": parts | written}
+        snapshots.publish(root, snapshots.Snapshot(before.number + 1, tables, {"ids_per_part": str(ids_per_part)}))
+    return merged_fact(spark, root)
 
 
 def merged_fact(spark: SparkSession, root: str) -> DataFrame:
     """The current record-keyed store, in fact columns plus ``source_file`` and ``landed_at``."""
-    return spark.read.parquet(read_pointer(root)).select(*MERGED_COLUMNS)
+    parts = snapshots.read_snapshot(root.rstrip("/")).tables.get("records", {})
+    return snapshots.read_parts(spark, root.rstrip("/"), "records", MERGED_SCHEMA, parts).select(*MERGED_COLUMNS)
 
 
 # --- Reference SQL (DuckDB) ------------------------------------------------------------
@@ -413,6 +464,16 @@ _FACT_WITH_FILE_SQL = model.IMMIGRATION_FACT_SQL.replace(" FROM arrival_records"
 # The delivery-level store after loading every file.
 INCREMENTAL_FACT_APPEND_SQL = _FACT_WITH_FILE_SQL
 
+# The calendar after that refresh, without its generated id.
+DELIVERY_CALENDAR_SQL = """
+WITH fact AS ({fact}),
+dates AS (SELECT DISTINCT arrival_date AS d FROM fact UNION ALL SELECT DISTINCT departure_date FROM fact)
+SELECT d AS calendar_date, CAST(day(d) AS INTEGER) AS arrival_day, CAST(week(d) AS INTEGER) AS arrival_week,
+  CAST(month(d) AS INTEGER) AS arrival_month, CAST(year(d) AS INTEGER) AS arrival_year,
+  CAST(dayofweek(d) + 1 AS INTEGER) AS arrival_weekday FROM dates""".format(
+    fact=f"SELECT * FROM ({_FACT_WITH_FILE_SQL}) WHERE source_file <> 'arrivals_2016_07.sas7bdat'"
+)
+
 # The store after refreshing 2016-07 with its corrected re-delivery.
 REFRESH_MONTH_SQL = f"SELECT * FROM ({_FACT_WITH_FILE_SQL}) WHERE source_file <> 'arrivals_2016_07.sas7bdat'"
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starmart.functions.casts import whole_number
 from starmart.functions.dates import date_key, date_parts, sas_days_to_date
@@ -130,6 +131,25 @@ def calendar_dim(fact: DataFrame, unique: bool = False) -> DataFrame:
     return _calendar_rows(dates)
 
 
+DATE_COUNTS_SCHEMA = T.StructType(
+    [T.StructField("calendar_date", T.DateType()), T.StructField("arrivals", T.LongType()), T.StructField("departures", T.LongType())]
+)
+
+
+def date_counts(fact: DataFrame, by: list[str]) -> DataFrame:
+    """Numbers of ``arrivals`` and ``departures`` on each ``calendar_date``, NULL included, for each value of ``by``."""
+    uses = F.array(
+        F.struct(F.col("arrival_date").alias("calendar_date"), F.lit(1).alias("arrivals"), F.lit(0).alias("departures")),
+        F.struct(F.col("departure_date").alias("calendar_date"), F.lit(0).alias("arrivals"), F.lit(1).alias("departures")),
+    )
+    return added_up(fact.select(*by, F.inline(uses)), by)
+
+
+def added_up(counts: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """Date counts summed over everything but the date and ``by``."""
+    return counts.groupBy(*(by or []), "calendar_date").agg(*[F.sum(c).alias(c) for c in ("arrivals", "departures")])
+
+
 def calendar_from_counts(counts: DataFrame) -> DataFrame:
     """:func:`calendar_dim` from the numbers of ``arrivals`` and ``departures`` on each ``calendar_date``.
 

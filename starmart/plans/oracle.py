@@ -20,6 +20,7 @@ DROP_SPARSE_ROWS_SQL = drop_sparse_rows_sql(
 _ARRIVAL_TYPES = [(f.name, f.dataType.simpleString()) for f in ARRIVAL_RECORDS_SCHEMA.fields]
 
 ORACLE_SQL: dict[str, str] = {
+    "delivery_calendar": lake.DELIVERY_CALENDAR_SQL,
     "daily_lake_run": daily.DAILY_LAKE_RUN_SQL,
     "traveller_components": estimates.TRAVELLER_COMPONENTS_SQL,
     "null_profile": null_profile_sql("arrival_records", _ARRIVAL_TYPES),

@@ -10,21 +10,33 @@ batch:
 - ``foreachBatch`` outputs are written to a folder named by the batch id with
   ``overwrite``, so a batch replayed after a failure replaces its own output instead
   of adding to it.
-- Window counts live in the state store of the checkpoint; the ids already emitted by
-  the dedupe live in a table written batch by batch.
+- Window counts and the ids already emitted by the dedupe live in the state store of the
+  checkpoint.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starmart._shipping import ship_by_value
 from starmart.plans.model import immigration_fact
 from starmart.schemas import ARRIVAL_RECORDS_SCHEMA, FACT_SCHEMA
 from starmart.sources.lake import read_table
 
+ship_by_value(__name__)
+
 DAY_MICROS = 86_400 * 1_000_000
+ROCKSDB = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def capture_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -140,50 +152,57 @@ LATE_SCHEMA = T.StructType([
 ])
 
 
+def _first_landed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The row that landed first of each record id, among the rows of one task."""
+    kept = None
+    for batch in batches:
+        rows = pa.Table.from_batches([batch])
+        rows = rows if kept is None else pa.concat_tables([kept, rows])
+        order = np.lexsort([rows[c].to_numpy() for c in ("landed_at", "cicid")])
+        _, firsts = np.unique(rows["cicid"].to_numpy()[order], return_index=True)
+        kept = rows.take(pa.array(order[firsts]))
+    if kept is not None:
+        yield from kept.to_batches()
+
+
+@contextmanager
+def _state_in_rocksdb(spark: SparkSession) -> Iterator[None]:
+    """Queries started inside keep their state in RocksDB and store only its changes after each batch."""
+    before = {name: spark.conf.get(name, None) for name in ROCKSDB}
+    for name, value in ROCKSDB.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
 def stream_dedupe_records(stream: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True):
     """Emit only the first landed row of every record id; later copies are dropped.
 
-    Each micro-batch keeps, per record id, its least-landed row (a ``min_by``
-    aggregate, so the outcome does not depend on how rows are cut into batches), drops
-    ids recorded by earlier batches (an anti-join against the ``seen`` table), and
-    writes the new rows and their ids under its batch id.  A replayed batch overwrites
-    its own output and only looks at ids of earlier batches, so restarts neither
-    lose nor repeat a record.  Everything runs in the JVM.
+    Each micro-batch is first reduced to its least-landed row per id, so the outcome does
+    not depend on how rows are cut into batches.  The ids emitted so far are keyed state:
+    a batch looks up its own ids alone, however many there are in all, and the state and
+    the file sink's log bring a restarted job back to its last committed batch.
     """
-    from starmart.operators.dedupe import first_by_key
-
-    out_rows = f"{out_dir.rstrip('/')}/rows"
-    seen_ids = f"{out_dir.rstrip('/')}/seen"
     spark = stream.sparkSession
-
-    def per_batch(df: DataFrame, batch_id: int) -> None:
-        firsts = first_by_key(df.where(F.col("cicid").isNotNull()), ["cicid"], "landed_at")
-        seen = _read_if_present(spark, seen_ids, "cicid double, batch_id bigint")
-        if seen is not None:
-            earlier = seen.where(F.col("batch_id") < batch_id).select("cicid")
-            firsts = firsts.join(earlier, "cicid", "left_anti")
-        firsts = firsts.persist()
-        _batch_writer(out_rows)(firsts, batch_id)
-        _batch_writer(seen_ids)(firsts.select("cicid"), batch_id)
-        firsts.unpersist()
-
-    writer = stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint_dir)
-    return _run(writer, available_now)
+    # rows of one id meet in one task, so each id leaves this step once in a batch
+    firsts = stream.where(F.col("cicid").isNotNull()).repartition("cicid").mapInArrow(_first_landed, stream.schema)
+    writer = (
+        firsts.dropDuplicates(["cicid"])
+        .writeStream.format("parquet")
+        .option("path", out_dir)
+        .option("checkpointLocation", checkpoint_dir)
+        .outputMode("append")
+    )
+    with _state_in_rocksdb(spark):
+        return _run(writer, available_now)
 
 
 def read_deduped_records(spark: SparkSession, out_dir: str) -> DataFrame:
     """The first landed row of every record id emitted so far."""
-    return read_batches(spark, f"{out_dir.rstrip('/')}/rows", ARRIVAL_RECORDS_SCHEMA)
-
-
-def _read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
-    """The Parquet table at ``path``, or None before its first batch was written."""
-    from pyspark.errors import AnalysisException
-
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return None
+    return read_table(spark, out_dir, ARRIVAL_RECORDS_SCHEMA)
 
 
 def stream_windowed_port_counts(

@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from starmart.operators.components import components_from_attributes
-from starmart.operators.keys import number_rows
+from starmart.operators.keys import number_rows, surrogate_key
 from starmart.sources.tables import read_input
 from tests.compare import duckdb_rows
 
@@ -22,6 +22,22 @@ def test_number_rows_equals_global_row_number(spark, sf001):
         assert r.n in by_key[(r.cicid, r.landed_at)]
 
 
+def test_surrogate_key_spreads_a_value_that_most_rows_share(spark):
+    rows = spark.range(20_000).select(
+        F.when(F.col("id") % 10 == 0, F.col("id") % 7).alias("state"), (F.col("id") * 7919 % 20_011).alias("city"), F.lit(1).alias("__n")
+    )
+    numbered = surrogate_key(rows.repartition(3), ["state", "city"], "key")
+    assert numbered.columns == ["state", "city", "__n", "key"]
+    found = [tuple(r) for r in numbered.select("state", "city", "key").orderBy("key").collect()]
+    assert [r[2] for r in found] == list(range(1, 20_001))
+    assert [r[:2] for r in found] == sorted([r[:2] for r in found], key=lambda r: (r[0] is not None, r[0] or 0, r[1]))
+    assert found == [tuple(r) for r in surrogate_key(rows.repartition(8), ["state", "city"], "key").select("state", "city", "key").orderBy("key").collect()]
+    # nine tenths of the rows have no state, yet no task numbers most rows
+    ordered = rows.repartitionByRange(8, "state", "city").groupBy(F.spark_partition_id()).count().collect()
+    assert max(r["count"] for r in ordered) < 5_000
+    assert surrogate_key(rows.limit(0), ["state"]).collect() == []
+
+
 def test_components_on_a_long_chain(spark):
     # made-up records: record i shares a person number with record i + 1, so the
     # chain is one traveller whose diameter needs many rounds to collapse

@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.plans import lake
+from starmart.plans import lake, model
 from starmart.session import run_dir
 from starmart.sources.tables import read_input
 from tests.compare import duckdb_rows, normalise
@@ -82,6 +82,46 @@ def test_merge_is_an_idempotent_upsert(spark, raw, sf001):
     assert latest == dict(rows)
 
 
+def test_merge_rewrites_only_ranges_with_newer_records(spark, raw):
+    root = run_dir(spark, "merged")
+    lake.merge_records(raw, root, ids_per_part=2000)
+    before = _files(root.removeprefix("file:"))
+    assert lake.merge_records(raw, root).count() == raw.where("cicid is not null").select("cicid").distinct().count()
+    assert _files(root.removeprefix("file:")) == before
+
+    # made up for the test: one record is corrected and one with a new id arrives
+    late = raw.where("cicid is not null").orderBy("cicid").limit(1).cache()
+    late = late.withColumn("landed_at", F.lit("2030-01-01 00:00:00").cast("timestamp"))
+    new = late.withColumn("cicid", F.lit(9e9))
+    merged = lake.merge_records(late.unionByName(new), root)
+    added = {p for p in _files(root.removeprefix("file:")) if p not in before}
+    assert {p.split("lake_part=")[1].split("/")[0] for p in added} == {"0", "4500000"}
+    assert {r.record_id for r in merged.where("landed_at > '2029-01-01'").collect()} == {late.first().cicid, 9_000_000_000}
+    assert {p: t for p, t in _files(root.removeprefix("file:")).items() if p in before} == before
+
+
+def test_delivery_calendar_follows_refreshes(spark, raw):
+    root, corrected = run_dir(spark, "deliveries"), "arrivals_2016_07_r2.sas7bdat"
+    lake.load_delivery_files(raw.where(F.col("source_file") != corrected), root)
+
+    def check():
+        kept = Counter(tuple(r) for r in lake.delivery_calendar(spark, root).collect())
+        assert kept == Counter(tuple(r) for r in model.calendar_dim(lake.read_delivery_store(spark, root)).collect())
+        return kept
+
+    before, counted = check(), _files(f"{root}/_dates".removeprefix("file:"))
+    # made up for the test: the correction moves an arrival to a date that no other record has
+    moved = raw.where(F.col("source_file") == corrected).withColumn("arrdate", F.when(F.col("arrdate") % 50 == 0, 30000.0).otherwise(F.col("arrdate")))
+    lake.refresh_month(moved, root, "2016-07", corrected)
+    after, recounted = check(), _files(f"{root}/_dates".removeprefix("file:"))
+    assert {r[4] for r in after} - {r[4] for r in before} == {2042}
+    changed = {p for p, t in recounted.items() if counted.get(p) != t}
+    assert changed and all(f"source_file={corrected}" in p for p in changed)
+    # loading a delivery again counts it anew
+    lake.load_delivery_file(raw, root, corrected)
+    assert check() == Counter(tuple(r) for r in model.calendar_dim(lake.read_delivery_store(spark, root)).collect()) != after
+
+
 def test_partition_read_prunes_files(spark, raw):
     root = run_dir(spark, "lake")
     lake.load_immigration(raw, root)
@@ -133,10 +173,10 @@ def test_a_refresh_that_stops_half_way_keeps_the_old_month(spark, raw, monkeypat
     before = lake.read_delivery_store(spark, root).count()
     write = lake.write_marker
 
-    def stop(root, folder, name):
+    def stop(root, folder, name, value=""):
         if folder == "_refreshed":
             raise RuntimeError("stopped")
-        write(root, folder, name)
+        write(root, folder, name, value)
 
     monkeypatch.setattr(lake, "write_marker", stop)
     with pytest.raises(RuntimeError):

@@ -69,11 +69,19 @@ def test_dedupe_keeps_first_landed_across_restart(staged, sf001):
     spark, landing, root, *_ = staged
     out, chk = f"{root}/dedupe", f"{root}/dedupe-chk"
 
+    runs = []
+
     def dedupe_job(stream):
-        capture.stream_dedupe_records(stream, out, chk)
+        runs.append(capture.stream_dedupe_records(stream, out, chk))
 
     _run_twice(staged, dedupe_job)
     got = [tuple(r) for r in capture.read_deduped_records(spark, out).collect()]
     _, expected = duckdb_rows(sf001, """SELECT * EXCLUDE (__rn) FROM (SELECT *, row_number() OVER (PARTITION BY cicid ORDER BY landed_at) AS __rn
                                       FROM arrival_records WHERE cicid IS NOT NULL) WHERE __rn = 1""")
     assert same(got, expected), diff(got, expected)
+
+    # every batch adds its own new ids to the state, and the second run goes on with the state of the first
+    batches = [p["stateOperators"][0] for run in runs for p in run.recentProgress if p["numInputRows"]]
+    assert sum(b["numRowsUpdated"] for b in batches) == batches[-1]["numRowsTotal"] == len(expected)
+    assert all(b["numRowsUpdated"] < len(expected) / 2 for b in batches)
+    assert any("rocksdb" in name.lower() for name in batches[-1]["customMetrics"])
