@@ -117,7 +117,10 @@ def judge(measured: DataFrame) -> DataFrame:
 
     A group without a usable document has no limits and is judged by the base rules.
     """
-    bounds = limits(measured)
+    # stored, so that Spark knows how small the limits are and leaves the documents where they lie
+    path = run_dir(measured.sparkSession, "quality-limits")
+    limits(measured).write.parquet(path)
+    bounds = measured.sparkSession.read.parquet(path)
     q = F.col("quality")
     same = F.col("lang").eqNullSafe(F.col("of_lang")) & F.col("source").eqNullSafe(F.col("of_source"))
     usual = F.lit(True)

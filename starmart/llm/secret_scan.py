@@ -6,7 +6,9 @@ string is a candidate: a window of 20 characters slides over it, and the Shannon
 entropy inside the window is kept up to date from character counts, one character
 entering and one leaving at a time.  A candidate counts as ``entropy`` when its
 highest window reaches the limit of its character class (hexadecimal, letters only, or
-mixed) and no allow-list pattern (identifiers, placeholders, paths) explains it.
+mixed) and nothing on the allow-list explains it: neither a pattern (identifiers,
+placeholders) nor words that can be spoken, which make up most of a path, a web address or
+a name in a program and little of a random key.
 
 Everything is a DataFrame expression.  Positions are code points, the end exclusive.  A
 NULL text is empty and has no secrets; repeated rows are searched alike.
@@ -38,6 +40,9 @@ ALLOWED = [
     "^[0-9_/+-]+$",  # dates, numbers and rules
     "^[A-Za-z]+([-_/][A-Za-z]+)+$",  # words joined by hyphens, identifiers, paths
 ]
+# the words of paths and names, and those of them in which vowels and consonants take turns
+WORD = "[A-Z]?[a-z]{3,}|[A-Z]{3,}"
+SPOKEN = "(?i)^(?=.*[aeiouy])[^aeiouy]{0,3}([aeiouy]{1,3}[^aeiouy]{1,3})*[aeiouy]{0,3}$"
 MASK = "[SECRET]"
 
 # the characters that CANDIDATE allows lie between "+" and "z"
@@ -101,12 +106,18 @@ def highest_entropy(candidate: Column) -> Column:
     return let(F.transform(characters, lambda c: F.ascii(c) - _FIRST), scan)
 
 
+def _readable(candidate: Column) -> Column:
+    """Whether at least half of the characters stand in words that can be spoken."""
+    words = F.filter(F.regexp_extract_all(candidate, F.lit(WORD), F.lit(0)), lambda w: w.rlike(SPOKEN))
+    return 2 * F.char_length(F.array_join(words, "")) >= F.char_length(candidate)
+
+
 def _random_looking(allowed: list[str]):
     def judge(candidate: Column) -> Column:
         limit = F.lit(MIXED_LIMIT)
         for character_class, bits in LIMITS.items():
             limit = F.when(candidate.rlike(character_class), F.lit(bits)).otherwise(limit)
-        known = F.lit(False)
+        known = _readable(candidate)
         for pattern in allowed:
             known |= candidate.rlike(pattern)
         return F.when(known, F.lit(False)).otherwise(highest_entropy(candidate) >= limit)
@@ -118,7 +129,7 @@ def find_secrets(docs: DataFrame, allowed: list[str] | None = None) -> DataFrame
     """``docs`` with one more column ``secrets``: the spans found, by start and then kind.
 
     Each span has ``start``, ``end`` and ``kind``, a position in ``KINDS``.  ``allowed``
-    replaces the allow-list, which applies to entropy candidates only; a candidate that
+    replaces the patterns of the allow-list, which applies to entropy candidates only; a candidate that
     overlaps a span of another kind is not reported twice.
     """
     text, none = text_or_empty(), F.array().cast(_SPAN)

@@ -25,7 +25,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.components import connected_components
@@ -51,7 +51,7 @@ def _fingerprint(text: str | None, shingle_words: int, digest, bits: np.ndarray)
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``(doc_id, fingerprint)`` of every row, the fingerprint as a signed 64-bit number."""
+    """``(doc_id, content, fingerprint)`` of every row: a hash of the text and its fingerprint, both signed."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import xxhash
@@ -60,9 +60,11 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
         bits = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.int64)
         for batch in batches:
             prints = [_fingerprint(t.as_py(), shingle_words, digest, bits) for t in batch["text"]]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(prints, pa.int64())], ["doc_id", "fingerprint"])
+            columns = [batch["doc_id"], batch["content"], pa.array(prints, pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "content", "fingerprint"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, fingerprint long")
+    texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("content"), "text")
+    return texts.mapInArrow(run, "doc_id long, content long, fingerprint long")
 
 
 def _spread(rows: DataFrame) -> DataFrame:
@@ -70,7 +72,7 @@ def _spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "fingerprint")
 
 
-def _without_bit(value: str, bits: int) -> F.Column:
+def _without_bit(value: str, bits: int) -> Column:
     """All ``(bit, rest)`` of a value: its number with one of its low ``bits`` bits cleared."""
     masks = F.array(*[F.lit((1 << b) if b < 63 else -(1 << 63)) for b in range(bits)])
     return F.transform(masks, lambda m, b: F.struct(b.alias("bit"), F.col(value).bitwiseAND(F.bitwise_not(m)).alias("rest")))
@@ -116,14 +118,9 @@ def two_bit_links(grouped: DataFrame) -> DataFrame:
     )
 
 
-def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``(doc_id, fingerprint, component_id)`` of every row of ``docs``.
-
-    ``component_id`` is the smallest ``doc_id`` that links reach, its own included.
-    """
-    ensure_checkpoint_dir(docs.sparkSession)
-    rows = fingerprints(docs, shingle_words).checkpoint()
-    prints = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("doc")).checkpoint()
+def _grouped(rows: DataFrame, name: Column) -> DataFrame:
+    """``rows`` with ``first``, the smallest ``name`` that links of their ``fingerprint`` reach."""
+    prints = rows.groupBy("fingerprint").agg(F.min(name).alias("name")).checkpoint()
     near = connected_components(prints.select(F.col("fingerprint").alias("node")), one_bit_links(prints))
     near = near.withColumnRenamed("node", "fingerprint").checkpoint()
     groups = near.select(F.col("component").alias("node")).distinct()
@@ -131,23 +128,36 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -
         F.col("node").alias("component"), F.col("component").alias("group")
     )
     labelled = prints.join(near.join(wide, "component"), "fingerprint")
-    named = labelled.groupBy("group").agg(F.min("doc").alias("component_id"))
-    return rows.join(labelled.join(named, "group").select("fingerprint", "component_id"), "fingerprint").select(
-        "doc_id", "fingerprint", "component_id"
-    )
+    named = labelled.groupBy("group").agg(F.min("name").alias("first"))
+    return rows.join(labelled.join(named, "group").select("fingerprint", "first"), "fingerprint")
+
+
+def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
+    """``(doc_id, fingerprint, component_id)`` of every row of ``docs``.
+
+    ``component_id`` is the smallest ``doc_id`` that links reach, its own included.
+    """
+    ensure_checkpoint_dir(docs.sparkSession)
+    rows = fingerprints(docs, shingle_words).checkpoint()
+    return _grouped(rows, F.col("doc_id")).select("doc_id", "fingerprint", F.col("first").alias("component_id"))
 
 
 def keep_one_per_group(docs: DataFrame) -> DataFrame:
-    """The row of ``docs`` with the smallest ``doc_id`` of each group, with all its columns.
+    """One row of ``docs`` of each group, with all its columns: that with the smallest ``doc_id``.
 
-    Rows without ``doc_id`` cannot be told apart and all stay.
+    Rows are told apart by ``doc_id`` and text together, so texts that share an id, or have
+    none, count as the documents they are.  A row without an id stays only where no other
+    does.
     """
-    groups = near_duplicate_groups(docs).where("doc_id is not null")
-    rows = groups.groupBy("doc_id").agg(F.count("*").alias("n"), F.min("component_id").alias("named")).checkpoint()
-    others = rows.where("doc_id != named").select("doc_id")
-    repeated = rows.where("doc_id = named and n > 1").select("doc_id")
-    once = docs.join(others.unionByName(repeated), "doc_id", "left_anti")
-    return once.unionByName(docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(docs.columns)
+    ensure_checkpoint_dir(docs.sparkSession)
+    rows = fingerprints(docs).checkpoint()
+    name = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "content")
+    keys = _grouped(rows, name).groupBy("doc_id", "content").agg(F.count("*").alias("n"), (F.min("first") == name).alias("stays"))
+    keys = keys.select(F.col("doc_id").alias("of_id"), F.col("content").alias("of_content"), "n", "stays").checkpoint()
+    same = F.xxhash64(docs["text"]).eqNullSafe(keys["of_content"]) & docs["doc_id"].cast("long").eqNullSafe(keys["of_id"])
+    once = docs.join(keys.where("not stays or n > 1"), same, "left_anti")
+    repeated = docs.join(keys.where("stays and n > 1"), same, "left_semi").dropDuplicates(["doc_id", "text"])
+    return once.unionByName(repeated)
 
 
 def near_duplicate_report(docs: DataFrame) -> DataFrame:

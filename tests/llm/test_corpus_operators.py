@@ -145,6 +145,17 @@ def test_one_row_of_each_group_stays(odd_documents):
     assert kept.columns == odd_documents.columns and sorted(ids) == sorted(r[0] for r in named.collect())
 
 
+def test_different_texts_with_one_id_all_stay(spark):
+    # made-up texts: ids are repeated or missing
+    cats, dogs, birds = "the cat sat on the mat all day", "a dog ran over to the old mill", "two birds sang of spring and rain"
+    rows = [(1, cats), (1, dogs), (1, dogs), (2, dogs), (2, birds), (None, birds), (None, cats + " " + dogs), (None, cats + " " + dogs)]
+    kept = simhash.keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == sorted(
+        [(1, cats), (1, dogs), (2, birds), (0, cats + " " + dogs)]
+    )
+    assert simhash.keep_one_per_group(kept.limit(0)).collect() == []
+
+
 def test_copied_and_edited_items_are_found(spark):
     rng = random.Random(2)
     words = [f"w{i}" for i in range(5000)]
@@ -186,25 +197,46 @@ def test_short_items_and_scripts_without_blanks(spark):
     found = {(r.doc_id, r.item_id): (r.score, r.first_word, r.last_word) for r in decontaminate.contaminated(frame, benchmark).collect()}
     assert found.pop((5, 3))[1:] == (2, 13)
     assert found == {(1, 1): (1, 2, 4), (1, 6): (1, 2, 4), (1, 4): (1, 4, 4), (3, 2): (1, 3, 8)}
+    # the item of one word is reported, yet removes nothing
     assert sorted(r.doc_id for r in decontaminate.without_contaminated(frame, benchmark).collect()) == [2, 4, 6]
 
 
-def test_no_alignment_is_passed_over():
+def test_no_alignment_is_passed_over(spark):
     rng = random.Random(6)
     words = [f"w{i}" for i in range(40)]
-    items = [(i, " ".join(rng.choices(words, k=rng.randint(8, 30)))) for i in range(20)]
-    index, n_found = decontaminate.PairIndex(items), 0
-    for _ in range(200):
+    items = {i: rng.choices(words, k=rng.randint(8, 30)) for i in range(20)}
+    texts = {}
+    for doc in range(200):
         # a copy with words replaced, added and left out at random
         rate, copy = rng.uniform(0, 0.5), []
-        for w in rng.choice(items)[1].split():
+        for w in items[rng.randrange(20)]:
             copy += [w] if rng.random() > rate else rng.choice([["x"], [w, "x"], []])
-        text = " ".join(rng.choices(words, k=rng.randrange(90)) + copy + rng.choices(words, k=rng.randrange(90)))
-        scores = {i: decontaminate.align(x, index.numbers(text))[0] / (2 * len(x)) for i, x in index.items}
-        expected = {i: s for i, s in scores.items() if s >= decontaminate.MIN_SCORE}
-        assert {i: s for i, s, _, _ in decontaminate.contained_items(index, text)} == expected
-        n_found += len(expected)
-    assert n_found > 50
+        texts[doc] = rng.choices(words, k=rng.randrange(90)) + copy + rng.choices(words, k=rng.randrange(90))
+    expected = {}
+    for doc, text in texts.items():
+        for i, item in items.items():
+            score = decontaminate.align(np.array(item), np.array(text))[0] / (2 * len(item))
+            if score >= decontaminate.MIN_SCORE:
+                expected[doc, i] = score
+    frames = [
+        spark.createDataFrame([(i, " ".join(x)) for i, x in rows.items()], f"{name} long, text string")
+        for name, rows in (("doc_id", texts), ("item_id", items))
+    ]
+    assert {(r.doc_id, r.item_id): r.score for r in decontaminate.contaminated(*frames).collect()} == expected
+    assert len(expected) > 50
+
+
+def test_one_word_items_and_repeated_ids(spark):
+    # made-up texts: two share an id, one of which holds the item
+    docs = [(1, "yes or no", 1), (1, "a question about the longest river of all, says he", 2), (None, "yes", 3), (None, None, 4)]
+    frame = spark.createDataFrame(docs, "doc_id long, text string, content int")
+    benchmark = spark.createDataFrame([(1, "yes"), (2, "the longest river of all"), (None, "or no")], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontaminate.contaminated(frame, benchmark).collect()}
+    assert found == {(1, 1), (1, 2), (1, None), (None, 1)}
+    kept = decontaminate.without_contaminated(frame, benchmark)
+    assert kept.columns == frame.columns and sorted(r.content for r in kept.collect()) == [1, 3, 4]
+    assert decontaminate.without_contaminated(frame, benchmark.limit(0)).count() == 4
+    assert decontaminate.contaminated(frame.limit(0), benchmark).collect() == []
 
 
 def test_likelihood_equals_a_sum_over_all_state_paths():

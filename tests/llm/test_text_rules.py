@@ -2,9 +2,12 @@
 
 import hashlib
 import math
+import os
 import random
 import re
+import string
 from collections import Counter, defaultdict
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -95,6 +98,25 @@ def test_secret_spans(spark):
         assert r.base_sha256 == hashlib.sha256(expected.encode()).hexdigest()
 
 
+def test_random_keys_are_found_and_ordinary_text_is_not(spark):
+    library, chance = Path(os.__file__).parent, random.Random(1)
+    sources = [library / x for x in ("http/client.py", "unittest/case.py", "logging/config.py", "email/header.py", "ssl.py")]
+    text = " ".join(p.read_text("utf-8") for p in sources)
+    ordinary = {str(p) for d in ("http", "unittest", "email", "importlib", "multiprocessing") for p in (library / d).rglob("*.py")}
+    ordinary |= set(re.findall(r"\w{20,}", text)) | {
+        "/usr/lib/python3/dist-packages/numpy/core",
+        "https://news.example.org/2024/03/14/storm-brings-record-rain-to-the-coast",
+        "MyHttpRequestHandlerV2Factory",
+    }
+    # keys made up for the test
+    keys = ["".join(chance.choices(string.ascii_letters + string.digits + extra, k=k)) for extra in ("", "+/") for k in (24, 32, 40) for _ in range(60)]
+    rows = [(i, t) for i, t in enumerate([*ordinary, *keys])]
+    found = {r.doc_id for r in secret_scan.find_secrets(spark.createDataFrame(rows, "doc_id long, text string")).where("size(secrets) > 0").collect()}
+    masked = [t for i, t in rows[: len(ordinary)] if i in found]
+    assert len(ordinary) > 150 and len(masked) < 0.02 * len(ordinary), masked
+    assert sum(i >= len(ordinary) for i in found) > 0.9 * len(keys)
+
+
 def test_entropy_finds_random_strings_only(spark):
     # made-up key, identifier, path and long word
     text = "a aB3xK9mQ2pL7vR5tY8wZ1cN4 b 123e4567-e89b-12d3-a456-426614174000 some/long/path/of/many/words Rechtsschutzversicherungsgesellschaften"
