@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from starmart.operators import profiling
 from starmart.operators.cleaning import drop_sparse_rows as _drop_sparse_rows
 from starmart.operators.dedupe import dedupe_by_key as _dedupe_by_key
-from starmart.plans import daily, labels, lake, model, places, reports
+from starmart.plans import daily, labels, lake, model, places, reports, stays
+from starmart.plans import deliveries as compared
 from starmart.session import run_dir, shared_dir
 from starmart.sources.lake import read_table, table_path, write_table
 from starmart.sources.tables import (
@@ -503,3 +504,57 @@ def deliveries(spark: SparkSession, input_dir: str) -> daily.Deliveries:
 def daily_lake_run(spark: SparkSession, input_dir: str) -> DataFrame:
     """Build, check and publish the lake of current records in a fresh location; one row for each table."""
     return daily.daily_lake_run(deliveries(spark, input_dir), run_dir(spark, "lake"))
+
+
+def monthly_briefing(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Publish the lake, write the monthly briefing from its tables alone, and return it as written."""
+    root, path = run_dir(spark, "lake"), run_dir(spark, "briefing")
+    daily.daily_lake_run(deliveries(spark, input_dir), root)
+    tables = [daily.read_lake_table(spark, root, t) for t in ("current_fact", "country_dim", "ports_dim", "us_states_dim")]
+    write_table(stays.monthly_briefing(*tables), path)
+    return spark.read.parquet(path)
+
+
+# --- comparisons of deliveries ---------------------------------------------------------
+
+
+def delivery_drift(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How each column's values in a delivery differ from those in all earlier ones."""
+    return compared.delivery_drift(_raw(spark, input_dir))
+
+
+def redelivery_changes(
+    spark: SparkSession, input_dir: str, old_file: str = "arrivals_2016_07.sas7bdat", new_file: str = "arrivals_2016_07_r2.sas7bdat"
+) -> DataFrame:
+    """What July's corrected delivery changes, column by column."""
+    return compared.redelivery_changes(_raw(spark, input_dir), old_file, new_file)
+
+
+def refresh_window_by_lateness(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Earlier months that each delivery still adds to or corrects."""
+    return compared.refresh_window_by_lateness(_raw(spark, input_dir))
+
+
+def expected_final_arrivals(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Arrivals per month as known at the start of 2017, and how many to expect in the end."""
+    return compared.expected_final_arrivals(_raw(spark, input_dir))
+
+
+# --- stays ------------------------------------------------------------------------------
+
+
+def overstays_by_country(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Stays past the admitted-until date per citizenship country and visa category."""
+    return stays.overstays_by_country(_raw(spark, input_dir), labels.country_dim(_labels(spark, input_dir)))
+
+
+def visitors_present_by_day(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Travellers staying in each state at the end of each day."""
+    return stays.visitors_present_by_day(_raw(spark, input_dir))
+
+
+def anonymous_release(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Write arrival counts by traits that at least ten records share, and return them as written."""
+    path = run_dir(spark, "release")
+    write_table(stays.anonymous_release(_raw(spark, input_dir)), path)
+    return spark.read.parquet(path)

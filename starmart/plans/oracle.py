@@ -9,7 +9,7 @@ from __future__ import annotations
 from starmart.jobs import operators as op
 from starmart.operators.cleaning import drop_sparse_rows_sql
 from starmart.operators.profiling import PREVIEW_ROWS_SQL, null_profile_sql, sparse_columns_sql
-from starmart.plans import daily, estimates, labels, lake, model, places, reports
+from starmart.plans import daily, deliveries, estimates, labels, lake, model, places, reports, stays
 from starmart.schemas import ARRIVAL_RECORDS_SCHEMA
 from pyspark.sql import types as T
 
@@ -20,6 +20,14 @@ DROP_SPARSE_ROWS_SQL = drop_sparse_rows_sql(
 _ARRIVAL_TYPES = [(f.name, f.dataType.simpleString()) for f in ARRIVAL_RECORDS_SCHEMA.fields]
 
 ORACLE_SQL: dict[str, str] = {
+    "monthly_briefing": stays.MONTHLY_BRIEFING_SQL,
+    "delivery_drift": deliveries.DELIVERY_DRIFT_SQL,
+    "redelivery_changes": deliveries.redelivery_changes_sql("arrivals_2016_07.sas7bdat", "arrivals_2016_07_r2.sas7bdat"),
+    "refresh_window_by_lateness": deliveries.REFRESH_WINDOW_BY_LATENESS_SQL,
+    "expected_final_arrivals": deliveries.EXPECTED_FINAL_ARRIVALS_SQL,
+    "overstays_by_country": stays.OVERSTAYS_BY_COUNTRY_SQL,
+    "visitors_present_by_day": stays.VISITORS_PRESENT_BY_DAY_SQL,
+    "anonymous_release": stays.anonymous_release_sql(),
     "delivery_calendar": lake.DELIVERY_CALENDAR_SQL,
     "daily_lake_run": daily.DAILY_LAKE_RUN_SQL,
     "traveller_components": estimates.TRAVELLER_COMPONENTS_SQL,

@@ -29,7 +29,8 @@ TIE_DEPENDENT = {
     "rolling_7day_arrivals_by_port", "state_code_coverage", "stay_length_by_visa", "top_ports_per_month",
     "visa_by_state_pivot", "visa_type_mix_by_country", "arrivals_by_airport_type", "returning_travellers_by_country",
     "admission_number_conflicts", "current_fact", "arrivals_by_port_iso_week", "merge_redelivered_records",
-    "daily_lake_run",
+    "daily_lake_run", "monthly_briefing", "redelivery_changes", "refresh_window_by_lateness", "overstays_by_country",
+    "visitors_present_by_day", "anonymous_release",
 }
 
 
