@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starmart.operators import profiling
 from starmart.operators.cleaning import drop_sparse_rows as _drop_sparse_rows
 from starmart.operators.dedupe import dedupe_by_key as _dedupe_by_key
-from starmart.plans import daily, labels, lake, model, places, reports, stays
+from starmart.plans import daily, labels, lake, model, places, reports, stays, travellers
 from starmart.plans import deliveries as compared
 from starmart.session import run_dir, shared_dir
 from starmart.sources.lake import read_table, table_path, write_table
@@ -558,3 +558,13 @@ def anonymous_release(spark: SparkSession, input_dir: str) -> DataFrame:
     path = run_dir(spark, "release")
     write_table(stays.anonymous_release(_raw(spark, input_dir)), path)
     return spark.read.parquet(path)
+
+
+def traveller_visits(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The visits of each identified traveller in order."""
+    return travellers.traveller_visits(_raw(spark, input_dir))
+
+
+def arrival_patterns(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Traits of arrivals that occur together."""
+    return travellers.arrival_patterns(_raw(spark, input_dir))
