@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starmart.operators import profiling
 from starmart.operators.cleaning import drop_sparse_rows as _drop_sparse_rows
 from starmart.operators.dedupe import dedupe_by_key as _dedupe_by_key
-from starmart.plans import daily, labels, lake, model, places, reports, stays, travellers
+from starmart.plans import daily, history, labels, lake, model, places, reports, stays, travellers
 from starmart.plans import deliveries as compared
 from starmart.session import run_dir, shared_dir
 from starmart.sources.lake import read_table, table_path, write_table
@@ -568,3 +568,21 @@ def traveller_visits(spark: SparkSession, input_dir: str) -> DataFrame:
 def arrival_patterns(spark: SparkSession, input_dir: str) -> DataFrame:
     """Traits of arrivals that occur together."""
     return travellers.arrival_patterns(_raw(spark, input_dir))
+
+
+# --- histories and appended deliveries ----------------------------------------------------
+
+
+def fact_history(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Add the deliveries to a fresh history in two steps, in landed order, and return it."""
+    raw, root = _raw(spark, input_dir), run_dir(spark, "history")
+    history.add_to_history(raw.where(F.col("landed_at") < "2016-08-01"), root)
+    return history.add_to_history(raw.where(F.col("landed_at") >= "2016-08-01"), root)
+
+
+def compact_fact(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Append every delivery to a fresh store, then merge its files; one row for each visa category."""
+    raw, root = _raw(spark, input_dir), run_dir(spark, "appended")
+    for row in raw.groupBy("source_file").agg(F.min("landed_at").alias("first")).orderBy("first", "source_file").collect():
+        history.append_delivery(raw, root, row.source_file)
+    return history.compact_fact(spark, root)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from starmart.jobs import operators as op
 from starmart.operators.cleaning import drop_sparse_rows_sql
 from starmart.operators.profiling import PREVIEW_ROWS_SQL, null_profile_sql, sparse_columns_sql
-from starmart.plans import daily, deliveries, estimates, labels, lake, model, places, reports, stays, travellers
+from starmart.plans import daily, deliveries, estimates, history, labels, lake, model, places, reports, stays, travellers
 from starmart.schemas import ARRIVAL_RECORDS_SCHEMA
 from pyspark.sql import types as T
 
@@ -30,6 +30,7 @@ ORACLE_SQL: dict[str, str] = {
     "anonymous_release": stays.anonymous_release_sql(),
     "traveller_visits": travellers.TRAVELLER_VISITS_SQL,
     "arrival_patterns": travellers.ARRIVAL_PATTERNS_SQL,
+    "fact_history": history.FACT_HISTORY_SQL,
     "delivery_calendar": lake.DELIVERY_CALENDAR_SQL,
     "daily_lake_run": daily.DAILY_LAKE_RUN_SQL,
     "traveller_components": estimates.TRAVELLER_COMPONENTS_SQL,

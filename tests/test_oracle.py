@@ -31,6 +31,7 @@ TIE_DEPENDENT = {
     "admission_number_conflicts", "current_fact", "arrivals_by_port_iso_week", "merge_redelivered_records",
     "daily_lake_run", "monthly_briefing", "redelivery_changes", "refresh_window_by_lateness", "overstays_by_country",
     "visitors_present_by_day", "anonymous_release", "traveller_visits", "arrival_patterns",
+    "fact_history",
 }
 
 
