@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starmart.operators import profiling
 from starmart.operators.cleaning import drop_sparse_rows as _drop_sparse_rows
 from starmart.operators.dedupe import dedupe_by_key as _dedupe_by_key
-from starmart.plans import daily, history, labels, lake, model, places, reports, stays, travellers
+from starmart.plans import daily, history, labels, lake, model, places, profiles, reports, stays, travellers
 from starmart.plans import deliveries as compared
 from starmart.session import run_dir, shared_dir
 from starmart.sources.lake import read_table, table_path, write_table
@@ -586,3 +586,16 @@ def compact_fact(spark: SparkSession, input_dir: str) -> DataFrame:
     for row in raw.groupBy("source_file").agg(F.min("landed_at").alias("first")).orderBy("first", "source_file").collect():
         history.append_delivery(raw, root, row.source_file)
     return history.compact_fact(spark, root)
+
+
+# --- profiles kept for each delivery --------------------------------------------------------
+
+
+def merged_profile(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The profile of all records, merged from a summary of each delivery."""
+    return profiles.merged_profile(profiles.summarise_deliveries(_raw(spark, input_dir), run_dir(spark, "profiles")))
+
+
+def unusual_deliveries(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Columns in which a delivery differs sharply from all earlier ones."""
+    return profiles.unusual_deliveries(profiles.summarise_deliveries(_raw(spark, input_dir), run_dir(spark, "profiles")))
