@@ -140,16 +140,16 @@ def _benchmark_words(benchmark: DataFrame) -> DataFrame:
 
 
 def rare_seeds(items: DataFrame) -> DataFrame:
-    """``(gram, item, least)``: the rarer word pairs of each item, and how many of them any copy has."""
+    """``(gram, item, least, size)``: each item's rarer word pairs, how many of them any copy has, and its words."""
     size = F.size("words")
     # a copy with m matches and e errors scores at most 2m - e and holds at least m - e - 1 pairs
     held = F.when(size < MIN_WORDS, F.size("grams")).otherwise(F.ceil((MATCH * MIN_SCORE - 1) * size - 1))
     passed_over = F.when(size < MIN_WORDS, held - 1).otherwise(F.floor(held / 2))
-    grams = items.select("item", (held - passed_over).cast("int").alias("least"), passed_over.alias("common"), F.explode("grams").alias("gram"))
+    grams = items.select("item", size.alias("size"), (held - passed_over).cast("int").alias("least"), passed_over.alias("common"), F.explode("grams").alias("gram"))
     use = grams.groupBy("gram").count()
     common_first = Window.partitionBy("item").orderBy(F.desc("count"), "gram")
     ranked = grams.join(use, "gram").withColumn("rank", F.row_number().over(common_first))
-    return ranked.where("rank > common").select("gram", "item", "least").distinct().checkpoint()
+    return ranked.where("rank > common").select("gram", "item", "least", "size").distinct().checkpoint()
 
 
 def _bitmap(seeds: DataFrame) -> np.ndarray:
@@ -201,11 +201,14 @@ def _found(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     seeds = rare_seeds(items)
     single_words = not items.where(F.size("words") == 1).isEmpty()
     places = _seed_places(_named(docs), _bitmap(seeds), single_words)
+    # a copy lies whole in one of the overlapping stretches that place_of_item takes
+    block = F.floor(F.col("at") / (2 * F.col("size")))
+    met = places.join(seeds, "gram").select("doc_id", "content", "item", "least", "at", F.explode(F.array(block, block - 1)).alias("stretch"))
     # repeated rows have the same places, so each place counts once
-    shared = places.join(seeds, "gram").groupBy("doc_id", "content", "item").agg(
-        F.collect_set("at").alias("seeds"), F.first("least").alias("least")
-    )
-    pairs = shared.where(F.size("seeds") >= F.col("least")).join(items.select("item", "item_id", "words"), "item")
+    stretches = met.groupBy("doc_id", "content", "item", "stretch").agg(F.collect_set("at").alias("at"), F.first("least").alias("least"))
+    shared = stretches.where(F.size("at") >= F.col("least")).groupBy("doc_id", "content", "item")
+    shared = shared.agg(F.array_distinct(F.flatten(F.collect_list("at"))).alias("seeds"), F.first("least").alias("least"))
+    pairs = shared.join(items.select("item", "item_id", "words"), "item")
     of_text = pairs.groupBy(F.col("doc_id").alias("of_id"), F.col("content").alias("of_content")).agg(
         F.collect_list(F.struct("item_id", "words", "seeds", "least")).alias("items")
     )
