@@ -8,10 +8,12 @@ keeps the punctuation of the original, and is the same wherever the same value o
 however it is punctuated, so documents stay linked.  With the key the permutation can
 be undone; without it the original cannot be found by trying all values.
 
-Dates are written in numbers with a four-digit year, first or last, and ``-``, ``/`` or
+Social-security numbers (3-2-4 digits), bank accounts (IBAN, by their check digits) and
+IPv6 addresses are replaced alike.  Dates are written in numbers with a four-digit year, first or last, and ``-``, ``/`` or
 ``.`` between the parts.  03/04/1985 is read day first, 03/14/1985 month first; only the
 latter cannot be undone, as its pseudonym may read either way.  Phones are grouped 3-3-4,
-or start with ``+`` and a country code and are grouped in any way.
+start with a zero and are grouped, or start with ``+`` and a country code and are grouped
+in any way.  Ten digits in a row are left alone: most are no phones.
 
 A NULL text stays NULL and an empty one empty; repeated rows change alike.
 """
@@ -20,8 +22,10 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import ipaddress
 import re
 import secrets
+import string
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -31,10 +35,14 @@ from pyspark.sql import functions as F
 ROUNDS = 8
 FIRST_DAY, LAST_DAY = dt.date(1900, 1, 1).toordinal(), dt.date(2099, 12, 31).toordinal()
 
-KINDS = ["card", "date", "email", "ip", "phone"]
+KINDS = ["card", "date", "email", "ip", "phone", "account", "person"]
 _EMAIL = re.compile(r"[\w.%+-]+(?=@[\w-]+(?:\.[\w-]+)+)")
 _DATE = "|".join(rf"\d{{4}}{s}\d\d{s}\d\d|\d\d?{s}\d\d?{s}\d{{4}}" for s in ("-", "/", r"\."))
-_TEN_DIGITS = r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)[ .-]?|\d{3}[.-])\d{3}[ .-]\d{4}"
+_TEN_DIGITS = r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)[ .-]?|\d{3}[.-])\d{3}[ .-]\d{4}|[2-9]\d\d \d{3} \d{4}"
+# dialled inside a country: a zero, an area and a number of two groups
+_NATIONAL = r"0[1-9]\d{0,3}[ /-]\d{3,4}[ -]\d{3,4}"
+_IPV6 = r"(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{0,4}"
+_IBAN = r"[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?"
 # up to 15 digits; a zero in brackets is dialled inside the country only
 _INTERNATIONAL = r"\+\d(?:(?:\(0\)|[ ()./-]){0,3}+\d){7,14}"
 _COUNTRY = re.compile(r"1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}")
@@ -42,11 +50,17 @@ _FORMS = (
     r"(?<![\w.])(?:"
     rf"(?P<date>{_DATE})"
     r"|(?P<ip>\d{1,3}(?:\.\d{1,3}){3})"
-    rf"|(?P<phone>{_TEN_DIGITS}|{_INTERNATIONAL})"
+    r"|(?P<person>\d{3}-\d\d-\d{4})"
+    rf"|(?P<phone>{_TEN_DIGITS}|{_NATIONAL}|{_INTERNATIONAL})"
     r")(?!\w|[.-]\d)"
 )
 _FORM = re.compile(_FORMS)
 _NUMBER = re.compile(_FORMS + r"|(?<![\w.])(?P<card>\d(?:[ -]?\d){12,18})(?!\w|\.\d)")
+_LETTERED = re.compile(rf"(?<![\w:])(?:(?P<account>{_IBAN})|(?P<ip>{_IPV6}))(?![\w:])")
+_ACCOUNT_START = re.compile(r"\b[A-Z]{2}\d\d ?[A-Z0-9]{4}")
+# alphabets in which letters of a name are permuted
+_ALPHABETS = ["0123456789", string.ascii_lowercase, string.ascii_uppercase, *("".join(map(chr, range(a, a + n))) for a, n in ((0x430, 32), (0x410, 32), (0x3B1, 25)))]
+_PLACE = {c: (alphabet, i) for alphabet in _ALPHABETS for i, c in enumerate(alphabet)}
 _CARD_GROUP = re.compile(r"[ -]?(\d{4,19})(?!\w|\.\d)")
 
 
@@ -124,23 +138,45 @@ def _date(value: str, move: Callable[[int, int, str], int]) -> str | None:
     return separator.join(parts)
 
 
-def _email(value: str, move: Callable[[int, int, str], int]) -> str | None:
-    # the name before the @ is a number whose places are its letters and digits
-    bases = [("0", 10) if "0" <= c <= "9" else ("a", 26) if "a" <= c <= "z" else ("A", 26) if "A" <= c <= "Z" else None for c in value]
+def _letters(value: str, move: Callable[[int, int, str], int], label: str) -> str:
+    """``value`` read as a number whose places are its letters and digits, permuted."""
+    places = [_PLACE.get(c) for c in value]
     number, size = 0, 1
-    for c, base in zip(value, bases, strict=True):
-        if base:
-            number, size = number * base[1] + ord(c) - ord(base[0]), size * base[1]
-    number, out = move(number, size, "email"), []
-    for c, base in zip(reversed(value), reversed(bases), strict=True):
-        if base:
-            number, place = divmod(number, base[1])
-            c = chr(ord(base[0]) + place)
+    for place in filter(None, places):
+        number, size = number * len(place[0]) + place[1], size * len(place[0])
+    number, out = move(number, size, label), []
+    for c, place in zip(reversed(value), reversed(places), strict=True):
+        if place:
+            number, at = divmod(number, len(place[0]))
+            c = place[0][at]
         out.append(c)
     return "".join(reversed(out))
 
 
-_REPLACE = {"phone": _phone, "ip": _ip, "date": _date}
+def _person(value: str, move: Callable[[int, int, str], int]) -> str:
+    return _refill(value, str(move(int(value.replace("-", "")), 10**9, "person")).zfill(9))
+
+
+def _account(value: str, move: Callable[[int, int, str], int]) -> str | None:
+    compact = value.replace(" ", "")
+    if int("".join(str(int(c, 36)) for c in compact[4:] + compact[:4])) % 97 != 1:
+        return None
+    body = _letters(compact[4:], move, "account")
+    check = 98 - int("".join(str(int(c, 36)) for c in body + compact[:2] + "00")) % 97
+    fresh = iter(f"{compact[:2]}{check:02}{body}")
+    return "".join(c if c == " " else next(fresh) for c in value)
+
+
+def _ipv6(value: str, move: Callable[[int, int, str], int]) -> str | None:
+    try:
+        number = int(ipaddress.IPv6Address(value))
+    except ValueError:
+        return None
+    # a time such as 12:30:45 is no address, and neither are the loopback and unset ones
+    return str(ipaddress.IPv6Address(move(number, 1 << 128, "ipv6"))) if number > 1 else None
+
+
+_REPLACE = {"phone": _phone, "ip": _ip, "date": _date, "person": _person}
 
 
 def _value_at(text: str, start: int, move: Callable[[int, int, str], int]) -> tuple[str, str, int] | None:
@@ -185,12 +221,28 @@ def pseudonymise(text: str, key: bytes, inverse: bool = False) -> tuple[str, dic
     def move(value: int, size: int, label: str) -> int:
         return permute(value, size, key, label, inverse)
 
-    def email(match: re.Match) -> str:
-        counts["email"] += 1
-        return _email(match[0], move)
-
-    text = _replace_numbers(text, counts, move)
-    return (_EMAIL.sub(email, text) if "@" in text else text), counts
+    def counted(kind: str, old: str, new: str | None) -> str:
+        counts[kind] += new not in (None, old)
+        return old if new is None else new
+
+    def lettered(match: re.Match) -> str:
+        kind = match.lastgroup
+        return counted(kind, match[0], (_account if kind == "account" else _ipv6)(match[0], move))
+
+    if ":" in text or _ACCOUNT_START.search(text):
+        # accounts go first, as their groups of digits look like cards
+        kept = [(m.start(), m.end(), lettered(m)) for m in _LETTERED.finditer(text)]
+        kept = [(start, end, new) for start, end, new in kept if new != text[start:end]]
+    else:
+        kept = []
+    out, done = [], 0
+    for start, end, new in [*kept, (len(text), len(text), "")]:
+        out += [_replace_numbers(text[done:start], counts, move), new]
+        done = end
+    text = "".join(out)
+    if "@" in text:
+        text = _EMAIL.sub(lambda m: counted("email", m[0], _letters(m[0], move, "email")), text)
+    return text, counts
 
 
 def pseudonymise_documents(docs: DataFrame, key: bytes | None = None) -> DataFrame:

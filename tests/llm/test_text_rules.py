@@ -142,7 +142,7 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert re.sub("[0-9]", "0", new).startswith("0000 0000 0000 0000, 0000000000000000, 0000000000000000, +0 (000) 000-0000 on 0000-00-00, ")
     parts = new.split(", ")
     assert parts[0].replace(" ", "") == parts[2] != "4111111111111111" and parts[1] == "4111111111111112"
-    assert counts == {"card": 2, "date": 1, "email": 1, "ip": 1, "phone": 1}
+    assert counts == {"card": 2, "date": 1, "email": 1, "ip": 1, "phone": 1, "account": 0, "person": 0}
     for size in (1, 2, 10, 73):
         assert sorted(pseudonyms.permute(i, size, key, "x") for i in range(size)) == list(range(size))
     rows = pseudonyms.pseudonymise_documents(spark.createDataFrame([(1, text), (None, text), (2, None)], "doc_id long, text string"), key)
@@ -158,11 +158,31 @@ def test_values_beside_other_numbers_are_replaced():
     for around in ("{} 2024", "1985 {}", "{} 1999 12", "{} 2021", "{} 2022", "{} 2023"):
         assert pseudonyms.pseudonymise(around.format("555-123-4567"), key)[0] == around.format(phone)
     both = "4111 1111 1111 1111 555-123-4567 4111 1111 1111 1111 12/27"
-    assert pseudonyms.pseudonymise(both, key) == (f"{card} {phone} {card} 12/27", {"card": 2, "date": 0, "email": 0, "ip": 0, "phone": 1})
+    assert pseudonyms.pseudonymise(both, key) == (f"{card} {phone} {card} 12/27", {**dict.fromkeys(pseudonyms.KINDS, 0), "card": 2, "phone": 1})
     unchanged = "4111 1111 1111 1112 12/27, 1 2 3 4 5 6 7 8 9 10 11 12"
     assert pseudonyms.pseudonymise(unchanged, key)[0] == unchanged
 
 
+def test_accounts_addresses_and_person_numbers():
+    key = b"test key"
+    # made-up personal data; the account numbers are those that public examples use
+    values = {
+        "person": "123-45-6789",
+        "phone": "020 7946 0958",
+        "account": "DE89 3704 0044 0532 0130 00",
+        "ip": "2001:db8:85a3::8a2e:370:7334",
+        "email": "иван@mail.ru",
+    }
+    for kind, value in {**values, "phone ": "555 123 4567", "account ": "GB82WEST12345698765432"}.items():
+        new, counts = pseudonyms.pseudonymise(f"It is {value}, so", key)
+        assert new != f"It is {value}, so" and pseudonyms.pseudonymise(new, key, inverse=True)[0] == f"It is {value}, so", value
+        assert counts == {**dict.fromkeys(pseudonyms.KINDS, 0), kind.strip(): 1}, value
+    both = pseudonyms.pseudonymise("DE89370400440532013000 and DE89 3704 0044 0532 0130 00", key)[0].split(" and ")
+    assert both[0] == both[1].replace(" ", "") and both[0].startswith("DE")
+    unchanged = "at 12:30:45 or ::1, DE88 3704 0044 0532 0130 00, std::vector::size, 1700000000, §@example.org"
+    assert pseudonyms.pseudonymise(unchanged, key) == (unchanged, dict.fromkeys(pseudonyms.KINDS, 0))
+
+
 def test_dates_and_phones_of_other_countries():
     key = b"test key"
 
