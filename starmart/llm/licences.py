@@ -7,7 +7,7 @@ template position votes for the shift between the two, and the shift with the mo
 votes shows where the template would lie in the file.  A label is given when enough of
 the template's rare words agree on one shift and its key phrase stands exactly where
 that shift puts it.  Short plain phrases such as "mit license" give their label by
-themselves.
+themselves, and so does a line that names the licence by its SPDX identifier.
 
 Everything is a DataFrame expression.  A NULL text has no words and no labels; repeated
 rows are judged alike.
@@ -28,11 +28,21 @@ PHRASES = {"mit license": "mit", "apache license": "apache", "general public lic
 
 # label -> (opening words of the public notice, phrase that must be there)
 TEMPLATES = {
+    "agpl": (
+        "this program is free software you can redistribute it and or modify it under the terms of the gnu affero "
+        "general public license as published by the free software foundation",
+        "gnu affero general public license",
+    ),
     "apache": (
         "licensed under the apache license version 2 0 the license you may not use this file except in "
         "compliance with the license",
         "may not use this file except in compliance",
     ),
+    "boost": (
+        "boost software license version 1 0 permission is hereby granted free of charge to any person or organization "
+        "obtaining a copy of the software and accompanying documentation covered by this license",
+        "boost software license",
+    ),
     "bsd": (
         "redistribution and use in source and binary forms with or without modification are permitted provided "
         "that the following conditions are met",
@@ -42,11 +52,33 @@ TEMPLATES = {
         "this work is licensed under a creative commons attribution 4 0 international license",
         "creative commons attribution",
     ),
+    "cc-by-sa": (
+        "this work is licensed under a creative commons attribution sharealike 4 0 international license",
+        "creative commons attribution sharealike",
+    ),
+    "cc0": (
+        "to the extent possible under law the author has waived all copyright and related or neighboring rights to this work",
+        "waived all copyright and related",
+    ),
+    "epl": (
+        "this program and the accompanying materials are made available under the terms of the eclipse public license",
+        "eclipse public license",
+    ),
     "gpl": (
         "this program is free software you can redistribute it and or modify it under the terms of the gnu "
         "general public license as published by the free software foundation",
         "gnu general public license",
     ),
+    "isc": (
+        "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby "
+        "granted provided that the above copyright notice and this permission notice appear in all copies",
+        "with or without fee",
+    ),
+    "lgpl": (
+        "this library is free software you can redistribute it and or modify it under the terms of the gnu lesser "
+        "general public license as published by the free software foundation",
+        "gnu lesser general public license",
+    ),
     "mit": (
         "permission is hereby granted free of charge to any person obtaining a copy of this software and "
         "associated documentation files the software to deal in the software without restriction",
@@ -56,6 +88,24 @@ TEMPLATES = {
         "this source code form is subject to the terms of the mozilla public license v 2 0",
         "mozilla public license",
     ),
+    "unlicense": (
+        "this is free and unencumbered software released into the public domain anyone is free to copy modify "
+        "publish use compile sell or distribute this software",
+        "free and unencumbered software",
+    ),
+    "zlib": (
+        "in no event will the authors be held liable for any damages arising from the use of this software permission is "
+        "granted to anyone to use this software for any purpose including commercial applications and to alter it",
+        "including commercial applications",
+    ),
+}
+# a key phrase followed by one of these words names another licence
+OTHER_LICENCE = {"cc-by": ["sharealike", "share", "noncommercial", "noderivatives", "noderivs"]}
+# what follows "SPDX-License-Identifier:", up to the first mark between words
+IDENTIFIED = "spdx license identifier"
+IDENTIFIERS = {
+    "0bsd": "bsd", "agpl": "agpl", "apache": "apache", "bsd": "bsd", "bsl": "boost", "cc0": "cc0", "epl": "epl", "gpl": "gpl",
+    "isc": "isc", "lgpl": "lgpl", "mit": "mit", "mpl": "mpl", "unlicense": "unlicense", "zlib": "zlib",
 }
 # words of ordinary prose, which say nothing about a licence
 COMMON = set("a an and any are as at be by can code for free from in is it may met not of on or that the this to under use with you your".split())
@@ -63,9 +113,9 @@ MIN_AGREEMENT = 0.6
 
 
 def rare_postings(templates: dict[str, tuple[str, str]]) -> dict[str, list[tuple[str, int]]]:
-    """Positions of each template's words that at most two templates share, common prose left out."""
+    """Positions of each template's words that at most three templates share, common prose left out."""
     spread = Counter(w for text, _ in templates.values() for w in set(text.split()))
-    least_idf = math.log(len(templates) / 2)
+    least_idf = math.log(len(templates) / 3)
     return {
         label: [
             (w, i)
@@ -115,27 +165,44 @@ def _match(words: Column, hits: Column, label: str, text: str, key: str, posting
     def verify(best: Column) -> Column:
         enough = best["votes"] >= MIN_AGREEMENT * len(postings)
         there = enough & _stands_at(words, best["shift"] + key_at, key)
+        if others := OTHER_LICENCE.get(label):
+            there &= ~F.coalesce(F.get(words, best["shift"] + key_at + len(key.split())).isin(others), F.lit(False))
         return F.struct((best["votes"] / len(postings)).alias("score"), F.when(there, F.lit(label)).alias("label"))
 
     return let(_best_shift(hits, postings), verify)
 
 
+def _identified(words: Column, hits: Column) -> Column:
+    """Labels of the licences that SPDX lines name."""
+    names = F.create_map(*[F.lit(x) for pair in IDENTIFIERS.items() for x in pair])
+
+    def label(place: Column) -> Column:
+        first, second, third = (F.get(words, place + len(IDENTIFIED.split()) + i) for i in range(3))
+        attribution = F.when((first == "cc") & (second == "by") & (third == "sa"), "cc-by-sa").when(
+            (first == "cc") & (second == "by") & ~F.coalesce(third.isin("nc", "nd"), F.lit(False)), "cc-by"
+        )
+        return F.coalesce(attribution, F.try_element_at(names, first))
+
+    return F.array_compact(F.transform(_phrase_places(words, hits, IDENTIFIED), label))
+
+
 def find_licences(docs: DataFrame, templates: dict[str, tuple[str, str]] | None = None) -> DataFrame:
     """``docs`` with one more column ``licence``.
 
     It holds ``n_words``; the word positions ``places`` of the plain phrases; the
     ``base_labels`` those give; all ``labels``; and ``score``, 1 where a plain phrase
-    stands and otherwise the largest share of a template's rare words found in place.  Label lists are distinct and sorted.
+    or an SPDX identifier stands and otherwise the largest share of a template's rare words found in place.  Label lists are distinct and sorted.
     """
     templates = TEMPLATES if templates is None else templates
     postings = rare_postings(templates)
-    rare = sorted({w for p in postings.values() for w, _ in p} | {p.split()[0] for p in PHRASES})
+    rare = sorted({w for p in postings.values() for w, _ in p} | {p.split()[0] for p in [*PHRASES, IDENTIFIED]})
     words = pieces(ascii_lower(text_or_empty()), SEPARATORS)
 
     def judge(w: Column, hits: Column) -> Column:
         places = {phrase: _phrase_places(w, hits, phrase) for phrase in PHRASES}
         no_labels = F.array().cast("array<string>")
         base = F.concat(*[F.when(F.size(places[p]) > 0, F.array(F.lit(v))).otherwise(no_labels) for p, v in PHRASES.items()])
+        named = F.concat(base, _identified(w, hits))
         matches = F.array(*[_match(w, hits, label, *templates[label], postings[label]) for label in templates])
         return let(
             matches,
@@ -143,8 +210,8 @@ def find_licences(docs: DataFrame, templates: dict[str, tuple[str, str]] | None
                 F.size(w).cast("long").alias("n_words"),
                 F.sort_array(F.concat(*places.values())).alias("places"),
                 F.array_sort(F.array_distinct(base)).alias("base_labels"),
-                F.array_sort(F.array_distinct(F.concat(base, F.array_compact(F.transform(m, lambda x: x["label"]))))).alias("labels"),
-                F.when(F.size(base) > 0, F.lit(1.0)).otherwise(F.array_max(F.transform(m, lambda x: x["score"]))).alias("score"),
+                F.array_sort(F.array_distinct(F.concat(named, F.array_compact(F.transform(m, lambda x: x["label"]))))).alias("labels"),
+                F.when(F.size(named) > 0, F.lit(1.0)).otherwise(F.array_max(F.transform(m, lambda x: x["score"]))).alias("score"),
             ),
         )
 

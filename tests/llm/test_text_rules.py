@@ -74,7 +74,33 @@ def test_licence_phrases_and_templates(spark, odd_documents, texts):
     notices = [(i, "Some code.\n" + text.upper()) for i, (text, _) in enumerate(licences.TEMPLATES.values())]
     notices.append((99, "redistribution of binary source, modification permitted, conditions"))
     found = {r.doc_id: r.labels for r in licences.licence_report(spark.createDataFrame(notices, "doc_id long, text string")).collect()}
-    assert [found[i] for i in range(len(licences.TEMPLATES))] == list(licences.TEMPLATES) and found[99] == ""
+    # the notices of two relatives of the GPL hold its plain phrase as well
+    both = {"agpl": "agpl,gpl", "lgpl": "gpl,lgpl"}
+    assert [found[i] for i in range(len(licences.TEMPLATES))] == [both.get(x, x) for x in licences.TEMPLATES] and found[99] == ""
+
+
+def test_edited_notices_and_identifiers(spark):
+    chance = random.Random(2)
+    edited = {}
+    for label, (text, key) in licences.TEMPLATES.items():
+        words, start = text.split(), text[: text.index(key)].count(" ")
+        # one word in ten outside the key phrase is replaced
+        for i in chance.sample([i for i in range(len(words)) if not start <= i < start + len(key.split())], len(words) // 10):
+            words[i] = "other"
+        edited[label] = "/* " + " ".join(words).capitalize() + ". */ int main() {}"
+    rows = {
+        **edited,
+        "-mit": "// SPDX-License-Identifier: MIT\nint x;",
+        "-apache": "# SPDX-License-Identifier: Apache-2.0",
+        "-cc-by-sa": "SPDX-License-Identifier: CC-BY-SA-4.0",
+        "-": "SPDX-License-Identifier: CC-BY-NC-4.0, or SPDX-License-Identifier:",
+        "--cc-by-sa": "This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License.",
+        "--": "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
+    }
+    frame = spark.createDataFrame([(i, t) for i, t in enumerate(rows.values())], "doc_id long, text string")
+    found = dict(zip(rows, [r.labels.split(",") for r in licences.licence_report(frame).orderBy("doc_id").collect()]))
+    assert {k: v for k, v in found.items() if k.lstrip("-") not in v} == {}
+    assert all(set(v) <= {k.lstrip("-"), "gpl"} for k, v in found.items()), found
 
 
 ASSIGNED = re.compile(r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
