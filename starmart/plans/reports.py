@@ -496,8 +496,16 @@ def source_file_reconciliation(raw: DataFrame) -> DataFrame:
 
 
 def duplicate_record_report(raw: DataFrame) -> DataFrame:
-    """Record ids (NULL is one) held by more than one row: rows, files and exact repeats."""
-    d = _distinct_rows(raw)
+    """Record ids (NULL is one) held by more than one row: rows, files and exact repeats.
+
+    Rows are compared by a 256-bit digest, so the shuffle carries the id, the file and the
+    digest instead of all columns.
+    """
+    # the length before each value keeps neighbouring columns apart
+    values = [F.col(f"`{c}`").cast("string") for c in raw.columns]
+    text = F.concat(*[F.coalesce(F.concat(F.length(v).cast("string"), F.lit(":"), v), F.lit("-")) for v in values])
+    rows = raw.select("cicid", "source_file", F.unhex(F.sha2(text, 256)).alias("__row"))
+    d = rows.groupBy("cicid", "source_file", "__row").agg(_rows().alias("__copies"))
     per_id = d.groupBy("cicid").agg(
         F.sum("__copies").cast("bigint").alias("rows"),
         F.count_distinct("source_file").alias("files"),
