@@ -4,6 +4,10 @@
 Each stage works on all that the one before it kept; its result is stored under the
 shared folder in ``spark.checkpoint.dir`` before the next one reads it, so a stage that
 has finished is never run again.
+
+NULL, empty and very short texts fail the quality rules.  Rows that repeat an id count as
+the documents they are: copies go, different texts stay, as do texts without an id.  An
+empty table gives an empty packing.
 """
 
 from __future__ import annotations
