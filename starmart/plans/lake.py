@@ -217,8 +217,8 @@ def quarantine_records(records: DataFrame, out_root: str) -> DataFrame:
     """Write rows failing a validation rule, with their reasons, to ``quarantine`` and the
     fact rows of the valid ones to ``immigration_fact``; return the quarantine as written.
 
-    Both outputs come from one pass: the reasons are computed once per row and the rows
-    are split on whether any reason was found.
+    The rules are expressions over a single row, so each output is one filtered scan and
+    nothing is shuffled to split the rows.
     """
     from starmart.plans.reports import validation_reasons
 

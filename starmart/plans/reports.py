@@ -23,6 +23,7 @@ from starmart.plans.model import (
     IMMIGRATION_FACT_SQL,
     current_fact,
     current_records,
+    date_counts,
     fact_not_empty,
 )
 

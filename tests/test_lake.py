@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.plans import lake, model
+from starmart.plans import lake, model, reports
 from starmart.session import run_dir
 from starmart.sources.tables import read_input
 from tests.compare import duckdb_rows, normalise
@@ -200,3 +200,25 @@ def test_quality_report_fails_after_reporting_every_check(spark):
     rows = failed.value.report.collect()
     assert len(rows) == 16 and sum(not r.passed for r in rows) == 8
     assert schemas.FACT_SCHEMA == lake.LAKE_TABLES["immigration_fact"][0]
+
+
+def test_only_valid_records_reach_the_fact(spark, raw):
+    root = run_dir(spark, "checked")
+    quarantined = lake.quarantine_records(raw, root)
+    fact = spark.read.parquet(lake.table_path(root, "immigration_fact"))
+    valid = raw.where(F.size(reports.validation_reasons()) == 0)
+    assert 0 < quarantined.count() == raw.count() - valid.count()
+    assert Counter(r.record_id for r in fact.select("record_id").collect()) == Counter(
+        r.record_id for r in model.immigration_fact(valid).select("record_id").collect()
+    )
+
+
+def test_the_masked_fact_has_no_raw_number(spark, raw):
+    root = run_dir(spark, "masked")
+    fact = model.immigration_fact(raw)
+    lake.publish_masked_fact(fact, root, "made up for the test")
+    written = spark.read.parquet(lake.table_path(root, "immigration_fact_masked"))
+    assert "admission_number" not in written.columns and "admission_token" in written.columns
+    numbers = {str(r[0]) for r in fact.select("admission_number").where("admission_number is not null").collect()}
+    tokens = {r[0] for r in written.select("admission_token").where("admission_token is not null").collect()}
+    assert len(tokens) == len(numbers) and not any(number in token for number in list(numbers)[:200] for token in list(tokens)[:200])

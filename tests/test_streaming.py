@@ -3,7 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.plans.model import IMMIGRATION_FACT_SQL
+from starmart.plans.model import IMMIGRATION_FACT_SQL, immigration_fact
+from starmart.schemas import FACT_SCHEMA
 from starmart.session import run_dir
 from starmart.sources.tables import read_input
 from starmart.streaming import capture
@@ -85,3 +86,18 @@ def test_dedupe_keeps_first_landed_across_restart(staged, sf001):
     assert sum(b["numRowsUpdated"] for b in batches) == batches[-1]["numRowsTotal"] == len(expected)
     assert all(b["numRowsUpdated"] < len(expected) / 2 for b in batches)
     assert any("rocksdb" in name.lower() for name in batches[-1]["customMetrics"])
+
+
+def test_late_and_on_time_records_part(staged, sf001):
+    spark, landing, root, first, second, *_ = staged
+    late_dir, fact_dir = f"{root}/late", f"{root}/on-time"
+
+    def late_job(stream):
+        capture.stream_late_records(stream, late_dir, fact_dir, f"{root}/late-chk")
+
+    _run_twice(staged, late_job)
+    late, on_time = capture.late_rows(first.unionByName(second))
+    assert capture.read_batches(spark, late_dir, capture.LATE_SCHEMA).count() == late.count() > 0
+    found = [tuple(r) for r in capture.read_batches(spark, fact_dir, FACT_SCHEMA).collect()]
+    expected = [tuple(r) for r in immigration_fact(on_time).collect()]
+    assert same(found, expected), diff(found, expected)
