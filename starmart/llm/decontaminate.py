@@ -5,9 +5,9 @@ and item that meets is aligned by Smith-Waterman over words, which tolerates rep
 added and missing words.  An item counts as contained when the alignment reaches
 ``MIN_SCORE`` of a perfect one.
 
-An alignment that good holds a known number of the item's word pairs.  Up to half as many,
-the most common ones, are no seeds; at least the other half must then be found among the
-rest, so nothing is missed however the edits are spread, and common wording joins nothing.
+An alignment that good holds a known number of the item's word pairs.  Up to a third as
+many, the most common ones, are no seeds; at least two thirds must then be found among the
+rest, so nothing is missed however the edits are spread, and common wording joins little.
 Texts are first held against a bitmap of all seeds, of bounded size, and only the places
 that it marks are shuffled.
 
@@ -144,7 +144,7 @@ def rare_seeds(items: DataFrame) -> DataFrame:
     size = F.size("words")
     # a copy with m matches and e errors scores at most 2m - e and holds at least m - e - 1 pairs
     held = F.when(size < MIN_WORDS, F.size("grams")).otherwise(F.ceil((MATCH * MIN_SCORE - 1) * size - 1))
-    passed_over = F.when(size < MIN_WORDS, held - 1).otherwise(F.floor(held / 2))
+    passed_over = F.when(size < MIN_WORDS, held - 1).otherwise(F.floor(held / 3))
     grams = items.select("item", size.alias("size"), (held - passed_over).cast("int").alias("least"), passed_over.alias("common"), F.explode("grams").alias("gram"))
     use = grams.groupBy("gram").count()
     common_first = Window.partitionBy("item").orderBy(F.desc("count"), "gram")
