@@ -13,6 +13,9 @@ distance is verified.  Fingerprints that are already in one group need no furthe
 so in each variant only those outside its largest group are paired: a large group of
 near copies costs rows in proportion to its size, and no link between groups is lost.
 
+Every table that is joined here grows with the documents, so all joins ask for a sort-merge
+join: a broadcast would have to fit into the driver's memory.
+
 A text with fewer words than a shingle is one shingle; a NULL or blank text has
 fingerprint zero and is linked like any other.  Repeated rows stay separate rows of one
 group.  A row without ``doc_id`` takes part, but never names a group.
@@ -104,14 +107,14 @@ def two_bit_links(grouped: DataFrame) -> DataFrame:
     key = ["half", "bit", "rest"]
     # variants whose fingerprints all belong to one group have nothing to add
     mixed = variants.groupBy(*key).agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a != b")
-    shared = variants.join(mixed.select(*key), key).checkpoint()
+    shared = variants.join(mixed.select(*key).hint("merge"), key).checkpoint()
     largest = shared.groupBy(*key, "component").count().groupBy(*key).agg(F.max_by("component", "count").alias("largest"))
-    outside = shared.join(largest, key).where("component != largest").select(
+    outside = shared.join(largest.hint("merge"), key).where("component != largest").select(
         *key, F.col("fingerprint").alias("other"), F.col("component").alias("src")
     )
     apart = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("other")))
     return (
-        outside.join(shared.withColumnRenamed("component", "dst"), key)
+        outside.join(shared.withColumnRenamed("component", "dst").hint("merge"), key)
         .where((F.col("src") != F.col("dst")) & (apart <= MAX_BITS))
         .select("src", "dst")
         .distinct()
@@ -127,9 +130,12 @@ def _grouped(rows: DataFrame, name: Column) -> DataFrame:
     wide = connected_components(groups, two_bit_links(near)).select(
         F.col("node").alias("component"), F.col("component").alias("group")
     )
-    labelled = prints.join(near.join(wide, "component"), "fingerprint")
-    named = labelled.groupBy("group").agg(F.min("name").alias("first"))
-    return rows.join(labelled.join(named, "group").select("fingerprint", "first"), "fingerprint")
+    # what large groups are joined with is stored first, so that adaptive execution can split them
+    wide = wide.checkpoint()
+    labelled = prints.join(near.join(wide.hint("merge"), "component").hint("merge"), "fingerprint")
+    named = labelled.groupBy("group").agg(F.min("name").alias("first")).checkpoint()
+    firsts = labelled.join(named.hint("merge"), "group").select("fingerprint", "first")
+    return rows.join(firsts.hint("merge"), "fingerprint")
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:

@@ -1,8 +1,11 @@
 """Plan shape: reports stay in the JVM, lookups are broadcast, filters reach the scan."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from starmart.jobs import queries
+from starmart.llm import simhash
+from starmart.operators.components import connected_components
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
 
@@ -48,3 +51,17 @@ def test_flagship_report_combines_map_side_and_scans_once(spark, sf001):
 def test_referential_integrity_scans_the_fact_once(spark, sf001):
     plan = _plan(queries.referential_integrity_report(spark, sf001))
     assert sum(1 for line in plan.splitlines() if "FileScan parquet" in line and "arrival_records" in line) == 1
+
+
+def _finished_plan(df) -> str:
+    """The plan as adaptive execution left it."""
+    df.collect()
+    return _plan(df)
+
+
+def test_growing_tables_are_not_broadcast_to_find_groups(spark):
+    numbers = spark.range(50)
+    edges = numbers.select(F.col("id").alias("src"), (F.col("id") % 5).alias("dst"))
+    assert "Broadcast" not in _finished_plan(connected_components(numbers.withColumnRenamed("id", "node"), edges))
+    docs = numbers.select(F.col("id").alias("doc_id"), F.concat_ws(" ", F.lit("some words of text"), F.col("id") % 9).alias("text"))
+    assert "Broadcast" not in _finished_plan(simhash.near_duplicate_groups(docs))
