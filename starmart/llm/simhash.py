@@ -161,8 +161,8 @@ def keep_one_per_group(docs: DataFrame) -> DataFrame:
     keys = _grouped(rows, name).groupBy("doc_id", "content").agg(F.count("*").alias("n"), (F.min("first") == name).alias("stays"))
     keys = keys.select(F.col("doc_id").alias("of_id"), F.col("content").alias("of_content"), "n", "stays").checkpoint()
     same = F.xxhash64(docs["text"]).eqNullSafe(keys["of_content"]) & docs["doc_id"].cast("long").eqNullSafe(keys["of_id"])
-    once = docs.join(keys.where("not stays or n > 1"), same, "left_anti")
-    repeated = docs.join(keys.where("stays and n > 1"), same, "left_semi").dropDuplicates(["doc_id", "text"])
+    once = docs.join(keys.where("not stays or n > 1").hint("merge"), same, "left_anti")
+    repeated = docs.join(keys.where("stays and n > 1").hint("merge"), same, "left_semi").dropDuplicates(["doc_id", "text"])
     return once.unionByName(repeated)
 
 

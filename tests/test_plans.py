@@ -65,3 +65,8 @@ def test_growing_tables_are_not_broadcast_to_find_groups(spark):
     assert "Broadcast" not in _finished_plan(connected_components(numbers.withColumnRenamed("id", "node"), edges))
     docs = numbers.select(F.col("id").alias("doc_id"), F.concat_ws(" ", F.lit("some words of text"), F.col("id") % 9).alias("text"))
     assert "Broadcast" not in _finished_plan(simhash.near_duplicate_groups(docs))
+
+
+def test_growing_tables_are_not_broadcast_to_keep_one_of_a_group(spark):
+    docs = spark.range(50).select(F.col("id").alias("doc_id"), F.concat_ws(" ", F.lit("some words of text"), F.col("id") % 9).alias("text"))
+    assert "Broadcast" not in _finished_plan(simhash.keep_one_per_group(docs))
