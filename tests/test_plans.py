@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from starmart.jobs import queries
 from starmart.llm import simhash
 from starmart.operators.components import connected_components
+from starmart.operators.sampling import stratified_sample
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
 
@@ -70,3 +71,8 @@ def test_growing_tables_are_not_broadcast_to_find_groups(spark):
 def test_growing_tables_are_not_broadcast_to_keep_one_of_a_group(spark):
     docs = spark.range(50).select(F.col("id").alias("doc_id"), F.concat_ws(" ", F.lit("some words of text"), F.col("id") % 9).alias("text"))
     assert "Broadcast" not in _finished_plan(simhash.keep_one_per_group(docs))
+
+
+def test_samples_leave_large_groups_where_they_are(spark):
+    rows = spark.range(500).select("id", (F.col("id") % 2).alias("half")).checkpoint()
+    assert "SortMergeJoin" not in _plan(stratified_sample(rows, ["half"], ["id"], 0.1))
