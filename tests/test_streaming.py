@@ -101,3 +101,15 @@ def test_late_and_on_time_records_part(staged, sf001):
     found = [tuple(r) for r in capture.read_batches(spark, fact_dir, FACT_SCHEMA).collect()]
     expected = [tuple(r) for r in immigration_fact(on_time).collect()]
     assert same(found, expected), diff(found, expected)
+
+
+def test_late_records_are_routed_without_caching_the_batch(spark, sf001, tmp_path, monkeypatch):
+    raw = read_input(spark, sf001, "arrival_records").limit(500)
+    raw.write.parquet(f"{tmp_path}/landing")
+    cached = []
+    monkeypatch.setattr(type(raw), "persist", lambda df, *level: cached.append(df) or df)
+    stream = capture.capture_stream(spark, f"{tmp_path}/landing")
+    capture.stream_late_records(stream, f"{tmp_path}/late", f"{tmp_path}/fact", f"{tmp_path}/checkpoint")
+    late = capture.read_batches(spark, f"{tmp_path}/late", capture.LATE_SCHEMA).count()
+    assert late + capture.read_batches(spark, f"{tmp_path}/fact", FACT_SCHEMA).count() == 500
+    assert not cached
