@@ -1,5 +1,9 @@
 """Streaming jobs stopped and restarted part way give the same final tables as one run."""
 
+import datetime
+
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -113,3 +117,17 @@ def test_late_records_are_routed_without_caching_the_batch(spark, sf001, tmp_pat
     late = capture.read_batches(spark, f"{tmp_path}/late", capture.LATE_SCHEMA).count()
     assert late + capture.read_batches(spark, f"{tmp_path}/fact", FACT_SCHEMA).count() == 500
     assert not cached
+
+
+def test_work_of_the_first_landed_rows_grows_with_the_rows(monkeypatch):
+    start = datetime.datetime(2016, 1, 1)
+    # made-up records: every id lands twice, the second time a day earlier
+    ids = np.tile(np.arange(200_000, dtype=float), 2)
+    times = pa.array(np.repeat(np.array([start, start - datetime.timedelta(days=1)], "datetime64[us]"), 200_000))
+    rows = pa.table({"cicid": ids, "landed_at": times})
+    ordered, lexsort = [], np.lexsort
+    monkeypatch.setattr(np, "lexsort", lambda keys: ordered.append(len(keys[0])) or lexsort(keys))
+    found = pa.Table.from_batches(list(capture._first_landed(iter(rows.to_batches(max_chunksize=5_000)))))
+    assert sorted(found["cicid"].to_pylist()) == list(range(200_000))
+    assert set(found["landed_at"].to_pylist()) == {start - datetime.timedelta(days=1)}
+    assert sum(ordered) < 4 * len(rows)
