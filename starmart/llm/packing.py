@@ -27,7 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.llm.tokens import default_tokenizer, text_slices, worker_encoder
+from starmart.llm.tokens import SLICE_BYTES, default_tokenizer, text_slices, worker_encoder
 from starmart.session import ensure_checkpoint_dir
 
 Plan = list[tuple[tuple[int, ...], int]]  # lengths in one sequence, number of such sequences
@@ -150,8 +150,8 @@ def _pieces(docs: DataFrame, capacity: int, tokenizer_file: str, end_id: int, ke
         encoder, part = worker_encoder(tokenizer_file), TaskContext.get().partitionId()
         seen = np.zeros(capacity + 1, np.int64)
         for batch in batches:
-            for a, b in text_slices(batch["text"]):
-                flat, lengths = encoder.encode(batch["text"].slice(a, b - a).to_pylist(), end_id)
+            for a, b in text_slices(batch["text"], SLICE_BYTES):
+                flat, lengths = encoder.encode(batch["text"].slice(a, b - a), end_id)
                 ends = np.cumsum(lengths)
                 number = -(-lengths // capacity)
                 doc = np.repeat(np.arange(len(lengths)), number)

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.context_coder import compress_ids, expand_ids
-from starmart.llm.tokens import default_tokenizer, text_slices, worker_encoder
+from starmart.llm.tokens import SLICE_BYTES, default_tokenizer, text_slices, worker_encoder
 
 END_ID = 2
 FILE_SCHEMA = "part int, first long, doc_ids array<long>, lengths array<long>, payload binary"
@@ -36,8 +36,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str | None = N
         encoder, part, first = worker_encoder(tokenizer_file), TaskContext.get().partitionId(), 0
         for batch in batches:
             ids, texts = batch["doc_id"], batch["text"]
-            for start, end in text_slices(texts):
-                flat, lengths = encoder.encode(texts.slice(start, end - start).to_pylist(), end_id)
+            for start, end in text_slices(texts, SLICE_BYTES):
+                flat, lengths = encoder.encode(texts.slice(start, end - start), end_id)
                 row = {
                     "part": pa.array([part], pa.int32()),
                     "first": pa.array([first], pa.int64()),

@@ -48,6 +48,36 @@ def test_encoder_equals_the_library_on_odd_text():
         assert encoder.encode([text])[0].tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_encoder_equals_the_library_on_mixed_texts():
+    encoder, rng = TokenEncoder(default_tokenizer(), max_pieces=500), random.Random(4)
+    parts = ["a", "THE", "don", "'s", "'ll", "'", "\u2019", " ", "  ", "\n", "\t", "\r\n", "\xa0", "\u2003", "\x85", ",", "...", "12"]
+    parts += ["\xe9", "\xd7", "\u0436", "\u0440", "\u03c9", "\u0483", "\u0301", "\u4e2d", "\U0001d4b3", "\xb2", "\x00", "\x1c"]
+    texts = [None, "", *("".join(rng.choices(parts, k=rng.randint(1, 12))) for _ in range(5000))]
+    for size in (1, 7, 1000):
+        for i in range(0, len(texts), size):
+            some = texts[i : i + size]
+            ids = [e.ids for e in encoder.tokenizer.encode_batch([t or "" for t in some], add_special_tokens=False)]
+            flat, lengths = encoder.encode(some)
+            assert lengths.tolist() == [len(i) for i in ids] and flat.tolist() == [x for i in ids for x in i]
+
+
+def test_encoder_asks_once_for_a_word_whatever_mark_follows():
+    encoder = TokenEncoder(default_tokenizer())
+    encoder.encode(["so gar\xe7on, gar\xe7on. gar\xe7on; gar\xe7on! gar\xe7on?\ngar\xe7on"])
+    assert sum("gar\xe7on".encode() in bytes(piece) for piece in encoder.pieces) == 2  # with and without a blank
+
+
+def test_encoder_leaves_the_splitting_to_other_tokenizers(tmp_path):
+    from tokenizers import Tokenizer, pre_tokenizers
+
+    tokenizer = Tokenizer.from_file(default_tokenizer())
+    tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)
+    tokenizer.save(str(tmp_path / "other.json"))
+    flat, lengths = TokenEncoder(str(tmp_path / "other.json")).encode(["one two", None, "three, four"], end_id=2)
+    expected = [[*tokenizer.encode(t, add_special_tokens=False).ids, 2] for t in ("one two", "", "three, four")]
+    assert lengths.tolist() == [len(e) for e in expected] and flat.tolist() == [i for e in expected for i in e]
+
+
 def test_token_files(spark, odd_documents, token_ids, tmp_path):
     docs = odd_documents.dropDuplicates(["doc_id"]).where("doc_id is not null")
     token_files.write_token_files(docs, str(tmp_path / "files"))
