@@ -10,7 +10,8 @@ confidence have come true in this block so far.  A carry-less range coder then
 writes the id at the cost the mixture gives it.
 
 A block is read as ``lanes`` parallel runs of ids that share the models, one numpy
-step per position, so no Python code runs per id.  All arithmetic is on integers and
+step per position, so no Python code runs per id.  The longer the block, the more lanes
+it has; their number is stored, so blocks with any number of lanes can be read.  All arithmetic is on integers and
 gives the same bytes on every machine.
 """
 
@@ -22,13 +23,15 @@ import zlib
 import numpy as np
 
 MAGIC = b"CMR1"
-BLOCK = 1 << 19
+BLOCK = 1 << 21
 _HEAD = "<IIIII"  # ids, vocabulary, lanes, words, crc32 of the ids
 _U = np.uint64
 _LOW32 = _U(0xFFFFFFFF)
 _CONTEXTS = 1 << 18
 _BITS = 3
 _LEVELS = 1 << _BITS
+# how sureness changes after a miss (it halves) and after a hit (one more), by level
+_CHANGE = np.array([(s >> 1) - s for s in range(_LEVELS)] + [min(s + 1, _LEVELS - 1) - s for s in range(_LEVELS)], np.int32)
 _GAIN = 16  # weight of one occurrence against the one each id starts with
 
 
@@ -55,29 +58,38 @@ class _Model:
         if self.pending:
             self.count += _GAIN * np.bincount(np.concatenate(self.pending), minlength=len(self.count))
             self.pending = []
-        self.start = np.concatenate([[0], np.cumsum(self.count)])
+        # with both extra weights at their largest, 64 times the last sum still fits
+        self.start = np.concatenate([[0], np.cumsum(self.count)]).astype(np.uint32)
         self.total0 = int(self.start[-1])
 
     def predict(self):
         """Predicted ids of orders 1 and 2 and their extra weights, per lane."""
-        seen = [table[key] for table, key in zip(self.tables, self.keys, strict=True)]
-        self.guess, self.sure = [e >> _BITS for e in seen], [e & (_LEVELS - 1) for e in seen]
+        self.seen = [table.take(key) for table, key in zip(self.tables, self.keys, strict=True)]
+        self.guess, self.sure = [e >> _BITS for e in self.seen], [e & (_LEVELS - 1) for e in self.seen]
         odds = np.minimum(256 * self.true // (self.tried - self.true + 1), 7 * 256)
-        a1 = (self.total0 * odds[0] >> 8)[self.sure[0]]
-        a2 = (self.total0 + a1) * odds[1][self.sure[1]] >> 8
-        return self.guess[0], a1, self.guess[1], a2
+        # the weights depend on the levels alone, so they are looked up
+        a1 = self.total0 * odds[0] >> 8
+        a2 = (self.total0 + a1[:, None]) * odds[1] >> 8
+        both = self.sure[0] * _LEVELS + self.sure[1]
+        return self.guess[0], a1.astype(np.uint32).take(self.sure[0]), self.guess[1], a2.astype(np.uint32).take(both)
+
+    def interval(self, x, p1, a1, p2, a2):
+        """Where the share of each id ``x`` begins in its lane's distribution, and its size."""
+        start = self.start.take(x)
+        size = self.start.take(x + 1) - start
+        return start + a1 * (p1 < x) + a2 * (p2 < x), size + a1 * (p1 == x) + a2 * (p2 == x)
 
     def update(self, ids: np.ndarray) -> None:
-        for order, (table, key, guess, sure) in enumerate(
-            zip(self.tables, self.keys, self.guess, self.sure, strict=True)
-        ):
-            hit = guess == ids
-            by_level = np.bincount(sure + _LEVELS * hit, minlength=2 * _LEVELS)
+        fresh = ids << _BITS
+        for order, (table, key, seen) in enumerate(zip(self.tables, self.keys, self.seen, strict=True)):
+            case = self.sure[order] + ((self.guess[order] == ids).astype(np.int32) << _BITS)
+            by_level = np.bincount(case, minlength=2 * _LEVELS)
             self.tried[order] += by_level[:_LEVELS] + by_level[_LEVELS:]
             self.true[order] += by_level[_LEVELS:]
-            sure = np.where(hit, np.minimum(sure + 1, _LEVELS - 1), sure >> 1)
-            table[key] = (np.where(hit | (sure > 0), guess, ids) << _BITS) | sure
-        self.keys = [ids, (self.keys[0] * 40503 + ids * 9973) & (_CONTEXTS - 1)]
+            # a guess that is no longer sure gives way to the id that came instead
+            table[key] = np.where(case < 2, fresh, seen + _CHANGE.take(case))
+        last = ids.astype(np.int64)
+        self.keys = [last, (self.keys[0] * 40503 + last * 9973) & (_CONTEXTS - 1)]
         self.pending.append(ids)
         self.step += 1
         if self.step == self.next_refresh:
@@ -102,11 +114,7 @@ def _renormalise(low, span):
 
 
 def _lanes(n: int) -> int:
-    return max(1, min(2048, n // 64))
-
-
-def _lanes(n: int) -> int:
-    return max(1, min(2048, n // 64))
+    return max(1, min(1 << 14, n // 192))
 
 
 def _runs(n: int, lanes: int) -> np.ndarray:
@@ -123,10 +131,9 @@ def _encode_block(ids: np.ndarray) -> bytes:
         active = lanes if step < n // lanes else n % lanes
         if active < lanes:
             model.narrow(active)
-        x = ids[runs[:active] + step].astype(np.int64)
+        x = ids[runs[:active] + step].astype(np.int32)
         p1, a1, p2, a2 = model.predict()
-        start = model.start[x] + a1 * (p1 < x) + a2 * (p2 < x)
-        size = model.count[x] + a1 * (p1 == x) + a2 * (p2 == x)
+        start, size = model.interval(x, p1, a1, p2, a2)
         lo, sp = low[:active], span[:active]
         unit = sp // (model.total0 + a1 + a2).astype(_U)
         lo += unit * start.astype(_U)
@@ -141,7 +148,7 @@ def _encode_block(ids: np.ndarray) -> bytes:
     moves = np.concatenate(who) if who else np.zeros(0, np.int64)
     lane = np.concatenate([moves, np.arange(lanes), np.arange(lanes)])
     word = np.concatenate([*words, low >> _U(32), low & _LOW32])
-    by_lane = np.argsort(lane, kind="stable")
+    by_lane = np.argsort(lane.astype(np.uint16), kind="stable")
     of_lane = np.bincount(lane, minlength=lanes)
     begin = np.cumsum(of_lane) - of_lane
     place = np.empty(len(lane), np.int64)
@@ -157,7 +164,7 @@ def _decode_block(n: int, vocabulary: int, lanes: int, stream: np.ndarray) -> np
     low, span = np.zeros(lanes, _U), np.full(lanes, 0xFFFFFFFFFFFFFFFF, _U)
     code = (stream[:lanes] << _U(32)) | stream[lanes : 2 * lanes]
     used = 2 * lanes
-    ids = np.empty(n, np.uint32)
+    ids, lane = np.empty(n, np.uint32), np.arange(lanes)
     for step in range(-(-n // lanes)):
         active = lanes if step < n // lanes else n % lanes
         if active < lanes:
@@ -167,13 +174,14 @@ def _decode_block(n: int, vocabulary: int, lanes: int, stream: np.ndarray) -> np
         unit = sp // (model.total0 + a1 + a2).astype(_U)
         at = ((held - lo) // unit).astype(np.int64)
         # take the extra weight of the lower, then of the higher predicted id out
-        swap = p2 < p1
-        for p, a in ((np.where(swap, p2, p1), np.where(swap, a2, a1)), (np.where(swap, p1, p2), np.where(swap, a1, a2))):
-            edge = model.start[p]
-            at = np.where(at < edge, at, np.maximum(at - a, edge))
-        x = np.searchsorted(model.start, at, "right") - 1
-        start = model.start[x] + a1 * (p1 < x) + a2 * (p2 < x)
-        size = model.count[x] + a1 * (p1 == x) + a2 * (p2 == x)
+        lower = np.where(p2 < p1, a2, a1)
+        for p, a in ((np.minimum(p1, p2), lower), (np.maximum(p1, p2), a1 + a2 - lower)):
+            at = np.maximum(np.minimum(at, model.start.take(p).astype(np.int64)), at - a.astype(np.int64))
+        # places are looked up in ascending order, which is much faster
+        by_place = np.sort(at << 16 | lane[:active])
+        x = np.empty(active, np.int32)
+        x[by_place & 0xFFFF] = np.searchsorted(model.start, (by_place >> 16).astype(np.uint32), "right") - 1
+        start, size = model.interval(x, p1, a1, p2, a2)
         lo += unit * start.astype(_U)
         np.multiply(unit, size.astype(_U), out=sp)
         moved, _ = _renormalise(lo, sp)
@@ -188,7 +196,8 @@ def _decode_block(n: int, vocabulary: int, lanes: int, stream: np.ndarray) -> np
 def compress_ids(ids: np.ndarray) -> bytes:
     """Coded form of ``ids`` (unsigned 32-bit); an empty array is a header alone."""
     ids = np.ascontiguousarray(ids, np.uint32)
-    return MAGIC + b"".join(_encode_block(ids[i : i + BLOCK]) for i in range(0, len(ids), BLOCK))
+    blocks = np.array_split(ids, -(-len(ids) // BLOCK)) if len(ids) else []
+    return MAGIC + b"".join(map(_encode_block, blocks))
 
 
 def expand_ids(data: bytes) -> np.ndarray:
@@ -199,7 +208,7 @@ def expand_ids(data: bytes) -> np.ndarray:
     while at < len(data):
         n, vocabulary, lanes, words, checksum = struct.unpack_from(_HEAD, data, at)
         at += struct.calcsize(_HEAD)
-        if lanes != _lanes(n) or at + 4 * words > len(data):
+        if n > BLOCK or not 0 < lanes <= min(n, 1 << 16) or at + 4 * words > len(data):
             raise ValueError(f"damaged block header before byte {at}")
         stream = np.frombuffer(data, "<u4", words, at).astype(_U)
         at += 4 * words

@@ -115,7 +115,7 @@ class _Pieces(dict):
 class TokenEncoder:
     """Encode texts in batches; ``max_pieces`` bounds the memory kept between batches."""
 
-    def __init__(self, tokenizer_file: str, max_pieces: int = 500_000):
+    def __init__(self, tokenizer_file: str, max_pieces: int = 800_000):
         from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)

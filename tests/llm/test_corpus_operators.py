@@ -42,6 +42,15 @@ def test_coder_round_trip_and_damage():
         context_coder.expand_ids(data[:5000] + bytes([data[5000] ^ 255]) + data[5001:])
 
 
+def test_coder_reads_blocks_with_any_number_of_lanes(monkeypatch):
+    ids = np.random.default_rng(1).integers(0, 900, 200_000).astype(np.uint32)
+    usual = context_coder.compress_ids(ids)
+    monkeypatch.setattr(context_coder, "_lanes", lambda n: 2048)
+    other = context_coder.compress_ids(ids)
+    monkeypatch.undo()
+    assert other != usual and np.array_equal(context_coder.expand_ids(other), ids)
+
+
 def test_encoder_equals_the_library_on_odd_text():
     encoder = TokenEncoder(default_tokenizer(), max_pieces=3)
     for text in ["", " ", "\n\n a", "a\x1cb", "x  　 y<|endoftext|>z", "It's  1234 naïve,co-op. Ÿ", "don't. 'S"]:
