@@ -11,8 +11,8 @@ writes the id at the cost the mixture gives it.
 
 A block is read as ``lanes`` parallel runs of ids that share the models, one numpy
 step per position, so no Python code runs per id.  The longer the block, the more lanes
-it has; their number is stored, so blocks with any number of lanes can be read.  All arithmetic is on integers and
-gives the same bytes on every machine.
+it has; their number is stored, so blocks with any number of lanes can be read.  All
+arithmetic is on integers and gives the same bytes on every machine.
 """
 
 from __future__ import annotations
@@ -114,7 +114,7 @@ def _renormalise(low, span):
 
 
 def _lanes(n: int) -> int:
-    return max(1, min(1 << 14, n // 192))
+    return max(1, min(2048, n // 64), min(1 << 14, n // 192))
 
 
 def _runs(n: int, lanes: int) -> np.ndarray:

@@ -45,7 +45,7 @@ def test_coder_round_trip_and_damage():
 def test_coder_reads_blocks_with_any_number_of_lanes(monkeypatch):
     ids = np.random.default_rng(1).integers(0, 900, 200_000).astype(np.uint32)
     usual = context_coder.compress_ids(ids)
-    monkeypatch.setattr(context_coder, "_lanes", lambda n: 2048)
+    monkeypatch.setattr(context_coder, "_lanes", lambda n: 500)
     other = context_coder.compress_ids(ids)
     monkeypatch.undo()
     assert other != usual and np.array_equal(context_coder.expand_ids(other), ids)
